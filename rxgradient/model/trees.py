@@ -7,7 +7,8 @@ Spark has reduced the rows before they get here: :func:`boost` sees the cells of
 import math
 import sys
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import combinations
+from functools import cache
+from itertools import combinations, product
 
 import numpy as np
 from pyspark import cloudpickle
@@ -102,17 +103,18 @@ class Ensemble:
         are averaged by cover. With few features, every set can simply be evaluated.
         """
         inside = self._inside(vectors)
-        count = len(self.features)
-        values = np.zeros((len(vectors), count))
-        for size in range(count + 1):
-            for known in map(list, combinations(range(count), size)):
-                unknown = [feature for feature in range(count) if feature not in known]
-                expected = self._value * self._share[unknown].prod(axis=0)
-                worth = np.einsum("rl,l->r", inside[known].all(axis=0), expected)[:, None]
-                if known:
-                    values[:, known] += worth / (size * math.comb(count, size))
-                if unknown:
-                    values[:, unknown] -= worth / (len(unknown) * math.comb(count, size))
+        every = set(range(len(self.features)))
+
+        @cache
+        def worth(known: frozenset[int]) -> np.ndarray:
+            expected = self._value * self._share[sorted(every - known)].prod(axis=0)
+            return np.einsum("rl,l->r", inside[sorted(known)].all(axis=0), expected)
+
+        values = np.zeros(vectors.shape)
+        for feature, size in product(every, range(len(every))):
+            chance = 1 / (len(every) * math.comb(len(every) - 1, size))
+            for before in map(frozenset, combinations(every - {feature}, size)):
+                values[:, feature] += chance * (worth(before | {feature}) - worth(before))
         return values
 
     def slices(self, rows: int) -> Iterator[slice]:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from rxgradient.functions import json
-from rxgradient.functions.sql import named
+from rxgradient.functions.sql import named, once
 
 # Orders the copies of a feature: the greatest is the newest.
 FEATURE_AGE = "struct(fetched_at, page_id, position)"

@@ -3,6 +3,7 @@ from pyspark.sql import SparkSession
 
 from rxgradient.runtime import build_session
 from rxgradient.sources.store import Store
+from tests import support
 
 
 @pytest.fixture(scope="session")
@@ -10,6 +11,8 @@ def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Tests run many small queries once, so the optimising compiler would never pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -20,3 +23,10 @@ def spark() -> SparkSession:
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Keep small shuffles in several partitions, as large ones would be."""
+    with support.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield

@@ -1,9 +1,12 @@
 """Building small tables, and comparing results without regard to row order."""
 
+import datetime
+import itertools
 import json
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -20,6 +23,26 @@ def data_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+def day(number: int) -> datetime.datetime:
+    return datetime.datetime(2026, 1, number, tzinfo=datetime.UTC)
+
+
+def sensor_file(header: str, *lines: str) -> str:
+    return "\n".join(["Hourly data", "", "Provisional", "Site,Example", "UTC", header, *lines])
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def arrow_table(schema: StructType, rows: Iterable[Mapping | tuple]) -> pa.Table:
     """Rows are tuples in the schema's order, or dicts in which missing columns are null."""
     dicts = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
@@ -59,7 +82,7 @@ def tuples(rows: DataFrame | pa.Table | Iterable) -> list[tuple]:
     if isinstance(rows, DataFrame):
         rows = rows.toArrow()
     if isinstance(rows, pa.Table):
-        rows = zip(*(_comparable(name, rows[name].to_pylist()) for name in rows.column_names))
+        rows = zip(*map(_comparable, rows.column_names, (c.to_pylist() for c in rows.columns)))
     return sorted(map(tuple, rows), key=_order)
 
 
@@ -71,14 +94,39 @@ def assert_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | I
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """The same column names and types, and the same rows."""
-    result = actual.toArrow()
+    result = actual.toArrow() if isinstance(actual, DataFrame) else actual
     ours, theirs = ([(f.name, f.type) for f in table.schema] for table in (result, expected))
     assert ours == theirs, f"{ours} != {theirs}"
     assert_rows(result, expected)
 
 
+def worth(trees: Sequence[Sequence[Mapping]], known: Mapping[str, float]) -> float:
+    """The expected prediction when only the ``known`` features are followed down each tree."""
+
+    def expected(nodes: Mapping[int, Mapping], at: int) -> float:
+        node = nodes[at]
+        children = node["left_node"], node["right_node"]
+        if node["feature"] is None:
+            return node["leaf_value"]
+        if node["feature"] in known:
+            return expected(nodes, children[known[node["feature"]] > node["threshold"]])
+        return sum(expected(nodes, n) * nodes[n]["cover"] for n in children) / node["cover"]
+
+    return sum(expected({node["node"]: node for node in tree}, 0) for tree in trees)
+
+
+def brute_force_shapley(trees: Sequence, row: Mapping[str, float]) -> dict[str, float]:
+    """Each feature's added :func:`worth`, averaged over every order of the features."""
+    gains = dict.fromkeys(row, 0.0)
+    for order in itertools.permutations(row):
+        steps = [worth(trees, {name: row[name] for name in order[:n]}) for n in range(len(row) + 1)]
+        for feature, (before, after) in zip(order, itertools.pairwise(steps)):
+            gains[feature] += (after - before) / math.factorial(len(row))
+    return gains
+
+
 def _comparable(column: str, values: list) -> list:
     if column != "geometry":
         return values

@@ -1,0 +1,236 @@
+"""Every job over the sample tables, against its DuckDB statement or against what it promises."""
+
+import json
+import math
+from concurrent.futures import ThreadPoolExecutor
+
+import numpy as np
+import pandas as pd
+import pytest
+
+from rxgradient import statements
+from rxgradient.cli import jobs
+from rxgradient.defaults import DASHBOARD_CATEGORIES
+from rxgradient.model.features import FEATURES, ROW_KEY
+from tests.support import assert_rows, assert_table, brute_force_shapley, data_folder, run_sql, stated
+
+KEY = list(ROW_KEY)
+
+
+@pytest.fixture(scope="module")
+def inputs() -> str:
+    return data_folder("sf0.01")
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, inputs):
+    """The jobs of the selected tests, started a few at a time: each alone leaves cores idle."""
+    ours = [item for item in request.session.items if item.module is request.module]
+    names = dict.fromkeys(item.callspec.params["job"] for item in ours)
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(lambda n: jobs()[n](spark, inputs).toArrow(), name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(results, job) -> pd.DataFrame:
+    return results[job].result().to_pandas()
+
+
+def about(*names: str):
+    return pytest.mark.parametrize("job", names)
+
+
+@about(*(name for name in jobs() if name in statements.names()))
+def test_job_matches_its_statement(results, inputs, job):
+    assert_table(results[job].result(), stated(inputs, job))
+
+
+@about("analysis_summary")
+def test_the_summary_repeats_the_separate_findings(results, inputs, job):
+    def antidepressants(name: str) -> pd.Series:
+        return stated(inputs, name).to_pandas().set_index("drug_category").loc["antidepressants"]
+
+    covered = stated(inputs, "coverage_counts").to_pandas().iloc[0]
+    pollution = stated(inputs, "pollution_correlation").to_pandas().iloc[0]
+    expected = (
+        *covered[["practices", "cohort_practices"]],
+        *antidepressants("inequality_ratios"),
+        *antidepressants("deprivation_correlations")[["r", "p"]],
+        *pollution[["r", "p"]],
+        stated(inputs, "outlier_practices").num_rows,
+    )
+    assert_rows(results[job].result(), [expected])
+
+
+@about("export_map_geojson")
+def test_exported_features_keep_outlines_and_carry_the_map_values(result, inputs):
+    layer = stated(inputs, "area_map_layer").to_pandas()
+    layer = layer.query("drug_category == 'antidepressants' and metric == 'items_per_1000'")
+    columns = ["lsoa21cd", "lsoa21nm", "metric_value"]
+    assert_rows(result[columns].to_numpy(), layer[columns].to_numpy())
+
+    written = {row.lsoa21cd: json.loads(row.feature)["geometry"] for row in result.itertuples()}
+    outlines = stated(inputs, "read_boundaries").to_pylist()
+    assert written == {row["lsoa21cd"]: json.loads(row["geometry"] or "null") for row in outlines}
+
+
+@about("approx_practice_quintiles")
+def test_sketched_quintiles_differ_only_next_to_an_edge(result, inputs):
+    exact = stated(inputs, "practice_deprivation").to_pandas()
+    both = result.merge(exact, on=["organisation_code", "imd19"], suffixes=("", "_exact"))
+    assert len(both) == len(exact)
+    assert (both[both.imd19.isna()].imd_quintile == 3).all()
+
+    ranked = both.dropna(subset="imd19").sort_values("imd19", ignore_index=True)
+    assert ranked.imd_quintile.is_monotonic_increasing
+    distance = np.abs(np.subtract.outer(ranked.index.to_numpy() + 1, len(ranked) * np.arange(1, 5) / 5))
+    near_edge = ranked.imd19[distance.min(axis=1) <= 2]
+    assert ranked[ranked.imd_quintile != ranked.imd_quintile_exact].imd19.isin(near_edge).all()
+
+
+@about("approx_coverage_counts")
+def test_sketched_counts_are_close(result, inputs):
+    key = ["icb_code", "year", "month"]
+    exact = stated(inputs, "enrich_prescribing").to_pandas().groupby(key, dropna=False)
+    exact = exact.agg(
+        row_count=("items", "size"),
+        practices=("practice_code", "nunique"),
+        substances=("bnf_chemical_substance_code", "nunique"),
+        products=("snomed_code", "nunique"),
+    )
+    both = result.merge(exact.reset_index(), on=key, how="outer", suffixes=("", "_exact"))
+    assert (both.row_count == both.row_count_exact).all()
+    for name in ("practices", "substances", "products"):
+        np.testing.assert_allclose(both[name], both[f"{name}_exact"], rtol=0.03)
+
+
+@about("approx_rate_quantiles")
+def test_sketched_quantiles_are_rates_in_the_right_place(result, inputs):
+    cohort = stated(inputs, "cohort").to_pandas().dropna(subset="items_per_1000")
+    groups = cohort.groupby(["imd_quintile", "drug_category"]).items_per_1000
+    assert len(result) == groups.ngroups
+    for row in result.itertuples():
+        rates = np.sort(groups.get_group((row.imd_quintile, row.drug_category)))
+        assert row.n == len(rates)
+        for share, value in ((0.1, row.p10), (0.5, row.p50), (0.9, row.p90)):
+            assert np.abs(np.flatnonzero(rates == value) + 1 - share * row.n).min() <= 1
+
+
+def with_features(result: pd.DataFrame, inputs: str) -> pd.DataFrame:
+    """A result with one row per model row, joined to that row's features."""
+    rows = stated(inputs, "model_features").to_pandas()
+    both = result.merge(rows, on=KEY, validate="one_to_one", suffixes=("_returned", ""))
+    assert len(both) == len(rows) == len(result)
+    np.testing.assert_allclose(both.get("label_returned", both.label), both.label)
+    return both
+
+
+def squared_error(rows: pd.DataFrame, predictions) -> float:
+    return ((rows.label - predictions) ** 2).sum()
+
+
+def r2(rows: pd.DataFrame, predictions: pd.Series) -> float:
+    return 1 - squared_error(rows, predictions) / squared_error(rows, rows.label.mean())
+
+
+def quintile_means(trained: pd.DataFrame, tested: pd.DataFrame) -> pd.Series:
+    return tested.imd_quintile.map(trained.groupby("imd_quintile").label.mean())
+
+
+def assert_fits(rows: pd.DataFrame) -> None:
+    assert squared_error(rows, rows.prediction) <= squared_error(rows, quintile_means(rows, rows))
+    assert (rows.groupby(list(FEATURES)).prediction.nunique() == 1).all()
+
+
+@about("holdout_split")
+def test_both_holdouts_take_a_fifth(result, inputs):
+    rows = with_features(result, inputs)
+    per_practice = rows.groupby("practice_code").test_by_practice
+    assert rows.test_by_row.sum() == math.ceil(len(rows) / 5)
+    assert per_practice.all().sum() == per_practice.any().sum() == math.ceil(len(per_practice) / 5)
+
+
+@about("fit_rate_model")
+def test_the_saved_model_beats_quintile_means(result, inputs):
+    assert_fits(with_features(result, inputs))
+    np.testing.assert_allclose(result.predicted_rate, np.exp(result.prediction) - 1)
+
+
+@about("cross_validate_rate_model")
+def test_folds_are_consecutive_and_scored_out_of_sample(result, inputs):
+    rows = with_features(result, inputs).sort_values(KEY, ignore_index=True)
+    blocks = np.array_split(np.arange(len(rows)), 5)
+    assert list(rows.fold) == [fold for fold, block in enumerate(blocks, 1) for _ in block]
+
+    scores, baseline = [], 0
+    for fold, tested in rows.groupby("fold"):
+        scores.append(r2(tested, tested.prediction))
+        baseline += squared_error(tested, quintile_means(rows[rows.fold != fold], tested))
+        np.testing.assert_allclose(tested.fold_r2, scores[-1])
+    np.testing.assert_allclose(rows.mean_r2, np.mean(scores))
+    assert squared_error(rows, rows.prediction) < baseline
+
+
+@about("evaluate_on_unseen_practices")
+def test_unseen_practices_are_held_out_whole(result, inputs):
+    rows = with_features(result, inputs)
+    tested, trained = rows[rows.is_test], rows[~rows.is_test]
+    assert tested.practice_code.nunique() == math.ceil(rows.practice_code.nunique() / 5)
+    assert not tested.practice_code.isin(trained.practice_code).any()
+    assert_fits(trained)
+    np.testing.assert_allclose(rows.r2, r2(tested, tested.prediction))
+    np.testing.assert_allclose(rows.mae_log, (tested.label - tested.prediction).abs().mean())
+
+
+@about("train_and_explain_model")
+def test_training_scores_held_out_rows_and_then_refits(result, inputs):
+    rows = with_features(result, inputs)
+    tested = rows.dropna(subset="test_prediction")
+    assert len(tested) == math.ceil(len(rows) / 5)
+    assert_fits(rows)
+    assert squared_error(tested, tested.prediction) < squared_error(tested, tested.test_prediction)
+    np.testing.assert_allclose(rows.r2, r2(tested, tested.test_prediction))
+    errors = (np.exp(tested.label) - np.exp(tested.test_prediction)).abs()
+    np.testing.assert_allclose(rows.mae_rate, errors.mean())
+    (top_features,) = rows.top_features.unique()
+    assert top_features.startswith("imd19,") and len(set(top_features.split(",")) & {*FEATURES}) == 3
+
+
+@about("category_rate_models")
+def test_every_category_gets_a_model_of_its_own(result, inputs):
+    rows = stated(inputs, "category_features").to_pandas()
+    rows = rows[rows.drug_category.isin(DASHBOARD_CATEGORIES)]
+    both = result.drop(columns="label").merge(rows, on=["drug_category", *KEY])
+    assert len(both) == len(rows) == len(result)
+    for _, category_rows in both.groupby("drug_category"):
+        assert_fits(category_rows)
+
+
+@about("explain_fitted_model")
+def test_attributions_add_up_to_the_fitted_prediction(result, inputs):
+    rows = result.groupby([*KEY, "base_value", "prediction"], as_index=False).attribution.sum()
+    assert len(result) == len(FEATURES) * len(rows)
+    assert_fits(with_features(rows, inputs))
+    np.testing.assert_allclose(rows.base_value + rows.attribution, rows.prediction, atol=1e-9)
+    np.testing.assert_allclose(rows.base_value, rows.prediction.mean())
+
+
+@about("saved_model_attributions")
+def test_the_delivered_model_is_explained_exactly(result, inputs):
+    totals = result.groupby([*KEY, "base_value"], as_index=False).attribution.sum()
+    rows = totals.merge(stated(inputs, "score_saved_model").to_pandas(), on=KEY, how="outer")
+    np.testing.assert_allclose(rows.base_value + rows.attribution, rows.prediction, atol=1e-9)
+
+    trees = run_sql(inputs, "SELECT nodes FROM model_trees")["nodes"].to_pylist()
+    first = result.merge(totals[KEY].head(1)).set_index("feature")
+    expected = brute_force_shapley(trees, first.feature_value.to_dict())
+    assert first.attribution.to_dict() == pytest.approx(expected)
+
+
+@about("saved_model_importance")
+def test_importance_ranks_mean_absolute_attributions(spark, result, inputs):
+    attributed = jobs()["saved_model_attributions"](spark, inputs).toPandas()
+    means = attributed.attribution.abs().groupby(attributed.feature).mean()
+    ranked = enumerate(means.sort_values(ascending=False).items(), start=1)
+    assert_rows(result.to_numpy(), [(*entry, place, place <= 3) for place, entry in ranked])
