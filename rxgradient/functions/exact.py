@@ -19,15 +19,26 @@ def hundredths(value: str) -> str:
 
 
 def divide_half_away(numerator: str, denominator: str, digits: int) -> str:
-    """An exact quotient of decimals, with ties rounded away from zero. Null if undefined."""
+    """An exact quotient, with ties rounded away from zero. Null if undefined."""
     return _divide(numerator, denominator, digits, ties_to_even=False)
 
 
 def divide_half_even(numerator: str, denominator: str, digits: int) -> str:
-    """An exact quotient of decimals, with ties rounded to the even digit. Null if undefined."""
+    """An exact quotient, with ties rounded to the even digit. Null if undefined."""
     return _divide(numerator, denominator, digits, ties_to_even=True)
 
 
+def per_thousand(count: str, size: str) -> str:
+    """``1000 * count / size`` of two whole numbers, rounded half away from zero to 2 decimals.
+
+    This runs once per fact row, so it stays in machine integers unless they could overflow.
+    """
+    fits = f"{count} BETWEEN -{10**13} AND {10**13} AND {size} BETWEEN -{10**18} AND {10**18}"
+    quick = divide_half_away(f"({count} * 1000L)", size, 2)
+    wide = divide_half_away(f"({whole(count)} * 1000)", whole(size), 2)
+    return f"IF({fits}, {quick}, {wide})"
+
+
 def _divide(numerator: str, denominator: str, digits: int, ties_to_even: bool) -> str:
     divisor = f"abs({denominator})"
     half_up = f"({2 * 10**digits} * abs({numerator}) + {divisor})"
@@ -48,10 +59,19 @@ def mean_rate(rate: str) -> str:
     return f"try_divide(sum({hundredths(rate)}), 100D * count({rate}))"
 
 
+def on_grid(value: str, bits: int) -> str:
+    """A double rounded to a multiple of ``2 ** -bits``. Modest sums of those are exact."""
+    return f"(rint({value} * {2**bits}D) / {2**bits}D)"
+
+
 def stable_mean(value: str) -> str:
-    """Aggregate: the mean of any doubles, identical for the same values in any order."""
-    total = f"CAST(sum(CAST({value} AS {MEASUREMENT})) * 100 AS DOUBLE)"
-    return f"try_divide({total}, 100D * count({value}))"
+    """Aggregate: the mean of doubles, identical for the same values in any order.
+
+    The leading and the trailing bits are summed apart, which leaves both sums room to be exact.
+    """
+    leading = on_grid(value, 20)
+    trailing = on_grid(f"({value} - {leading})", 52)
+    return f"try_divide(sum({leading}) + sum({trailing}), count({value}))"
 
 
 def round_near_ties_even(value: str, digits: int, tolerance: float = 1e-9) -> str:

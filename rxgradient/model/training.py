@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rxgradient import schemas
 from rxgradient.errors import UnusableInputError
-from rxgradient.functions.exact import MEASUREMENT
+from rxgradient.functions.exact import on_grid
 from rxgradient.functions.sql import named, quote
 from rxgradient.model.features import FEATURES
 from rxgradient.model.trees import boost
@@ -33,6 +33,9 @@ _NAMED_TREES = schemas.table(schemas.table(model=schemas.TEXT), schemas.MODEL_TR
 # At this accuracy the sketch is exact, and so repeatable, for up to 50,000 different values.
 _EDGE_ACCURACY = 100_000
 
+# Labels are summed to this many binary places, so that row order cannot tip a tie between splits.
+_LABEL_BITS = 32
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -65,7 +68,7 @@ def fit_models(rows: DataFrame, by: str, settings: Boosting = Boosting()) -> Dat
     """The trees of one model for each of the few values of ``by``, all fitted side by side."""
     vectors = materialize(
         rows.groupBy(*named(model=f"string({by})"), *FEATURES).agg(
-            *named(row_count="count(*)", label_sum=f"sum(CAST(label AS {MEASUREMENT}))")
+            *named(row_count="count(*)", label_sum=f"sum({on_grid('label', _LABEL_BITS)})")
         )
     )
     edges = _bin_edges(vectors, settings.bins)
@@ -106,7 +109,7 @@ def _histogram(vectors: DataFrame, edges: Edges) -> DataFrame:
     return (
         vectors.mapInPandas(to_bins, vectors.schema)
         .groupBy("model", *FEATURES)
-        .agg(*named(row_count="double(sum(row_count))", label_sum="double(sum(label_sum))"))
+        .agg(*named(row_count="double(sum(row_count))", label_sum="sum(label_sum)"))
     )
 
 

@@ -1,8 +1,7 @@
 """From prescribing rows to practices, monthly totals and rates.
 
-These are the only aggregations over the large table. Each starts with a hash aggregation on the
-columns as written, which combines rows before the shuffle and so flattens a busy practice.
-Parsing months and choosing among texts happen afterwards, on the far smaller result.
+These are the only aggregations over the large table. Each one combines rows before its shuffle,
+which flattens a busy practice, and all lookups are joined to their far smaller results.
 """
 
 from collections.abc import Sequence
@@ -14,10 +13,9 @@ from pyspark.sql import functions as F
 from rxgradient import schemas
 from rxgradient.defaults import BOARD_COLUMN_MARKERS, REGION_TERMS
 from rxgradient.functions.drugs import CATEGORY_RULES, Rules, drug_category
-from rxgradient.functions.exact import divide_half_away, whole
+from rxgradient.functions.exact import divide_half_away, per_thousand, whole
 from rxgradient.functions.sql import identifier, named
 from rxgradient.functions.text import contains_any, month_key, month_of, year_of
-from rxgradient.operators.joins import attach
 
 SUBSTANCE = "bnf_chemical_substance_code"
 MONTHLY_KEY = ("year", "month", "practice_code", "drug_category")
@@ -114,39 +112,22 @@ def practice_sizes(rows: DataFrame, labels: Sequence[str] = ("postcode",)) -> Da
     """Part of :func:`practice_register`, with each practice's ``est_list_size``, in one scan."""
     wanted = {label: REGISTER_LABELS[label] for label in labels}
     totals = _per_practice(rows, wanted, "total_items", "sum(items)")
-    size = _list_size("total_items", str(ASSUMED_MONTHS))
+    size = _list_size("total_items")
     return totals.selectExpr("* EXCEPT (total_items)", f"{size} AS est_list_size")
 
 
-def monthly_items(rows: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
-    """The part of :func:`monthly_prescribing` that rates need: its key, items and ``labels``."""
-    as_written = ("year_month", "practice_code", "drug_category", *labels)
-    greatest = {label: f"max({label})" for label in labels}
-    combined = with_drug_category(rows).groupBy(*as_written).agg(*named(items="sum(items)"))
-    return with_period(combined).groupBy(*MONTHLY_KEY).agg(*named(items="sum(items)", **greatest))
-
-
 def monthly_prescribing(rows: DataFrame) -> DataFrame:
-    """Items, costs and different substances per month, practice and drug category.
+    """Items, costs and different substances per month, practice and category, batch or stream.
 
-    Counting substances barely shrinks the rows, so it is done apart, on four narrow columns,
-    rather than dragging names and costs through that shuffle.
+    A group's substances are kept as a set, which holds at most the formulary's codes in one
+    category however many rows the group has. A distinct count would shuffle nearly every row.
     """
-    rows = with_drug_category(rows)
-    totals = rows.groupBy("year_month", "practice_code", "drug_category", *MONTHLY_LABELS).agg(
-        *named(**MONTHLY_SUMS)
-    )
-    substances = (
-        with_period(rows)
-        .groupBy(*MONTHLY_KEY)
-        .agg(*named(unique_substances=f"count(DISTINCT {SUBSTANCE})"))
-    )
-    greatest = {name: f"max({name})" for name in (*MONTHLY_LABELS, "unique_substances")}
+    greatest = {label: f"max({label})" for label in MONTHLY_LABELS}
+    substances = f"bigint(size(collect_set({SUBSTANCE})))"
     return (
-        with_period(totals)
-        .unionByName(substances, allowMissingColumns=True)
-        .groupBy(*MONTHLY_KEY)
-        .agg(*named(**MONTHLY_SUMS, **greatest))
+        with_drug_category(with_period(rows))
+        .groupBy("practice_code", "drug_category", "month", "year")
+        .agg(*named(**greatest, **MONTHLY_SUMS, unique_substances=substances))
         .select(*schemas.MONTHLY_PRESCRIBING.names)
     )
 
@@ -154,7 +135,7 @@ def monthly_prescribing(rows: DataFrame) -> DataFrame:
 def estimate_list_sizes(rows: DataFrame, months: int = ASSUMED_MONTHS) -> DataFrame:
     """Each practice code's total items, and the number of patients that this volume suggests."""
     totals = rows.groupBy("practice_code").agg(*named(total_items="sum(items)"))
-    return totals.withColumn("est_list_size", F.expr(_list_size("total_items", str(months))))
+    return totals.withColumn("est_list_size", F.expr(_list_size("total_items", months)))
 
 
 def monthly_rates(monthly: DataFrame, list_sizes: DataFrame | None = None) -> DataFrame:
@@ -165,37 +146,44 @@ def monthly_rates(monthly: DataFrame, list_sizes: DataFrame | None = None) -> Da
     for rates per real patient.
     """
     if list_sizes is None:
-        return with_rate(_with_estimated_size(monthly, str(ASSUMED_MONTHS)))
+        return with_rate(_with_estimated_size(monthly))
     sizes = list_sizes.select("practice_code", "est_list_size")
-    return with_rate(monthly.join(sizes, "practice_code", "left"))
+    sized = monthly.join(sizes, "practice_code", "left")
+    return with_rate(sized.select(*monthly.columns, "est_list_size"))
+
+
+def prescribing_rates(rows: DataFrame, months: int = ASSUMED_MONTHS) -> DataFrame:
+    """:func:`monthly_rates` straight from prescribing rows.
+
+    Sizes come from a second scan of two columns, which is cheaper than regrouping the wide totals.
+    """
+    return monthly_rates(monthly_prescribing(rows), estimate_list_sizes(rows, months))
 
 
-def rates_over_observed_months(rows: DataFrame) -> DataFrame:
-    """Monthly rates whose list sizes allow for the number of ``months`` actually loaded."""
+def observed_months(rows: DataFrame) -> int:
+    """How many different months the rows were prescribed in."""
     periods = with_period(rows.select("year_month").distinct())
-    observed = periods.agg(*named(months="int(count(DISTINCT year, month))"))
-    sized = _with_estimated_size(attach(monthly_items(rows), observed), "months")
-    return with_rate(sized).selectExpr("* EXCEPT (months)", "months")
+    return periods.select("year", "month").dropna().distinct().count()
 
 
 def with_rate(rows: DataFrame, default_list_size: int = DEFAULT_LIST_SIZE) -> DataFrame:
     """Fill in a missing ``est_list_size`` and add ``items_per_1000``, exact to two decimals."""
-    rate = divide_half_away(f"({whole('items')} * 1000)", whole("est_list_size"), 2)
+    rate = per_thousand("items", "bigint(est_list_size)")
     size = f"coalesce(double(est_list_size), {default_list_size}D) AS est_list_size"
     sized = rows.selectExpr("* EXCEPT (est_list_size)", size)
     return sized.selectExpr("*", f"{rate} AS items_per_1000")
 
 
-def _with_estimated_size(monthly: DataFrame, months: str) -> DataFrame:
+def _with_estimated_size(monthly: DataFrame) -> DataFrame:
     # However busy a practice is, it has one row per month and category here.
     totalled = monthly.selectExpr("*", "sum(items) OVER (PARTITION BY practice_code) AS total")
-    size = f"IF(practice_code IS NULL, NULL, {_list_size('total', months)})"
+    size = f"IF(practice_code IS NULL, NULL, {_list_size('total')})"
     return totalled.selectExpr("* EXCEPT (total)", f"{size} AS est_list_size")
 
 
-def _list_size(total_items: str, months: str) -> str:
-    items, patients = ITEMS_PER_PATIENT_MONTH.as_integer_ratio()
-    return divide_half_away(f"({whole(total_items)} * {patients})", whole(f"{months} * {items}"), 0)
+def _list_size(total_items: str, months: int = ASSUMED_MONTHS) -> str:
+    items, patients = (months * ITEMS_PER_PATIENT_MONTH).as_integer_ratio()
+    return divide_half_away(f"({whole(total_items)} * {patients})", str(items), 0)
 
 
 def _per_practice(rows: DataFrame, labels: dict[str, str], name: str, measure: str) -> DataFrame:

@@ -101,7 +101,7 @@ def practice_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The explorer's monthly rate lines, per drug category, for every selectable name."""
     study = Study(spark, data_dir)
     practices = prescribing.practice_sizes(study.rows, ["name"])
-    return explorer.practice_trends(practices, prescribing.monthly_rates(study.monthly()))
+    return explorer.practice_trends(practices, prescribing.prescribing_rates(study.rows))
 
 
 def scatter_points(spark: SparkSession, data_dir: str, category: str = FOCUS_CATEGORY) -> DataFrame:

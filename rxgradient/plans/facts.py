@@ -18,12 +18,12 @@ def build_monthly_facts(
     study = Study(spark, data_dir)
     practices = prescribing.practice_sizes(study.rows)
     ranks = deprivation.area_ranks(study.table("deprivation"), study.table("area_crosswalk"))
-    placed, monthly_air = concurrently(
+    rates, placed, monthly_air = concurrently(
         spark,
+        lambda: stages.fact_rates(study.rows),
         lambda: stages.place_practices(practices, study.table("postcode_directory"), ranks),
         lambda: study.air,
     )
-    rates = prescribing.monthly_rates(prescribing.monthly_prescribing(study.rows))
     return stages.store_monthly_facts(Store(spark, store_dir), rates, placed, monthly_air)
 
 
@@ -33,13 +33,13 @@ def build_proxy_facts(
     """Store the facts with one overall deprivation context, for when practices are not located."""
     study, store = Study(spark, data_dir), Store(spark, store_dir)
     names = service_pages.area_names(study.downloads("boundary_pages"))
-    classified, areas, monthly_air = concurrently(
+    _, rates, areas, monthly_air = concurrently(
         spark,
         lambda: store.replace(stages.CLASSIFIED, prescribing.enrich(study.rows)),
+        lambda: stages.fact_rates(study.rows),
         lambda: stages.store_area_summary(store, study.crosswalked(), names),
         lambda: study.air,
     )
-    rates = prescribing.monthly_rates(prescribing.monthly_prescribing(classified))
     stored = stages.store_facts(store, facts.proxy_facts(rates, areas, monthly_air))
     report("Stored", quality.table_inventory({name: store.read(name) for name in store.names()}))
     return stored

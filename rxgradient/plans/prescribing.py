@@ -40,9 +40,13 @@ def estimate_list_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly totals with items per 1,000 estimated patients."""
-    return prescribing.monthly_rates(monthly_prescribing(spark, data_dir))
+    return prescribing.prescribing_rates(Study(spark, data_dir).rows)
 
 
 def rates_over_observed_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly rates that do not shrink as more months are loaded."""
-    return prescribing.rates_over_observed_months(Study(spark, data_dir).rows)
+    rows = Study(spark, data_dir).rows
+    months = prescribing.observed_months(rows)
+    return prescribing.prescribing_rates(rows, months).selectExpr(
+        *prescribing.MONTHLY_KEY, "items", "est_list_size", "items_per_1000", f"{months} AS months"
+    )

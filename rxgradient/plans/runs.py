@@ -2,7 +2,7 @@
 
 import hashlib
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -74,7 +74,7 @@ class RegionalRun:
 
     def proxy_facts(self) -> None:
         areas = self.store.read(stages.AREA_SUMMARY)
-        stages.store_facts(self.store, facts.proxy_facts(self._rates(), areas, self._air()))
+        stages.store_facts(self.store, facts.proxy_facts(self._rates, areas, self._air()))
 
     def final_facts(self) -> None:
         crosswalked = self.store.read(stages.DEPRIVATION)
@@ -83,7 +83,7 @@ class RegionalRun:
             self.study.table("postcode_directory"),
             deprivation.area_ranks(crosswalked, crosswalked),
         )
-        stages.store_monthly_facts(self.store, self._rates(), placed, self._air())
+        stages.store_monthly_facts(self.store, self._rates, placed, self._air())
 
     def analysis(self) -> None:
         stages.store_analysis(self.store)
@@ -96,8 +96,9 @@ class RegionalRun:
         except UnusableInputError as too_few_rows:
             log.warning("No model was saved. %s", too_few_rows)
 
+    @cached_property
     def _rates(self) -> DataFrame:
-        return prescribing.monthly_rates(prescribing.monthly_prescribing(self.store.read(stages.RAW)))
+        return stages.fact_rates(self.store.read(stages.RAW))
 
     def _air(self) -> DataFrame:
         return air.air_by_month(self.store.read(stages.AIR_QUALITY))
@@ -153,7 +154,7 @@ def monthly_refresh(
         return stages.place_practices(practices, study.table("postcode_directory"), ranks)
 
     placed, monthly_air = concurrently(spark, land_and_place, lambda: study.air)
-    rates = prescribing.monthly_rates(prescribing.monthly_prescribing(store.read(stages.RAW)))
+    rates = stages.fact_rates(store.read(stages.RAW))
     return stages.store_monthly_facts(store, rates, placed, monthly_air).select(
         *prescribing.MONTHLY_KEY,
         "items",

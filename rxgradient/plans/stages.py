@@ -86,11 +86,18 @@ def store_area_summary(store: Store, crosswalked: DataFrame, names: DataFrame) -
     return store.replace(AREA_SUMMARY, summary, order=deprivation.area_order())
 
 
+def fact_rates(rows: DataFrame) -> DataFrame:
+    """The monthly rates of prescribing ``rows``, ready for :func:`store_facts`.
+
+    Sorting samples its input before it shuffles, so the costly totals are checkpointed first.
+    """
+    totals = materialize(prescribing.monthly_prescribing(rows))
+    return prescribing.monthly_rates(totals, prescribing.estimate_list_sizes(totals))
+
+
 def store_facts(store: Store, rows: DataFrame) -> DataFrame:
     """Replace the fact table, sorted by its key so that scans can skip months and practices."""
-    # Sorting samples its input first, which would otherwise compute all the joins twice.
-    order = [F.asc_nulls_last(column) for column in prescribing.MONTHLY_KEY]
-    return store.replace(FACTS, materialize(rows), order)
+    return store.replace(FACTS, rows, [F.asc_nulls_last(key) for key in prescribing.MONTHLY_KEY])
 
 
 def place_practices(practices: DataFrame, directory: DataFrame, ranks: DataFrame) -> DataFrame:

@@ -68,7 +68,8 @@ class Study:
 
     def monthly(self, *categories: str, labels: Sequence[str] = ()) -> DataFrame:
         """Items per month, practice and category; for all categories unless some are named."""
-        monthly = prescribing.monthly_items(self.rows, labels)
+        wanted = (*prescribing.MONTHLY_KEY, "items", *labels)
+        monthly = prescribing.monthly_prescribing(self.rows).select(*wanted)
         return monthly.where(F.col("drug_category").isin(*categories)) if categories else monthly
 
     def rates(

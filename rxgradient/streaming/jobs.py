@@ -11,7 +11,7 @@ from rxgradient.defaults import REGION_TERMS
 from rxgradient.functions.sql import named
 from rxgradient.operators import air, prescribing
 from rxgradient.operators.facts import with_practice
-from rxgradient.operators.prescribing import MONTHLY_KEY, MONTHLY_LABELS, MONTHLY_SUMS, SUBSTANCE
+from rxgradient.operators.prescribing import MONTHLY_KEY, MONTHLY_SUMS
 from rxgradient.runtime import materialize
 from rxgradient.sources.prescribing_files import regional_rows
 from rxgradient.sources.sensor_files import sensor_readings
@@ -75,19 +75,8 @@ def land_prescribing(
 
 
 def monthly_prescribing(rows: DataFrame, store: Store) -> StreamJob:
-    """Keep the monthly totals per practice and drug category current.
-
-    A stream cannot count distinct values, so a group's state holds the set of its substances: at
-    most the formulary's codes in one category, however many rows arrive.
-    """
-    greatest = {label: f"max({label})" for label in MONTHLY_LABELS}
-    substances = f"bigint(size(collect_set({SUBSTANCE})))"
-    totals = (
-        _classified(rows)
-        .groupBy(*MONTHLY_KEY)
-        .agg(*named(**greatest, **MONTHLY_SUMS, unique_substances=substances))
-        .select(*schemas.MONTHLY_PRESCRIBING.names)
-    )
+    """Keep the monthly totals per practice and drug category current."""
+    totals = prescribing.monthly_prescribing(rows)
     return _upserting(totals, store, "monthly_prescribing", MONTHLY_KEY)
 
 

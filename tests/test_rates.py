@@ -41,7 +41,7 @@ def test_rates_at_the_edges_of_the_list_size(spark):
         ("202501", "tie", "02", 133),
         ("202501", "vast", "02", 21 * 10**14),
     )
-    rates = prescribing.monthly_rates(prescribing.monthly_items(rows))
+    rates = prescribing.monthly_rates(prescribing.monthly_prescribing(rows))
     assert_rows(
         rates.select("practice_code", "est_list_size", "items_per_1000"),
         [
@@ -58,15 +58,18 @@ def test_rates_at_the_edges_of_the_list_size(spark):
 
 
 def test_registered_list_sizes_replace_the_estimate(spark):
-    monthly = prescribing.monthly_items(lines(spark, ("202501", "P", "02", 13), ("", "Q", "", 13)))
+    monthly = prescribing.monthly_prescribing(lines(spark, ("202501", "P", "02", 13), ("", "Q", "", 13)))
     sizes = frame(spark, "practice_code STRING, est_list_size INT", [("P", 1000)])
     rates = prescribing.monthly_rates(monthly, sizes)
     assert_rows(rates.select("practice_code", "items_per_1000"), [("P", 13.0), ("Q", 2.0)])
 
 
 def test_list_sizes_fall_back_when_no_month_is_known(spark):
-    rates = prescribing.rates_over_observed_months(lines(spark, ("pending", "P", "02", 13)))
-    assert_rows(rates, [(None, None, "P", "cardiovascular", 13, 6500.0, 2.0, 0)])
+    rows = lines(spark, ("pending", "P", "02", 13))
+    assert prescribing.observed_months(rows) == 0
+    rates = prescribing.prescribing_rates(rows, months=0)
+    columns = (*prescribing.MONTHLY_KEY, "items", "est_list_size", "items_per_1000")
+    assert_rows(rates.select(*columns), [(None, None, "P", "cardiovascular", 13, 6500.0, 2.0)])
 
 
 def test_other_drug_rules_carry_through_to_the_totals(spark):
