@@ -6,12 +6,12 @@ expressions split text of any width, so that fields can be matched to header nam
 
 from rxgradient.functions.sql import quote
 
-# All repetition is possessive: matching never backtracks, whatever the length of a field.
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+# No repetition gives characters back, so matching never backtracks however long a field is.
+_INSIDE_QUOTES = r'(?>[^"]+|"")*+'
 _QUOTED = rf'(?:"{_INSIDE_QUOTES}"?)?+'
-_FIELD = rf"{_QUOTED}(?:[^,\r\n]++|\r(?!\n|\z))*+"
 _BLANK_LINE = r"[ \t]*+\r?(?:\n|\z)"
-_RECORD = rf"(?!{_BLANK_LINE}){_FIELD}(?:,{_FIELD})*+"
+# A quote opens a field only at the start of a record or after a comma; elsewhere it is ordinary.
+_RECORD = rf'(?!{_BLANK_LINE}){_QUOTED}(?>[^"\r\n]+|(?<=,)"{_INSIDE_QUOTES}"?|"|\r(?!\n|\z))*+'
 
 
 def decoded(content: str) -> str:
@@ -40,3 +40,14 @@ def fields(record: str) -> str:
              THEN transform({written}, field -> IF(startswith(field, '"'), {unquoted}, field))
              ELSE split({record}, ',')
         END"""
+
+
+def without_quotes(record: str) -> str:
+    """A record in which every comma is a separator; a comma inside a field becomes ``;``."""
+    plain = f"array_join(transform({fields(record)}, cell -> replace(cell, ',', ';')), ',')"
+    return f"""IF(contains({record}, '"'), {plain}, {record})"""
+
+
+def width(plain_record: str) -> str:
+    """The number of fields in a record :func:`without_quotes`."""
+    return f"(octet_length({plain_record}) - octet_length(replace({plain_record}, ',')) + 1)"

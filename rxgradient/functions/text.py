@@ -4,18 +4,28 @@ from collections.abc import Iterable
 
 from rxgradient.functions.sql import quote
 
-# White space of any kind, as a regular expression. ``trim`` alone would miss tabs and no-break
-# spaces.
+# White space of any kind, as characters and as a pattern. Plain ``trim`` only knows the space.
+_SPACES = "".join(filter(str.isspace, map(chr, range(0x3001))))
 SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 
-_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]{1,3})?"
-_DAY_MONTH_YEAR = r"([0-9]{1,2})[-/]([0-9]{1,2})[-/](?!0000)([0-9]{4})"
+_PLAIN_NUMBER = r"\A\d{1,30}+(?:\.\d+)?\z"
+_NUMBER = r"\A[+-]?(?>\d+\.?\d*|\.\d+)(?:[eE][+-]?\d{1,3})?\z"
+_DAY_MONTH_YEAR = r"(\d\d?)[-/](\d\d?)[-/](?!0000)(\d\d\d\d)"
+
+
+def stripped(text: str) -> str:
+    """``text`` without outer white space of any kind."""
+    return f"btrim({text}, {quote(_SPACES)})"
+
+
+def is_filled(text: str) -> str:
+    """Whether ``text`` has more than white space. Its first character usually settles that."""
+    return f"({text} BETWEEN '!' AND '~' OR {stripped(text)} != '')"
 
 
 def normalised_postcode(text: str) -> str:
     """Upper case without outer white space; inner spaces stay and a blank is null."""
-    outer_space = quote(rf"\A{SPACE}++|{SPACE}++\z")
-    return f"nullif(upper(regexp_replace({text}, {outer_space}, '')), '')"
+    return f"nullif(upper({stripped(text)}), '')"
 
 
 def month_key(resource_name: str) -> str:
@@ -48,17 +58,19 @@ def _digits(text: str) -> str:
 
 def number_text(text: str) -> str:
     """The trimmed text if it is a decimal number, else null, as for ``NaN`` or ``<0.5``."""
-    pattern = quote(rf"\A{SPACE}*+({_NUMBER}){SPACE}*+\z")
-    return f"nullif(regexp_extract({text}, {pattern}, 1), '')"
+    return f"""
+        CASE WHEN {text} RLIKE {quote(_PLAIN_NUMBER)} THEN {text}
+             WHEN {stripped(text)} RLIKE {quote(_NUMBER)} THEN {stripped(text)}
+        END"""
 
 
 def finite_double(number: str) -> str:
     """The result of :func:`number_text` as a double, or null if it is too large for one."""
     value = f"try_cast({number} AS DOUBLE)"
-    return f"nullif(nullif({value}, double('inf')), double('-inf'))"
+    return f"CASE WHEN abs({value}) < double('inf') THEN {value} END"
 
 
 def day_first_date(text: str) -> str:
     """The date of ``31-01-2025`` or ``1/2/2025 06:00``; null unless it is a real date."""
-    pattern = quote(rf"(?s)\A(?:{SPACE}*+{_DAY_MONTH_YEAR}(?: .*|{SPACE}*)\z|.*)")
+    pattern = quote(rf"(?s)\A(?:{SPACE}*?{_DAY_MONTH_YEAR}(?: .*|{SPACE}*)\z|.*)")
     return f"try_cast(regexp_replace({text}, {pattern}, '$3-$2-$1') AS DATE)"

@@ -20,9 +20,9 @@ def station_months(readings: DataFrame) -> DataFrame:
     period = named(year="year(reading_date)", month="month(reading_date)")
     mean = divide_half_even("total", whole("readings"), 2)
     return (
-        readings.where("as_written IS NOT NULL")
-        .groupBy("station", "pollutant", *period)
-        .agg(*named(readings="count(*)", total="sum(as_written)"))
+        readings.groupBy("station", "pollutant", *period)
+        .agg(*named(readings="count(as_written)", total="sum(as_written)"))
+        .where("readings > 0")
         .selectExpr(*STATION_MONTH, "readings", f"{mean} AS mean_concentration")
     )
 

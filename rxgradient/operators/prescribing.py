@@ -187,11 +187,16 @@ def _list_size(total_items: str, months: int = ASSUMED_MONTHS) -> str:
 
 
 def _per_practice(rows: DataFrame, labels: dict[str, str], name: str, measure: str) -> DataFrame:
+    """Choosing among texts needs a sort, so rows are first hashed down to their few spellings.
+
+    The filter on ``copies`` drops nothing; it stops Spark from merging the two steps into one.
+    """
     greatest = {label: f"max({source})" for label, source in labels.items()}
     return (
         rows.where("practice_code IS NOT NULL")
         .groupBy("practice_code", *labels.values())
-        .agg(*named(measure=measure))
+        .agg(*named(measure=measure, copies="count(*)"))
+        .where("copies > 0")
         .groupBy(*named(organisation_code="practice_code"))
         .agg(*named(**greatest, **{name: "sum(measure)"}))
     )

@@ -9,7 +9,7 @@ from rxgradient.operators import correlation, facts, findings, inequality, outli
 from rxgradient.operators.joins import attach
 from rxgradient.operators.ranking import with_average_ranks
 from rxgradient.plans import stages
-from rxgradient.plans.facts import build_monthly_facts
+from rxgradient.plans.facts import store_plain_facts
 from rxgradient.plans.study import Study
 from rxgradient.reporting import report
 from rxgradient.runtime import concurrently, materialize
@@ -110,7 +110,7 @@ def analysis_summary(spark: SparkSession, data_dir: str, store_dir: str | None =
     """Analyse the stored facts, building them if need be; store the results and sum them up."""
     store = Store(spark, store_dir)
     if not store.exists(stages.FACTS) or "imd19" not in store.read(stages.FACTS).columns:
-        build_monthly_facts(spark, data_dir, store.root)
+        store_plain_facts(Study(spark, data_dir), store)
     stored = store.read(stages.FACTS, schemas.FACTS)
 
     (covered,), headlines, _ = concurrently(

@@ -7,7 +7,7 @@ from rxgradient.defaults import DASHBOARD_CATEGORIES, FOCUS_CATEGORY
 from rxgradient.functions.sql import named, quote
 from rxgradient.operators import correlation, explorer, facts, inequality, maps, prescribing, quality
 from rxgradient.plans import stages
-from rxgradient.plans.facts import build_monthly_facts
+from rxgradient.plans.facts import store_plain_facts
 from rxgradient.plans.study import Study
 from rxgradient.runtime import concurrently, materialize
 from rxgradient.sources import exports, service_pages
@@ -33,14 +33,10 @@ def publish_dashboard_tables(
     study, store = Study(spark, data_dir), Store(spark, store_dir)
     rows_before = {name: table.count() for name, table in load_tables(store).items()}
 
-    def publish_facts() -> None:
-        cohort = facts.cohort(build_monthly_facts(spark, data_dir, store.root))
-        stages.store_quintile_rates(store, cohort)
-
     outlines = service_pages.boundaries(study.downloads("boundary_pages"))
     concurrently(
         spark,
-        publish_facts,
+        lambda: stages.store_quintile_rates(store, facts.cohort(store_plain_facts(study, store))),
         lambda: store.replace(stages.PRACTICES, prescribing.practice_register(study.rows)),
         lambda: store.replace(stages.BOUNDARIES, outlines),
     )

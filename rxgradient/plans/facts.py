@@ -27,6 +27,17 @@ def build_monthly_facts(
     return stages.store_monthly_facts(Store(spark, store_dir), rates, placed, monthly_air)
 
 
+def store_plain_facts(study: Study, store: Store) -> DataFrame:
+    """The table of :func:`build_monthly_facts`, for jobs that make their own report of it."""
+    rates, practices, monthly_air = concurrently(
+        study.spark,
+        lambda: stages.fact_rates(study.rows),
+        study.practice_deprivation,
+        lambda: study.air,
+    )
+    return stages.store_facts(store, facts.monthly_facts(rates, practices, monthly_air))
+
+
 def build_proxy_facts(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:

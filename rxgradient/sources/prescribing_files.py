@@ -19,7 +19,7 @@ from rxgradient.functions.text import contains_any, finite_double, month_key, nu
 from rxgradient.sources.store import empty_table
 
 _FILE = ("file_id", "resource_name")
-_LAYOUT = ("header", "declared_at", "board_at", "other_at")
+_LAYOUT = ("month_key", "header", "declared_at", "board_at", "other_at")
 
 
 def file_records(files: DataFrame) -> DataFrame:
@@ -61,19 +61,18 @@ def in_region(records: DataFrame, terms: Sequence[str] = REGION_TERMS) -> DataFr
 
 def typed_rows(records: DataFrame) -> DataFrame:
     """Records in the declared prescribing layout, ready to be landed under their ``month_key``."""
-    declared = {
-        column.name: _typed(f"nullif(get(fields, declared_at[{index}]), '')", column)
-        for index, column in enumerate(schemas.PRESCRIBING_RECORD)
-    }
-    other = "named_struct('name', header[at], 'value', nullif(get(fields, at), ''))"
-    return records.select(
+    value = "nullif(get(fields, at), '')"
+    arranged = records.selectExpr(
         *_FILE,
-        *named(
-            **declared,
-            other_columns=f"transform(other_at, at -> {other})",
-            month_key=month_key("resource_name"),
-        ),
+        "month_key",
+        f"transform(declared_at, at -> {value}) AS declared",
+        f"transform(other_at, at -> struct(header[at] AS name, {value} AS value)) AS other_columns",
     )
+    typed = [
+        f"{_typed(f'get(declared, {index})', column)} AS {column.name}"
+        for index, column in enumerate(schemas.PRESCRIBING_RECORD)
+    ]
+    return arranged.selectExpr(*_FILE, *typed, "other_columns", "month_key")
 
 
 def regional_rows(files: DataFrame, terms: Sequence[str] = REGION_TERMS) -> DataFrame:
@@ -113,10 +112,11 @@ def _split(files: DataFrame) -> DataFrame:
 
 
 def _with_layout(files: DataFrame) -> DataFrame:
-    """Add the zero-based places of the declared (-1 if absent), board and remaining columns."""
+    """Add the month key and the places of the declared (-1 if absent), board and other columns."""
     declared = ", ".join(quote(name) for name in schemas.PRESCRIBING_RECORD.names)
     lowered = files.selectExpr(
         "*",
+        f"{month_key('resource_name')} AS month_key",
         "transform(header, name -> lower(name)) AS lowered",
         "transform(header, (name, at) -> at) AS places",
     )

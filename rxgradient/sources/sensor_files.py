@@ -12,6 +12,7 @@ from rxgradient.functions.text import (
     contains_any,
     day_first_date,
     finite_double,
+    is_filled,
     number_text,
 )
 
@@ -26,7 +27,6 @@ POLLUTANT_ALIASES: Aliases = {
 # Lines above the header, not counting blank ones.
 PREAMBLE_LINES = 4
 
-_FILLED_LINE = quote(rf"(?md)^[{SPACE}&&[^\n]]*+.++")
 _HTML_START = quote(rf"\A{SPACE}*+<!")
 _YEAR_SUFFIX = quote(r"_[^_]*+\z")
 
@@ -58,9 +58,8 @@ def sensor_readings(
     )
     return (
         _parse(files, aliases, preamble)
-        .selectExpr(
-            "file_name", "station", *columns, "explode(IF(status = 'ok', data, NULL)) AS cells"
-        )
+        .selectExpr("* EXCEPT (data)", "explode(IF(status = 'ok', data, NULL)) AS line")
+        .selectExpr("*", "split(line, ',') AS cells")
         .selectExpr("*", f"{day_first_date('cells[0]')} AS reading_date")
         .selectExpr("*", f"inline(IF(reading_date IS NULL, NULL, array({per_pollutant})))")
         .where("place IS NOT NULL")
@@ -76,14 +75,15 @@ def sensor_readings(
 
 
 def _parse(files: DataFrame, aliases: Aliases, preamble: int) -> DataFrame:
-    """Each file's ``status``, its ``data`` lines as arrays of cells, and its pollutant columns."""
-    grid = f"transform(slice(lines, {preamble + 1}, size(lines)), line -> {csv.fields('line')})"
-    status = """
-        CASE WHEN is_empty THEN 'empty'
+    """Each file's ``status``, its ``data`` lines without quotes, and its pollutant columns."""
+    filled = f"filter(split(coalesce(content, ''), '\\n'), line -> {is_filled('line')})"
+    status = f"""
+        CASE WHEN size(lines) = 0 THEN 'empty'
              WHEN is_html THEN 'html'
              WHEN size(data) = 0 THEN 'no_rows'
              WHEN size(header) = 1 THEN 'one_column'
-             WHEN exists(data, cells -> size(cells) > size(header)) THEN 'malformed'
+             WHEN array_max(transform(data, line -> {csv.width("line")})) > size(header)
+             THEN 'malformed'
              ELSE 'ok'
         END"""
     leftmost = [
@@ -94,16 +94,16 @@ def _parse(files: DataFrame, aliases: Aliases, preamble: int) -> DataFrame:
     return (
         files.selectExpr(
             "file_name",
-            f"regexp_replace(file_name, {_YEAR_SUFFIX}, '') AS station",
-            f"content RLIKE {_HTML_START} AS is_html",
-            f"regexp_extract_all(coalesce(content, ''), {_FILLED_LINE}, 0) AS lines",
-        )
-        .selectExpr(
-            "* EXCEPT (lines)",
-            once(is_empty="size(lines) = 0", grid=grid),
+            once(
+                station=f"regexp_replace(file_name, {_YEAR_SUFFIX}, '')",
+                is_html=f"content RLIKE {_HTML_START}",
+                lines=f"transform({filled}, line -> {csv.without_quotes('line')})",
+            ),
         )
         .selectExpr(
-            "* EXCEPT (grid)", "get(grid, 0) AS header", "slice(grid, 2, size(grid)) AS data"
+            "*",
+            f"split(get(lines, {preamble}), ',') AS header",
+            f"slice(lines, {preamble + 2}, size(lines)) AS data",
         )
         .selectExpr("file_name", "station", "data", f"{status} AS status", *leftmost)
     )
