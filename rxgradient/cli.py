@@ -63,7 +63,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in jobs().items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
-        command.add_argument("data_dir", help="the folder of input tables")
+        command.add_argument("data_dir", help="the input folder, or several separated by commas")
         command.add_argument("--output", help="a new folder for the result; else it is shown")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             _add_option(command, parameter.name, parameter.default)
@@ -96,6 +96,8 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
     if isinstance(default, Boosting):
         for field in fields(default):
             _add_option(command, field.name, field.default)
+    elif isinstance(default, bool):
+        command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
     elif isinstance(default, tuple):
         command.add_argument(flag, nargs="+", type=type(default[0]), default=default, help=hint)
     else:

@@ -52,8 +52,8 @@ def month_of(year_month: str) -> str:
 
 def _digits(text: str) -> str:
     # A cast forgives only padding and a sign, so it is enough to check the two ends.
-    ends_are_digits = f"{text} >= '0' AND {text} < ':' AND substring({text}, -1) BETWEEN '0' AND '9'"
-    return f"CASE WHEN {ends_are_digits} THEN try_cast({text} AS INT) END"
+    digit_ends = f"{text} >= '0' AND {text} < ':' AND substring({text}, -1) BETWEEN '0' AND '9'"
+    return f"CASE WHEN {digit_ends} THEN try_cast({text} AS INT) END"
 
 
 def number_text(text: str) -> str:

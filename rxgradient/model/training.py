@@ -136,7 +136,8 @@ def _boost_in_tasks(cells: DataFrame, edges: Edges, settings: Boosting) -> DataF
 
 def _boost_with_mllib(cells: DataFrame, model: str, edges: Edges, settings: Boosting) -> DataFrame:
     spark = cells.sparkSession
-    weighted = cells.where(F.col("model") == model).selectExpr("*", "label_sum / row_count AS label")
+    own = cells.where(F.col("model") == model)
+    weighted = own.selectExpr("*", "label_sum / row_count AS label")
     learner = GBTRegressor(
         weightCol="row_count",
         maxIter=settings.trees,

@@ -9,7 +9,7 @@ it is the least. All findings use the practice quintile.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxgradient.functions.sql import named
@@ -71,15 +71,19 @@ def quintile_distribution(practices: DataFrame) -> DataFrame:
     )
 
 
+def with_area_quintile(crosswalked: DataFrame) -> DataFrame:
+    """Add ``imd_quintile`` to crosswalked areas: five equal counts, least deprived first."""
+    return with_tiles(crosswalked, area_order(), QUINTILES, "imd_quintile")
+
+
 def area_quintiles(crosswalked: DataFrame, names: DataFrame) -> DataFrame:
-    """Crosswalked areas with their 2021 names, in equal-count quintiles, least deprived first."""
+    """The area summary: crosswalked areas with their 2021 names and their quintiles."""
     areas = crosswalked.select("fid", "lsoa11cd", "lsoa11nm", "lsoa21cd", "imd19")
-    tiled = with_tiles(areas, area_order(), QUINTILES, "imd_quintile")
-    with_names = look_up(tiled, names.select("lsoa21cd", "lsoa21nm"), "lsoa21cd")
-    return with_names.selectExpr("* EXCEPT (imd_quintile)", "imd_quintile")
+    summary = look_up(with_area_quintile(areas), names.select("lsoa21cd", "lsoa21nm"), "lsoa21cd")
+    return summary.selectExpr("* EXCEPT (imd_quintile)", "imd_quintile")
 
 
-def area_order() -> list:
+def area_order() -> list[Column]:
     """Least deprived first and unranked last, with ties settled by code."""
     codes = [F.asc_nulls_last(code) for code in ("lsoa11cd", "lsoa21cd", "fid")]
     return [F.desc_nulls_last("imd19"), *codes]
@@ -104,6 +108,34 @@ def median_quintile(areas: DataFrame) -> DataFrame:
     return per_quintile.agg(*named(imd_quintile="int(rint(percentile(imd_quintile, 0.5D, count)))"))
 
 
+def overall_context(areas: DataFrame) -> DataFrame:
+    """One row: the :func:`deprivation_context` and :func:`median_quintile` of all ``areas``."""
+    return attach(deprivation_context(areas), median_quintile(areas))
+
+
+def coverage_by_authority(practices: DataFrame, area_authorities: DataFrame) -> DataFrame:
+    """Practices per authority, and how many of them and of their areas still lack a rank.
+
+    An area listed under several authorities counts for the lowest code. Practices that cannot be
+    placed in any authority form the null group.
+    """
+    authorities = area_authorities.groupBy("lsoa21cd").agg(*named(ltla22cd="min(ltla22cd)"))
+    per_area = practices.groupBy("lsoa21cd").agg(
+        *named(practices="count(*)", unranked="count_if(imd19 IS NULL)")
+    )
+    return (
+        look_up(per_area, authorities, "lsoa21cd")
+        .groupBy("ltla22cd")
+        .agg(
+            *named(
+                practices="sum(practices)",
+                unranked_practices="sum(unranked)",
+                unranked_areas="count_if(unranked > 0 AND lsoa21cd IS NOT NULL)",
+            )
+        )
+    )
+
+
 def _cut(practices: DataFrame) -> DataFrame:
     passed = " + ".join(f"int(imd19 > edges[{index}])" for index in range(QUINTILES - 1))
     quintile = f"coalesce(1 + {passed}, {FALLBACK_QUINTILE})"

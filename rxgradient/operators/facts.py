@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxgradient import schemas
-from rxgradient.operators.deprivation import deprivation_context, median_quintile
-from rxgradient.operators.joins import attach
+from rxgradient.operators.deprivation import overall_context
 
 
 def with_practice(monthly: DataFrame, practices: DataFrame) -> DataFrame:
@@ -38,7 +37,7 @@ def proxy_facts(rates: DataFrame, areas: DataFrame, air: DataFrame) -> DataFrame
 
     The context is taken over the rows of ``areas``; without any, there are no facts.
     """
-    context = attach(deprivation_context(areas), median_quintile(areas)).first()
+    context = overall_context(areas).first()
     overall = rates.where(F.lit(context.area_rows > 0)).withColumns(
         {
             "imd_quintile": F.lit(context.imd_quintile).cast("int"),

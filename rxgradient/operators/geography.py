@@ -54,9 +54,7 @@ def apply_crosswalk(deprivation: DataFrame, crosswalk: DataFrame) -> DataFrame:
 
     Rows that carry 2021 codes already are matched afresh, so applying it twice changes nothing.
     """
-    ranks = deprivation.select(*schemas.DEPRIVATION.names)
-    if "lsoa21cd" in deprivation.columns:
-        ranks = ranks.distinct()
+    ranks = deprivation.select(*schemas.DEPRIVATION.names).distinct()
     return attach(ranks, crosswalk_pairs(crosswalk), ["lsoa11cd"])
 
 

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Columns whose values come from short fixed lists, so that a summary by them cannot grow.
+_ENUMERATED = frozenset({"drug_category", "metric", "imd_quintile", "fold"})
+
 
 def attach(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str] = (), how: str = "left"
@@ -13,14 +16,16 @@ def attach(
 
     A null key is a key like any other. Comparing that way also puts a fresh shuffle directly
     below both sides of a large join, which is the shape in which adaptive execution can split a
-    hot key over many tasks; a plain join onto an aggregate cannot be split. Small summaries are
-    broadcast once Spark has measured them.
+    hot key over many tasks; a plain join onto an aggregate cannot be split. A summary is
+    broadcast if its keys bound its size, or else once Spark has measured it to be small.
 
     Without ``keys``, the summary is a single row and is read as a scalar subquery.
     """
     if not keys:
         only_row = summary.selectExpr("struct(*)").scalar()
         return rows.withColumn("summary", only_row).selectExpr("* EXCEPT (summary)", "summary.*")
+    if _ENUMERATED.issuperset(keys):
+        summary = F.broadcast(summary)
     their_keys = {key: f"summary_{key}" for key in keys}
     same_key = F.expr(" AND ".join(f"{ours} <=> {theirs}" for ours, theirs in their_keys.items()))
     joined = rows.join(summary.withColumnsRenamed(their_keys), same_key, how)

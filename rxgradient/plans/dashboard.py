@@ -5,7 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from rxgradient import schemas
 from rxgradient.defaults import DASHBOARD_CATEGORIES, FOCUS_CATEGORY
 from rxgradient.functions.sql import named, quote
-from rxgradient.operators import correlation, explorer, facts, inequality, maps, prescribing, quality
+from rxgradient.operators import (
+    correlation,
+    explorer,
+    facts,
+    inequality,
+    maps,
+    prescribing,
+    quality,
+)
 from rxgradient.plans import stages
 from rxgradient.plans.facts import store_plain_facts
 from rxgradient.plans.study import Study
@@ -102,7 +110,8 @@ def practice_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scatter_points(spark: SparkSession, data_dir: str, category: str = FOCUS_CATEGORY) -> DataFrame:
     """One labelled point of deprivation against rate per ranked practice and month."""
-    return explorer.scatter_points(Study(spark, data_dir).cohort(category, labels=["practice_name"]))
+    cohort = Study(spark, data_dir).cohort(category, labels=["practice_name"])
+    return explorer.scatter_points(cohort)
 
 
 def quintile_trendlines(

@@ -1,5 +1,7 @@
 """Jobs that give practices, areas and authorities their deprivation."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rxgradient.functions.sql import named
@@ -40,6 +42,19 @@ def authority_deprivation_context(spark: SparkSession, data_dir: str) -> DataFra
     return deprivation.deprivation_context(Study(spark, data_dir).crosswalked(), ["lad19cd"])
 
 
+def overall_deprivation_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one context that the proxy facts carry: median rank and quintile, most deprived area."""
+    areas = deprivation.with_area_quintile(Study(spark, data_dir).crosswalked())
+    return deprivation.overall_context(areas)
+
+
+def rank_coverage_by_authority(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the practices without a rank are, to choose whose ranks to fetch next."""
+    study = Study(spark, data_dir)
+    listed = service_pages.layer_features(study.downloads("lookup_pages"), "authority")
+    return deprivation.coverage_by_authority(study.ranked_practices(), listed)
+
+
 def extend_deprivation_coverage(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
@@ -47,9 +62,9 @@ def extend_deprivation_coverage(
     study, store = Study(spark, data_dir), Store(spark, store_dir)
     pages = study.downloads("lookup_pages")
 
-    def merge(name: str, layer: str, update) -> DataFrame:
-        current = store.read(name) if store.exists(name) else study.table(name)
-        return store.rewrite(name, update(current, service_pages.layer_features(pages, layer)))
+    def merge(name: str, layer: str, update: Callable[..., DataFrame]) -> DataFrame:
+        fetched = service_pages.layer_features(pages, layer)
+        return store.replace(name, update(study.stored_or_delivered(store, name), fetched))
 
     practices, ranks, pairs = concurrently(
         spark,

@@ -52,8 +52,8 @@ def ingest_deprivation(
 ) -> DataFrame:
     """Store the authorities' deprivation ranks. An earlier table survives a failed fetch."""
     pages = Study(spark, data_dir).downloads("lookup_pages").where("layer = 'deprivation'")
-    features = geography.in_authorities(service_pages.lookup_features(pages), "lad19cd", authorities)
-    ranks = materialize(features.select(*schemas.DEPRIVATION.names).distinct())
+    listed = geography.in_authorities(service_pages.lookup_features(pages), "lad19cd", authorities)
+    ranks = materialize(listed.select(*schemas.DEPRIVATION.names).distinct())
     _require_features(ranks, pages, f"deprivation ranks for {', '.join(authorities)}")
     return Store(spark, store_dir).replace(stages.DEPRIVATION, ranks)
 
@@ -111,8 +111,7 @@ def crosswalk_deprivation(
 ) -> DataFrame:
     """Add 2021 area codes to the store's deprivation ranks, or to the input's if it has none."""
     study, store = Study(spark, data_dir), Store(spark, store_dir)
-    name = stages.DEPRIVATION
-    ranks = store.read(name) if store.exists(name) else study.table(name)
+    ranks = study.stored_or_delivered(store, stages.DEPRIVATION)
     return stages.store_crosswalked(store, ranks, study.table("area_crosswalk"))
 
 
@@ -139,12 +138,14 @@ def refresh_postcode_directory(
 ) -> DataFrame:
     """Upsert newly fetched postcodes into the stored directory, and tell what happened to each."""
     study, store = Study(spark, data_dir), Store(spark, store_dir)
-    name = "postcode_areas"
+    name = "postcode_directory"
     if not store.exists(name):
-        store.replace(name, geography.postcode_areas(study.table("postcode_directory")))
+        directory = geography.postcode_areas(study.table(name))
+        store.replace(name, directory.withColumnRenamed("postcode", "pcds"))
+    stored = geography.postcode_areas(store.read(name))
     fetched = service_pages.layer_features(study.downloads("lookup_pages"), "postcode")
-    merged = materialize(lookup_updates.upsert_postcodes(store.read(name), fetched))
-    store.replace(name, merged.drop("action"))
+    merged = materialize(lookup_updates.upsert_postcodes(stored, fetched))
+    store.replace(name, merged.selectExpr("postcode AS pcds", "lsoa21cd"))
     return merged
 
 

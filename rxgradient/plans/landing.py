@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rxgradient import schemas
 from rxgradient.defaults import MONTHS_PER_INGEST, REGION_TERMS
-from rxgradient.errors import UnusableInputError
+from rxgradient.errors import MissingTableError, UnusableInputError
 from rxgradient.functions.sql import named
 from rxgradient.operators import prescribing, quality
 from rxgradient.operators.prescribing import MONTHLY_SUMS, with_month_key
@@ -15,7 +15,8 @@ from rxgradient.plans import stages
 from rxgradient.plans.study import Study
 from rxgradient.reporting import log, report, warn
 from rxgradient.runtime import materialize
-from rxgradient.sources import catalogue, prescribing_files
+from rxgradient.sources import catalogue, folders, prescribing_files
+from rxgradient.sources.filesystem import FileSystem
 from rxgradient.sources.landing import MonthlyTable
 from rxgradient.sources.store import Store
 
@@ -46,7 +47,8 @@ def latest_resources(
 def pending_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue's monthly resources that are not loaded yet, with the files waiting."""
     study = Study(spark, data_dir)
-    offered = catalogue.csv_resources(catalogue.current_response(study.table("catalogue_responses")))
+    response = catalogue.current_response(study.table("catalogue_responses"))
+    offered = catalogue.csv_resources(response)
     loaded = with_month_key(study.rows.select("resource_name").distinct())
     waiting = (
         study.table("prescribing_files")
@@ -132,6 +134,40 @@ def backfill_months(
     )
 
 
+def land_csv_folder(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    terms: Sequence[str] = REGION_TERMS,
+    quoted_line_breaks: bool = True,
+) -> DataFrame:
+    """Land the region's records from whole monthly files, ``RESOURCE NAME.csv``, of any size."""
+    store = Store(spark, store_dir)
+    landed = MonthlyTable(store)
+    paths = {
+        name.removesuffix(".csv"): f"{data_dir}/{name}"
+        for name in FileSystem(spark, data_dir).children(data_dir)
+        if name.endswith(".csv")
+    }
+    records = prescribing_files.stored_records(spark, paths, quoted_line_breaks)
+    landed.add(prescribing_files.typed_rows(prescribing_files.in_region(records, terms)))
+    return store.replace(stages.RAW, landed.read()).select(*LANDED_COLUMNS)
+
+
+def import_downloads(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Turn folders of loose downloads, each named after its input table, into those tables."""
+    store = Store(spark, store_dir)
+    present = FileSystem(spark, data_dir).children(data_dir)
+    tables = {
+        name: store.replace(name, read(spark, f"{data_dir}/{name}"))
+        for name, read in folders.READERS.items()
+        if name in present
+    }
+    if not tables:
+        raise MissingTableError(f"{data_dir} has none of the folders {', '.join(folders.READERS)}.")
+    return quality.table_inventory(tables)
+
+
 def replace_reissued_months(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:

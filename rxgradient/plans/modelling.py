@@ -58,7 +58,8 @@ def cross_validate_rate_model(
 ) -> DataFrame:
     """Every row predicted by the model that never saw its fold, with the folds' scores."""
     predicted = evaluation.predict_out_of_fold(model_features(spark, data_dir), settings)
-    per_fold = evaluation.regression_metrics(predicted, ["fold"]).selectExpr("fold", "r2 AS fold_r2")
+    metrics = evaluation.regression_metrics(predicted, ["fold"])
+    per_fold = metrics.selectExpr("fold", "r2 AS fold_r2")
     overall = per_fold.agg(*named(mean_r2="avg(fold_r2)"))
     rows = predicted.select(*ROW_KEY, "fold", "label", "prediction")
     return attach(attach(rows, per_fold, ["fold"]), overall)

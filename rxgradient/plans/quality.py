@@ -10,7 +10,7 @@ from rxgradient.operators.facts import with_practice
 from rxgradient.operators.joins import attach
 from rxgradient.plans.study import Study
 from rxgradient.runtime import concurrently, materialize
-from rxgradient.sources.inputs import read_input
+from rxgradient.sources.inputs import find_input
 from rxgradient.sources.store import Store
 
 FLAT_INPUTS = ("prescribing", "postcode_directory", "area_crosswalk", "deprivation", "air_fallback")
@@ -21,7 +21,7 @@ def table_inventory(spark: SparkSession, data_dir: str, store_dir: str | None =
     store = Store(spark, store_dir)
 
     def copy(name: str) -> DataFrame:
-        return store.replace(name, read_input(spark, data_dir, name, declared=False))
+        return store.replace(name, spark.read.parquet(find_input(spark, data_dir, name)))
 
     concurrently(spark, *(partial(copy, name) for name in FLAT_INPUTS))
     return quality.table_inventory({name: store.read(name) for name in store.names()})

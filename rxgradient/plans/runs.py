@@ -58,7 +58,8 @@ class RegionalRun:
         self.store.replace(stages.RAW, prescribing.filter_region(self.study.rows, self.terms))
 
     def ranks(self) -> None:
-        ranks = geography.in_authorities(self.study.table("deprivation"), "lad19cd", self.authorities)
+        national = self.study.table("deprivation")
+        ranks = geography.in_authorities(national, "lad19cd", self.authorities)
         stages.store_crosswalked(self.store, ranks, self.study.table("area_crosswalk"))
 
     def air_quality(self) -> None:

@@ -20,7 +20,8 @@ SELECT lsoa21cd, group_code, areas_2011, areas_2021,
        min_imd19, max_imd19
 FROM (SELECT DISTINCT lsoa21cd, group_code FROM grouped)
 JOIN (
-    SELECT group_code, count(DISTINCT lsoa11cd) AS areas_2011, count(DISTINCT lsoa21cd) AS areas_2021,
+    SELECT group_code, count(DISTINCT lsoa11cd) AS areas_2011,
+           count(DISTINCT lsoa21cd) AS areas_2021,
            min(imd19) AS min_imd19, max(imd19) AS max_imd19
     FROM grouped LEFT JOIN deprivation USING (lsoa11cd)
     GROUP BY ALL

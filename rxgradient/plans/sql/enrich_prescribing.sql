@@ -1,7 +1,8 @@
 -- Every prescribing row with its year, month and drug category.
 SELECT year_month,
        if(regexp_full_match(left(year_month, 4), '[0-9]+'), left(year_month, 4), NULL)::INT AS year,
-       if(regexp_full_match(right(year_month, 2), '[0-9]+'), right(year_month, 2), NULL)::INT AS month,
+       if(regexp_full_match(right(year_month, 2), '[0-9]+'), right(year_month, 2), NULL)::INT
+           AS month,
        practice_code, practice_name, postcode, icb_name, icb_code,
        bnf_chemical_substance_code, bnf_chemical_substance, bnf_chapter_plus_code,
        -- Code prefix and category; the first match wins.

@@ -3,7 +3,8 @@
 WITH patterns AS (
     SELECT '(?:[0-7].|(?:C[2-F]|D.)[89AB].|(?:E0[AB].|ED[89].|E[1-CEF][89AB].)[89AB].'
            || '|(?:F0[9AB].|F48.|F[1-3][89AB].)[89AB].[89AB].)+' AS valid,
-           '(?:F0[9AB].|F48.|F[1-3][89AB].)(?:[89AB].)?|E0[AB].|ED[89].|E[1-CEF][89AB].|..' AS broken
+           '(?:F0[9AB].|F48.|F[1-3][89AB].)(?:[89AB].)?|E0[AB].|ED[89].|E[1-CEF][89AB].|..'
+               AS broken
 ), decoded AS (
     SELECT file_id, resource_name,
            decode(unhex(coalesce(array_to_string([

@@ -1,6 +1,7 @@
 -- The sizes of the stored ranks, outlines and practices.
 -- uses: ingest_deprivation, ingest_boundaries, practice_dimension
-SELECT 'deprivation' AS output_name, count(*) AS row_count, count(DISTINCT lsoa11cd) AS distinct_codes
+SELECT 'deprivation' AS output_name, count(*) AS row_count,
+       count(DISTINCT lsoa11cd) AS distinct_codes
 FROM ingest_deprivation
 UNION ALL
 SELECT 'boundaries', count(*), count(DISTINCT lsoa21cd) FROM ingest_boundaries

@@ -4,7 +4,8 @@ SELECT feature ->> '$.properties.LSOA21CD' AS lsoa21cd,
        feature ->> '$.geometry.type' AS geometry_type,
        feature ->> '$.geometry' AS geometry
 FROM (
-    SELECT page_id, fetched_at, generate_subscripts(features, 1) AS place, unnest(features) AS feature
+    SELECT page_id, fetched_at, generate_subscripts(features, 1) AS place,
+           unnest(features) AS feature
     FROM (
         SELECT *, json_extract(TRY_CAST(body AS JSON), '$.features[*]') AS features
         FROM boundary_pages

@@ -8,7 +8,8 @@ SELECT file_name, station, pollutant,
           cells[place], NULL)::DOUBLE AS concentration
 FROM (SELECT file_name, station, unnest(data) AS cells FROM sensor_grids)
 JOIN (
-    SELECT file_name, unnest(['NO2', 'PM25']) AS pollutant, unnest([no2_column, pm25_column]) AS place
+    SELECT file_name, unnest(['NO2', 'PM25']) AS pollutant,
+           unnest([no2_column, pm25_column]) AS place
     FROM sensor_file_audit
 ) USING (file_name)
 WHERE place IS NOT NULL AND reading_date IS NOT NULL

@@ -29,7 +29,7 @@ from rxgradient.sources.exports import export_csv
 from rxgradient.sources.sensor_files import audit_files, sensor_readings
 from rxgradient.sources.store import Store
 
-RAW = "prescribing_raw"
+RAW = "prescribing"
 CLASSIFIED = "prescribing_classified"
 PRACTICES = "practices"
 DEPRIVATION = "deprivation"
@@ -54,7 +54,7 @@ def store_practices(store: Store, rows: DataFrame) -> DataFrame:
 
 def store_crosswalked(store: Store, ranks: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Replace the deprivation table by ``ranks`` with 2021 codes, and list the unmatched ones."""
-    stored = store.rewrite(DEPRIVATION, geography.apply_crosswalk(ranks, crosswalk))
+    stored = store.replace(DEPRIVATION, geography.apply_crosswalk(ranks, crosswalk))
     unmatched = stored.where("lsoa21cd IS NULL").select("lsoa11cd", "lad19cd")
     concurrently(
         store.spark,
@@ -102,7 +102,8 @@ def store_facts(store: Store, rows: DataFrame) -> DataFrame:
 
 def place_practices(practices: DataFrame, directory: DataFrame, ranks: DataFrame) -> DataFrame:
     """Give practices their area, rank and quintile; fail if the directory knows none of them."""
-    located = geography.locate_practices(practices.select("organisation_code", "postcode"), directory)
+    postcodes = practices.select("organisation_code", "postcode")
+    located = geography.locate_practices(postcodes, directory)
     placed = deprivation.with_quintile(deprivation.with_rank(located, ranks))
     counts = placed.rollup("imd_quintile").agg(
         *named(practices="count(*)", located="count(lsoa21cd)", ranked="count(imd19)")
@@ -174,7 +175,8 @@ def store_model(store: Store, rates: DataFrame, settings: Boosting = Boosting())
 
     trees = store.replace(MODEL, fit_model(rows, settings))
     attributed = scoring.attributions(rows.select(*features.ROW_KEY, *features.FEATURES), trees)
-    importance = store.replace(IMPORTANCE, scoring.importance(store.replace(ATTRIBUTIONS, attributed)))
+    stored = store.replace(ATTRIBUTIONS, attributed)
+    importance = store.replace(IMPORTANCE, scoring.importance(stored))
     ranking = report("Feature importance", importance.orderBy("position"))
 
     top_features = F.lit(",".join(row.feature for row in ranking if row.is_top))

@@ -6,10 +6,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxgradient import schemas
 from rxgradient.operators import air, deprivation, facts, geography, prescribing
 from rxgradient.runtime import concurrently
 from rxgradient.sources.inputs import read_downloads, read_input
 from rxgradient.sources.sensor_files import sensor_readings
+from rxgradient.sources.store import Store
 
 
 class Study:
@@ -26,6 +28,10 @@ class Study:
     def table(self, name: str) -> DataFrame:
         return read_input(self.spark, self.data_dir, name)
 
+    def stored_or_delivered(self, store: Store, name: str) -> DataFrame:
+        """A lookup that jobs maintain: the store's copy once there is one, else the input."""
+        return store.read(name, schemas.INPUTS[name]) if store.exists(name) else self.table(name)
+
     def downloads(self, name: str) -> DataFrame:
         return read_downloads(self.spark, self.data_dir, name)
 

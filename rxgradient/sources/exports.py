@@ -16,15 +16,8 @@ def export_csv(store: Store, name: str, rows: DataFrame) -> str:
 
     A null is an empty field and an empty text is ``""``.
     """
-    path = store.folder("exports").path(name)
-    store.writer(rows).csv(
-        path,
-        header=True,
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
-    return path
+    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    return store.folder("exports").write(name, rows, "csv", header=True, escape='"', **untrimmed)
 
 
 def export_geojson(store: Store, name: str, areas: DataFrame) -> str:
@@ -39,9 +32,7 @@ def export_geojson(store: Store, name: str, areas: DataFrame) -> str:
     feature = f"""
         concat('{{"type":"Feature","properties":', {properties}, ',"geometry":', {geometry}, '}}')
     """
-    path = store.folder("exports").path(name)
-    store.writer(areas.select(*named(value=feature))).text(path)
-    return path
+    return store.folder("exports").write(name, areas.select(*named(value=feature)), "text")
 
 
 def read_geojson(store: Store, name: str) -> DataFrame:

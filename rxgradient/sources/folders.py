@@ -46,6 +46,16 @@ def catalogue_responses(spark: SparkSession, folder: str, stream: bool = False)
     return pages.selectExpr("page_id AS response_id", "fetched_at", "body")
 
 
+# The reader that gives each input table.
+READERS = {
+    "catalogue_responses": catalogue_responses,
+    "prescribing_files": prescribing_files,
+    "lookup_pages": service_pages,
+    "boundary_pages": service_pages,
+    "sensor_files": sensor_files,
+}
+
+
 def _files(spark: SparkSession, folder: str, pattern: str, stream: bool) -> DataFrame:
     reader = spark.readStream if stream else spark.read
     options = {"recursiveFileLookup": "true", "pathGlobFilter": pattern}

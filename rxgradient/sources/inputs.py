@@ -1,6 +1,10 @@
-"""The input tables: one Parquet file or folder named ``NAME.parquet`` each."""
+"""The input tables of a job.
+
+``data_dir`` is a folder, or several separated by commas, of which the first to hold a table is
+used. A table is a Parquet file or folder named ``NAME.parquet``, or a store's table ``NAME``.
+Naming a store before the deliveries therefore lets a job build on what earlier jobs have stored.
+"""
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from rxgradient import schemas
@@ -11,20 +15,20 @@ from rxgradient.sources.filesystem import FileSystem
 _SMALL_BYTES_PER_CORE = 16 * 1024 * 1024
 
 
-def input_path(data_dir: str, name: str) -> str:
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+def find_input(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The path of the input table ``name``."""
+    for folder in str(data_dir).split(","):
+        files, path = FileSystem(spark, folder), f"{folder.rstrip('/')}/{name}"
+        if files.exists(f"{path}.parquet"):
+            return f"{path}.parquet"
+        if files.exists(f"{path}/_SUCCESS"):
+            return path
+    raise MissingTableError(f"The input table '{name}' is missing from {data_dir}.")
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str, declared: bool = True) -> DataFrame:
-    """An input table with its ``declared`` schema, or else with the columns it was delivered in."""
-    path = input_path(data_dir, name)
-    reader = spark.read.schema(schemas.INPUTS[name]) if declared else spark.read
-    try:
-        return reader.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        raise MissingTableError(f"The input table '{name}' is missing: no {path}") from None
+def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table with its declared schema."""
+    return spark.read.schema(schemas.INPUTS[name]).parquet(find_input(spark, data_dir, name))
 
 
 def read_downloads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,9 +37,9 @@ def read_downloads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     Such text compresses so well that a few file splits can hold most of a job's work. A small
     table is therefore shuffled by its unique first column; a large one is parsed where it is read.
     """
-    downloads = read_input(spark, data_dir, name)
-    path = input_path(data_dir, name)
+    path, schema = find_input(spark, data_dir, name), schemas.INPUTS[name]
+    downloads = spark.read.schema(schema).parquet(path)
     cores = spark.sparkContext.defaultParallelism
     if FileSystem(spark, path).size(path) > cores * _SMALL_BYTES_PER_CORE:
         return downloads
-    return downloads.repartition(cores, schemas.INPUTS[name].names[0])
+    return downloads.repartition(cores, schema.names[0])

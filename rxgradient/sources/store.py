@@ -3,20 +3,22 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rxgradient.errors import MissingTableError
+from rxgradient.errors import JobError, MissingTableError
 from rxgradient.reporting import log
 from rxgradient.runtime import materialize, scratch_folder
 from rxgradient.sources.filesystem import FileSystem
 
+_SPARK_OUTPUT = ("part-", "_", ".part-", "._", ".spark-")
+
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table with the columns of ``schema`` and no rows."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(*columns)
+    return spark.range(1).select(*columns).limit(0)
 
 
 class Store:
@@ -71,17 +73,24 @@ class Store:
         return empty_table(self.spark, schema)
 
     def replace(self, name: str, rows: DataFrame, order: Sequence[str | Column] = ()) -> DataFrame:
-        """Create or replace a table, optionally sorted across its files, and read it back."""
-        self.writer(rows.orderBy(*order) if order else rows).parquet(self.path(name))
+        """Create or replace a table, optionally sorted across its files, and read it back.
+
+        Rows that are computed from the table itself are checkpointed before it is overwritten.
+        """
+        if self.exists(name) and any(f"/{name}/" in file for file in rows.inputFiles()):
+            rows = materialize(rows)
+        self.write(name, rows.orderBy(*order) if order else rows)
         self._written[name] = rows.schema
         return self.read(name)
 
-    def rewrite(self, name: str, rows: DataFrame) -> DataFrame:
-        """Like :meth:`replace`, for rows that are computed from the table they replace."""
-        return self.replace(name, materialize(rows) if self.exists(name) else rows)
-
-    @staticmethod
-    def writer(rows: DataFrame) -> DataFrameWriter:
-        """A writer that replaces its target and marks it once it is complete."""
-        marker = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-        return rows.write.mode("overwrite").option(marker, "true")
+    def write(self, name: str, rows: DataFrame, file_format: str = "parquet", **options) -> str:
+        """Write ``rows`` as ``name`` in place of an earlier output, and return the path.
+
+        A folder that holds anything but Spark's output is someone else's, and is left alone.
+        """
+        path = self.path(name)
+        if not all(child.startswith(_SPARK_OUTPUT) for child in self.files.children(path)):
+            raise JobError(f"{path} holds files that no job wrote, so it is not replaced.")
+        writer = rows.write.format(file_format).mode("overwrite").options(**options)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
+        return path

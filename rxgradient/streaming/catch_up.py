@@ -13,13 +13,13 @@ from rxgradient.defaults import REGION_TERMS
 from rxgradient.plans.landing import LANDED_COLUMNS
 from rxgradient.plans.study import Study
 from rxgradient.sources.filesystem import FileSystem
-from rxgradient.sources.inputs import input_path, read_input
+from rxgradient.sources.inputs import find_input, read_input
 from rxgradient.sources.store import Store
 from rxgradient.streaming import jobs
 
 BATCHES = 3
 
-_FILES_PER_BATCH = 4
+_MIN_PART_BYTES = 256 * 1024
 
 # By default Spark ignores a file that is a week older than the newest one it has seen.
 _NEVER_TOO_OLD = "36500d"
@@ -31,14 +31,16 @@ def stream_input(store: Store, data_dir: str, name: str, batches: int = BATCHES)
     A folder is streamed in place, so files added to it later are picked up too. A table that is a
     single file cannot be read in parts, and is first split into the store.
     """
-    spark, path = store.spark, input_path(data_dir, name)
+    spark = store.spark
+    path = find_input(spark, data_dir, name)
     storage = FileSystem(spark, path)
     if not storage.is_folder(path):
-        parts, storage = store.folder("parts"), store.files
+        parts = store.folder("parts")
         if not parts.exists(name):
-            rows = read_input(spark, data_dir, name)
-            parts.replace(name, rows.repartition(batches * _FILES_PER_BATCH))
-        path = parts.path(name)
+            worthwhile = math.ceil(storage.size(path) / batches / _MIN_PART_BYTES)
+            count = batches * min(worthwhile, spark.sparkContext.defaultParallelism)
+            parts.replace(name, read_input(spark, data_dir, name).repartition(count))
+        path, storage = parts.path(name), parts.files
     files = [child for child in storage.children(path) if not child.startswith(("_", "."))]
     per_batch = max(1, math.ceil(len(files) / batches))
     reader = spark.readStream.schema(schemas.INPUTS[name]).option("maxFilesPerTrigger", per_batch)

@@ -12,7 +12,6 @@ from rxgradient.functions.sql import named
 from rxgradient.operators import air, prescribing
 from rxgradient.operators.facts import with_practice
 from rxgradient.operators.prescribing import MONTHLY_KEY, MONTHLY_SUMS
-from rxgradient.runtime import materialize
 from rxgradient.sources.prescribing_files import regional_rows
 from rxgradient.sources.sensor_files import sensor_readings
 from rxgradient.sources.store import Store, empty_table
@@ -96,18 +95,13 @@ def monthly_rates(rows: DataFrame, store: Store) -> StreamJob:
     name = "monthly_rates"
     table = UpsertTable(store, name, _RATES, MONTHLY_KEY)
 
-    def restate(changed: DataFrame, batch_id: int) -> None:
-        changed = materialize(changed)
-        stored = table.read(among=changed.select("practice_code"))
-        versions = changed.selectExpr(*MONTHLY_KEY, "items", "true AS is_new").unionByName(
-            stored.selectExpr(*MONTHLY_KEY, "items", "false AS is_new")
-        )
-        current = versions.groupBy(*MONTHLY_KEY).agg(*named(items="max_by(items, is_new)"))
-        table.upsert(prescribing.monthly_rates(current), batch_id)
-
-    totals = _classified(rows).groupBy(*MONTHLY_KEY).agg(*named(items="sum(items)"))
-    writer = _writer(totals, store, name).outputMode("update").foreachBatch(restate)
-    return StreamJob(writer, table.read)
+    def restate(batch: DataFrame, batch_id: int) -> None:
+        stored = table.read(among=batch.select("practice_code")).select(*batch.columns)
+        totals = batch.unionByName(stored).groupBy(*MONTHLY_KEY).agg(*named(items="sum(items)"))
+        table.upsert(prescribing.monthly_rates(totals), batch_id)
+
+    narrow = _classified(rows).select(*MONTHLY_KEY, "items")
+    return StreamJob(_writer(narrow, store, name).foreachBatch(restate), table.read)
 
 
 def quintile_totals(rows: DataFrame, practices: DataFrame, store: Store) -> StreamJob:

@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from rxgradient import schemas
+from rxgradient.errors import JobError
 from rxgradient.operators.joins import attach
 from rxgradient.sources.store import Store, empty_table
 
-# After this many batches of changes, the next batch writes the whole table.
+# A batch writes the whole table once a reader would have to open this many batches, or this many
+# times the bytes of the largest one.
 BATCHES_PER_SNAPSHOT = 16
+GROWTH_PER_SNAPSHOT = 3
 
 _PART = re.compile(r"(changes|snapshot)_\d+")
 
@@ -33,15 +36,19 @@ class UpsertTable:
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Insert ``changes``, or let them replace the stored rows with the same key."""
         parts = self._current_parts()
-        if parts and batch_id <= _batch_of(parts[-1]):
+        newest = _batch_of(parts[-1]) if parts else -1
+        if batch_id < newest:
+            raise JobError(f"{self._store.root} is ahead of the stream; was its checkpoint lost?")
+        if batch_id == newest:
             # The batch is stored already, but a stateful query must still run it to save its state.
             changes.write.format("noop").mode("append").save()
             return
         changes = changes.select(*self._schema.names).selectExpr("*", f"{batch_id}L AS batch_id")
-        if len(parts) < BATCHES_PER_SNAPSHOT:
-            self._write(f"changes_{batch_id}", changes)
+        if self._needs_snapshot(parts):
+            whole = self._newest(self._scan(parts).union(changes))
+            self._store.write(f"snapshot_{batch_id}", whole)
         else:
-            self._write(f"snapshot_{batch_id}", self._newest(self._scan(parts).union(changes)))
+            self._store.write(f"changes_{batch_id}", changes)
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``among``, only those that match one of its rows of key values."""
@@ -61,6 +68,11 @@ class UpsertTable:
                     break
         return parts
 
+    def _needs_snapshot(self, parts: Sequence[str]) -> bool:
+        sizes = [self._store.files.size(self._store.path(part)) for part in parts]
+        has_grown = sum(sizes) > GROWTH_PER_SNAPSHOT * max(sizes, default=0)
+        return has_grown or len(parts) >= BATCHES_PER_SNAPSHOT
+
     def _scan(self, parts: Sequence[str]) -> DataFrame:
         spark, schema = self._store.spark, schemas.table(self._schema, batch_id=schemas.LONG)
         if not parts:
@@ -71,9 +83,6 @@ class UpsertTable:
         age = f"row_number() OVER (PARTITION BY {', '.join(self._key)} ORDER BY batch_id DESC)"
         return versions.selectExpr("*", f"{age} AS age").where("age = 1").drop("age")
 
-    def _write(self, part: str, rows: DataFrame) -> None:
-        self._store.writer(rows).parquet(self._store.path(part))
-
 
 def _batch_of(part: str) -> int:
     return int(part.rpartition("_")[2])

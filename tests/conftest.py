@@ -1,6 +1,9 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import SparkSession
 
+from rxgradient.cli import jobs
 from rxgradient.runtime import build_session
 from rxgradient.sources.store import Store
 from tests import support
@@ -30,3 +33,17 @@ def many_partitions(spark):
     """Keep small shuffles in several partitions, as large ones would be."""
     with support.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, inputs):
+    """The ``job`` of each selected test of a module, a few at a time: one leaves cores idle."""
+
+    def run(name: str):
+        return jobs()[name](spark, inputs).toArrow()
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    names = dict.fromkeys(item.callspec.params["job"] for item in selected)
+    with ThreadPoolExecutor(5) as pool:
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)

@@ -130,7 +130,8 @@ def brute_force_shapley(trees: Sequence, row: Mapping[str, float]) -> dict[str,
 def _comparable(column: str, values: list) -> list:
     if column != "geometry":
         return values
-    return [text and json.dumps(json.loads(text, parse_int=float), sort_keys=True) for text in values]
+    outlines = (json.loads(text or "null", parse_int=float) for text in values)
+    return [outline and json.dumps(outline, sort_keys=True) for outline in outlines]
 
 
 def _same(ours, theirs) -> bool:

@@ -23,10 +23,10 @@ def test_practice_quintiles_match_interpolated_edges_for_every_group_size(spark)
         size: [draw.choice([None, draw.randint(1, 4), draw.randint(1, 32844)]) for _ in range(size)]
         for size in range(1, 120)
     }
-    groups[None] = [10, 20, 30, 40, 50, 60, 70]
+    groups[None] = seven = [10, 20, 30, 40, 50, 60, 70]
     rows = [(group, rank) for group, ranks in groups.items() for rank in ranks]
 
-    assert [brute_force_quintile(rank, groups[None]) for rank in groups[None]] == [1, 1, 2, 3, 4, 5, 5]
+    assert [brute_force_quintile(rank, seven) for rank in seven] == [1, 1, 2, 3, 4, 5, 5]
     assert_rows(
         deprivation.with_quintile(frame(spark, "board INT, imd19 INT", rows), ["board"]),
         [(group, rank, brute_force_quintile(rank, groups[group])) for group, rank in rows],
@@ -42,7 +42,7 @@ def test_without_any_rank_every_practice_falls_back(spark):
 def test_lookups_never_multiply_a_practice_and_null_matches_nothing(spark):
     practices = [("merged", "\tqa1 1aa "), ("blank", " "), ("none", None), ("lost", "QA11AA")]
     directory = [("QA1 1AA", "N2"), ("qa1 1aa", "N1"), ("QA1 1AA", None), ("", "N1"), (None, "N1")]
-    ranks = [{"lsoa11cd": code, "imd19": rank} for code, rank in [("A", 900), ("B", 100), (None, 1)]]
+    ranks = [{"lsoa11cd": old, "imd19": rank} for old, rank in [("A", 900), ("B", 100), (None, 1)]]
     crosswalk = [("A", "N1"), ("B", "N1"), ("B", "N1"), (None, "N1"), ("A", None)]
 
     located = geography.locate_practices(

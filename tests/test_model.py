@@ -88,15 +88,16 @@ def test_a_model_does_not_depend_on_how_its_rows_are_stored(spark, many_partitio
 def test_attributions_are_mean_gains_over_all_orders_of_the_features(spark):
     trees = read_input(spark, data_folder("sf0.001"), "model_trees")
     nodes = [row.nodes for row in trees.collect()]
-    on_thresholds = {node.feature: node.threshold for tree in nodes for node in tree}
-    vectors = [(1.0, 1.0, 0.0, 0.0), (2e4, 4.0, 25.0, 11.0), tuple(map(on_thresholds.get, FEATURES))]
+    on_splits = {node.feature: node.threshold for tree in nodes for node in tree}
+    vectors = [(1.0, 1.0, 0.0, 0.0), (2e4, 4.0, 25.0, 11.0), tuple(map(on_splits.get, FEATURES))]
     rows = frame(spark, f"n INT, {VECTOR}", [(n, *vector) for n, vector in enumerate(vectors)])
 
     expected = []
     for n, vector in enumerate(vectors):
         known = dict(zip(FEATURES, vector))
+        prediction, base = worth(nodes, known), worth(nodes, {})
         for feature, value in brute_force_shapley(nodes, known).items():
-            expected.append((n, worth(nodes, known), feature, known[feature], value, worth(nodes, {})))
+            expected.append((n, prediction, feature, known[feature], value, base))
     assert_rows(scoring.attributions(scoring.with_prediction(rows, trees), trees), expected)
 
 

@@ -1,18 +1,16 @@
-"""Every job over the sample tables, against its DuckDB statement or against what it promises."""
+"""Jobs whose result no SQL can state, checked on the sample tables against what they promise."""
 
 import json
 import math
-from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from rxgradient import statements
 from rxgradient.cli import jobs
 from rxgradient.defaults import DASHBOARD_CATEGORIES
 from rxgradient.model.features import FEATURES, ROW_KEY
-from tests.support import assert_rows, assert_table, brute_force_shapley, data_folder, run_sql, stated
+from tests.support import assert_rows, brute_force_shapley, data_folder, run_sql, stated
 
 KEY = list(ROW_KEY)
 
@@ -22,16 +20,6 @@ def inputs() -> str:
     return data_folder("sf0.01")
 
 
-@pytest.fixture(scope="module")
-def results(request, spark, inputs):
-    """The jobs of the selected tests, started a few at a time: each alone leaves cores idle."""
-    ours = [item for item in request.session.items if item.module is request.module]
-    names = dict.fromkeys(item.callspec.params["job"] for item in ours)
-    with ThreadPoolExecutor(4) as pool:
-        yield {name: pool.submit(lambda n: jobs()[n](spark, inputs).toArrow(), name) for name in names}
-        pool.shutdown(cancel_futures=True)
-
-
 @pytest.fixture
 def result(results, job) -> pd.DataFrame:
     return results[job].result().to_pandas()
@@ -41,28 +29,6 @@ def about(*names: str):
     return pytest.mark.parametrize("job", names)
 
 
-@about(*(name for name in jobs() if name in statements.names()))
-def test_job_matches_its_statement(results, inputs, job):
-    assert_table(results[job].result(), stated(inputs, job))
-
-
-@about("analysis_summary")
-def test_the_summary_repeats_the_separate_findings(results, inputs, job):
-    def antidepressants(name: str) -> pd.Series:
-        return stated(inputs, name).to_pandas().set_index("drug_category").loc["antidepressants"]
-
-    covered = stated(inputs, "coverage_counts").to_pandas().iloc[0]
-    pollution = stated(inputs, "pollution_correlation").to_pandas().iloc[0]
-    expected = (
-        *covered[["practices", "cohort_practices"]],
-        *antidepressants("inequality_ratios"),
-        *antidepressants("deprivation_correlations")[["r", "p"]],
-        *pollution[["r", "p"]],
-        stated(inputs, "outlier_practices").num_rows,
-    )
-    assert_rows(results[job].result(), [expected])
-
-
 @about("export_map_geojson")
 def test_exported_features_keep_outlines_and_carry_the_map_values(result, inputs):
     layer = stated(inputs, "area_map_layer").to_pandas()
@@ -84,7 +50,8 @@ def test_sketched_quintiles_differ_only_next_to_an_edge(result, inputs):
 
     ranked = both.dropna(subset="imd19").sort_values("imd19", ignore_index=True)
     assert ranked.imd_quintile.is_monotonic_increasing
-    distance = np.abs(np.subtract.outer(ranked.index.to_numpy() + 1, len(ranked) * np.arange(1, 5) / 5))
+    edges = len(ranked) * np.arange(1, 5) / 5
+    distance = np.abs(np.subtract.outer(ranked.index.to_numpy() + 1, edges))
     near_edge = ranked.imd19[distance.min(axis=1) <= 2]
     assert ranked[ranked.imd_quintile != ranked.imd_quintile_exact].imd19.isin(near_edge).all()
 
@@ -194,7 +161,8 @@ def test_training_scores_held_out_rows_and_then_refits(result, inputs):
     errors = (np.exp(tested.label) - np.exp(tested.test_prediction)).abs()
     np.testing.assert_allclose(rows.mae_rate, errors.mean())
     (top_features,) = rows.top_features.unique()
-    assert top_features.startswith("imd19,") and len(set(top_features.split(",")) & {*FEATURES}) == 3
+    assert top_features.startswith("imd19,")
+    assert len(set(top_features.split(",")) & {*FEATURES}) == 3
 
 
 @about("category_rate_models")

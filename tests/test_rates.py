@@ -7,7 +7,8 @@ COLUMNS = ("year_month", "practice_code", "bnf_chemical_substance_code", "items"
 
 
 def lines(spark, *rows: tuple):
-    return frame(spark, "prescribing", [dict(zip(COLUMNS, row), nic=Decimal("0.1")) for row in rows])
+    priced = [dict(zip(COLUMNS, row), nic=Decimal("0.1")) for row in rows]
+    return frame(spark, "prescribing", priced)
 
 
 def test_both_spellings_of_a_month_are_one_month(spark):
@@ -58,7 +59,8 @@ def test_rates_at_the_edges_of_the_list_size(spark):
 
 
 def test_registered_list_sizes_replace_the_estimate(spark):
-    monthly = prescribing.monthly_prescribing(lines(spark, ("202501", "P", "02", 13), ("", "Q", "", 13)))
+    rows = lines(spark, ("202501", "P", "02", 13), ("", "Q", "", 13))
+    monthly = prescribing.monthly_prescribing(rows)
     sizes = frame(spark, "practice_code STRING, est_list_size INT", [("P", 1000)])
     rates = prescribing.monthly_rates(monthly, sizes)
     assert_rows(rates.select("practice_code", "items_per_1000"), [("P", 13.0), ("Q", 2.0)])
@@ -87,7 +89,8 @@ def test_the_region_is_searched_in_every_board_column(spark):
 
 
 def test_one_real_month_shuts_the_placeholders_out(spark):
-    fallback = frame(spark, "air_fallback", [("F", "NO2", 2025, 1, 1.0), ("G", "NO2", 2025, 1, 2.5)])
+    stand_ins = [("F", "NO2", 2025, 1, 1.0), ("G", "NO2", 2025, 1, 2.5)]
+    fallback = frame(spark, "air_fallback", stand_ins)
     real = frame(spark, "air_fallback", [("R", "PM25", 2025, 2, 9.0)])
     real = real.withColumnRenamed("concentration", "mean_concentration")
 

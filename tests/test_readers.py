@@ -17,7 +17,8 @@ def csv_files(spark, *contents: bytes):
 def test_columns_are_matched_by_name_in_each_file(spark):
     files = csv_files(
         spark,
-        b'\xef\xbb\xbfPRACTICE_CODE,ITEMS,NIC,SETTING\r\n007,3,1.5,GP\r\n\r\n" a,""b""\n",withheld\r\n',
+        b'\xef\xbb\xbfPRACTICE_CODE,ITEMS,NIC,SETTING\r\n'
+        b'007,3,1.5,GP\r\n\r\n" a,""b""\n",withheld\r\n',
         b"nic,practice_code,Practice_Code,items\n2,\xffP,second,4.5,surplus\n,,,",
         b"",
         b"PRACTICE_CODE,ITEMS\n",
@@ -38,7 +39,8 @@ def test_columns_are_matched_by_name_in_each_file(spark):
 def test_only_board_columns_decide_the_region(spark):
     files = csv_files(
         spark,
-        b"Lead_Commissioner,icb_code,ADDRESS_1\nNorth STAFFORDSHIRE,X,\n,zqnc7\nA,B,Staffordshire\nA",
+        b"Lead_Commissioner,icb_code,ADDRESS_1\n"
+        b"North STAFFORDSHIRE,X,\n,zqnc7\nA,B,Staffordshire\nA",
         b"BOARD\nQNC",
         b"",
     )
@@ -51,7 +53,9 @@ def test_only_board_columns_decide_the_region(spark):
 
 def test_files_on_storage_read_like_files_in_a_table(spark, tmp_path):
     contents = {
-        "RX 2025-01": b'\xef\xbb\xbfICB_CODE,ITEMS,PRACTICE_NAME\nQNC,1," a,""b""\n\\"\nZZZ,2,\xff\n',
+        "RX 2025-01": (
+            b'\xef\xbb\xbfICB_CODE,ITEMS,PRACTICE_NAME\nQNC,1," a,""b""\n\\"\nZZZ,2,\xff\n'
+        ),
         "RX 2025-02": b"items,setting,icb_code\r\n3,GP,qnc\r\n4\r\n",
         "RX 2025-03": b"",
     }
@@ -80,7 +84,8 @@ def test_the_newest_csv_resources_of_successful_responses(spark):
     ]
     body = json.dumps({"success": True, "result": {"resources": resources}})
     bodies = [body, body.replace("true", "false"), body.replace("true", '"true"'), body[:-1], None]
-    responses = frame(spark, "catalogue_responses", [(n, day(n + 1), b) for n, b in enumerate(bodies)])
+    polls = [(n, day(n + 1), text) for n, text in enumerate(bodies)]
+    responses = frame(spark, "catalogue_responses", polls)
 
     assert_rows(
         catalogue.newest_resources(responses),
@@ -212,4 +217,5 @@ def test_saved_responses_are_read_from_folders(spark, tmp_path):
 
     features = service_pages.layer_features(folders.service_pages(spark, str(tmp_path)), "postcode")
     assert_rows(features.select("postcode"), [("QA1 1AA",)])
-    assert catalogue.current_response(folders.catalogue_responses(spark, str(tmp_path))).count() == 1
+    responses = folders.catalogue_responses(spark, str(tmp_path))
+    assert catalogue.current_response(responses).count() == 1

@@ -34,7 +34,8 @@ def test_landed_months_are_skipped_and_empty_ones_retried(spark, store, tmp_path
 
     def ingest(name: str, files: list[tuple]):
         inputs = write_inputs(tmp_path / name, catalogue_responses=offered, prescribing_files=files)
-        return landing.ingest_prescribing_months(spark, inputs, store.root).select("month_key", "items")
+        raw = landing.ingest_prescribing_months(spark, inputs, store.root)
+        return raw.select("month_key", "items")
 
     assert_rows(ingest("first", first), [("m2", 2)])
     assert "Nothing was landed for m3" in caplog.text and "Nothing was landed for m4" in caplog.text
@@ -52,14 +53,16 @@ def test_merging_a_reissue_twice_leaves_the_same_table(spark, store, tmp_path):
 
     first = landing.replace_reissued_months(spark, inputs, store.root).drop("nic")
     assert_rows(
-        first, [("old", "replaced", 2, 1, 5), ("new", "added", 0, 2, 14), ("quiet", "kept", 1, 1, 1)]
+        first,
+        [("old", "replaced", 2, 1, 5), ("new", "added", 0, 2, 14), ("quiet", "kept", 1, 1, 1)],
     )
     again = landing.replace_reissued_months(spark, inputs, store.root)
     assert_rows(again.select("resource_name", "items"), [("old", 5), ("new", 14), ("quiet", 1)])
 
 
 def test_postcode_updates_apply_once(spark, store, tmp_path):
-    fetched = [("a1", "old"), ("a1 ", "new"), ("B1", "found"), ("C1", None), ("D1", "N"), (" ", "N")]
+    fetched = [("a1", "old"), ("a1 ", "new"), ("B1", "found")]
+    fetched += [("C1", None), ("D1", "N"), (" ", "N")]
     features = [{"attributes": {"pcds": postcode, "lsoa21cd": area}} for postcode, area in fetched]
     inputs = write_inputs(
         tmp_path / "inputs",

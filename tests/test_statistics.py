@@ -12,7 +12,8 @@ COHORT = """practice_code STRING, items_per_1000 DOUBLE, imd_quintile INT, pract
 
 
 def cohort(spark, rates):
-    return frame(spark, COHORT, [(f"P{n}", rate, 1, "name", "any", 1) for n, rate in enumerate(rates)])
+    rows = [(f"P{n}", rate, 1, "name", "any", 1) for n, rate in enumerate(rates)]
+    return frame(spark, COHORT, rows)
 
 
 def test_positions_run_on_across_partitions(spark, many_partitions):
@@ -121,9 +122,11 @@ def test_trendlines_with_constant_values(spark):
         "upright": [(2, 1), (2, 5)],
     }
     rows = [(name, x, y) for name, points in lines.items() for x, y in points]
+    points = frame(spark, "line STRING, x INT, y DOUBLE", rows)
     assert_rows(
-        correlation.trendlines(frame(spark, "line STRING, x INT, y DOUBLE", rows), "x", "y", ["line"]),
-        [("rising", 3, 2.0, 1.0, 1.0), ("flat", 3, 0.0, 0.1, 1.0), ("upright", 2, None, None, None)],
+        correlation.trendlines(points, "x", "y", ["line"]),
+        [("rising", 3, 2.0, 1.0, 1.0), ("flat", 3, 0.0, 0.1, 1.0)]
+        + [("upright", 2, None, None, None)],
     )
 
 
@@ -137,7 +140,8 @@ def test_map_classes_span_all_values_even_those_without_an_outline(spark):
 
     assert_rows(
         layer.drop("drug_category", "lsoa21nm"),
-        [("spread", "a", 0.1, True, 1), ("spread", "b", 0.2, True, 2), ("spread", "c", 0.6, True, 6)]
-        + [("spread", "d", 0.0, False, None), ("level", "a", 5.0, True, 1)]
+        [("spread", "a", 0.1, True, 1), ("spread", "b", 0.2, True, 2)]
+        + [("spread", "c", 0.6, True, 6), ("spread", "d", 0.0, False, None)]
+        + [("level", "a", 5.0, True, 1)]
         + [("level", area, 0.0, False, None) for area in "bcd"],
     )

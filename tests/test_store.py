@@ -26,7 +26,7 @@ def test_replacing_a_table_leaves_one_sorted_copy(spark, store, many_partitions)
 
 def test_a_table_can_be_rewritten_from_itself(spark, store):
     stored = store.replace("numbers", spark.range(3))
-    assert_rows(store.rewrite("numbers", stored.selectExpr("id + 1 AS id")), [(1,), (2,), (3,)])
+    assert_rows(store.replace("numbers", stored.selectExpr("id + 1 AS id")), [(1,), (2,), (3,)])
 
 
 def test_missing_tables_fail_by_name_or_read_as_empty(spark, store, tmp_path, caplog):

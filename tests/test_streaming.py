@@ -110,11 +110,12 @@ def test_a_stop_between_storing_and_committing_doubles_nothing(spark, tmp_path,
     assert_table(job(*arguments), stated(everything, job.__name__))
 
 
-def test_snapshots_keep_untouched_keys_and_unfinished_batches_are_ignored(spark, store, monkeypatch):
+def test_snapshots_keep_other_keys_and_count_only_when_complete(spark, store, monkeypatch):
     monkeypatch.setattr(upserts, "BATCHES_PER_SNAPSHOT", 2)
     schema = schemas.table(key=schemas.TEXT, value=schemas.INT)
     table = UpsertTable(store, "values", schema, ["key"])
-    for batch_id, changes in enumerate([[("a", 1), (None, 1)], [("b", 2)], [(None, 3)], [("b", 4)]]):
+    batches = [[("a", 1), (None, 1)], [("b", 2)], [(None, 3)], [("b", 4)]]
+    for batch_id, changes in enumerate(batches):
         table.upsert(frame(spark, schema, changes), batch_id)
     Path(store.path("values"), "snapshot_4").mkdir()
 

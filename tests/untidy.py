@@ -77,7 +77,8 @@ def write_untidy_inputs(folder: Path, seed: int = 0) -> str:
         dates = ["1/1/2025", "15-02-2025 01:00", "31-03-2025", "1-1-2026", "31-02-2025", "End"]
         values = ["", "NaN", "-0.005", "10.005", " 12.5 ", '"20"', "33.33"]
         lines = [",".join([draw.choice(dates), *draw.choices(values, k=2)]) for _ in range(12)]
-        return sensor_file(draw.choice(["Date,NO2,PM25", 'Date,pm2.5,"no2, x"', "Date,NO2"]), *lines)
+        header = draw.choice(["Date,NO2,PM25", 'Date,pm2.5,"no2, x"', "Date,NO2"])
+        return sensor_file(header, *lines)
 
     resources = [{"name": name, "format": "csv"} for name in [*_MONTHS, "rx 2025-05"]]
     catalogue = json.dumps({"success": True, "result": {"resources": resources}})
