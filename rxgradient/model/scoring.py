@@ -25,32 +25,28 @@ _FEATURE_NAMES = f"array({', '.join(map(quote, FEATURES))})"
 _ATTRIBUTIONS = [f"{feature}_attribution" for feature in FEATURES]
 
 
-def with_prediction(
-    rows: DataFrame, trees: DataFrame, by: str | None = None, name: str = "prediction"
-) -> DataFrame:
+def with_prediction(rows: DataFrame, trees: DataFrame, by: str | None = None) -> DataFrame:
     """Add each row's prediction; with ``by``, from the trees that share its value there."""
-
-    def predict(ensemble: Ensemble, vectors: np.ndarray) -> np.ndarray:
-        return ensemble.leaf_values(vectors).sum(axis=1, keepdims=True)
-
-    return _with_results(rows, _load(trees, by), by, predict, [name])
+    return _with_results(rows, _load(trees, by), by, [Ensemble.predictions], ["prediction"])
 
 
 def attributions(rows: DataFrame, trees: DataFrame) -> DataFrame:
     """Each row once per ``feature``, with its ``feature_value`` and exact ``attribution``.
 
-    A row's attributions and the ``base_value`` add up to its prediction.
+    A row's attributions and the ``base_value`` add up to its ``prediction``.
     """
     ensembles = _load(trees)
-    explained = _with_results(rows, ensembles, None, Ensemble.attributions, _ATTRIBUTIONS)
+    methods, results = [Ensemble.attributions, Ensemble.predictions], [*_ATTRIBUTIONS, "prediction"]
+    explained = _with_results(rows, ensembles, None, methods, results)
     per_feature = ", ".join(
         f"struct({quote(feature)} AS feature, {feature} AS feature_value, {column} AS attribution)"
         for feature, column in zip(FEATURES, _ATTRIBUTIONS)
     )
     return explained.selectExpr(
-        f"* EXCEPT ({', '.join([*FEATURES, *_ATTRIBUTIONS])})",
+        f"* EXCEPT ({', '.join([*FEATURES, *results])})",
         f"inline(array({per_feature}))",
         f"{ensembles[None].base_value!r}D AS base_value",
+        "prediction",
     )
 
 
@@ -128,16 +124,19 @@ def _with_results(
     rows: DataFrame,
     ensembles: dict[object, Ensemble],
     by: str | None,
-    evaluate: Callable[[Ensemble, np.ndarray], np.ndarray],
+    methods: Sequence[Callable[[Ensemble, np.ndarray], np.ndarray]],
     names: Sequence[str],
 ) -> DataFrame:
-    """Add the columns that ``evaluate`` gives for each different feature vector of ``rows``."""
+    """Add the columns that ``methods`` give for each different feature vector of ``rows``."""
 
     def evaluate_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for key, part in batch.groupby(by) if by else [(None, batch)]:
                 ensemble, values = ensembles[key], part[list(FEATURES)].to_numpy()
-                runs = [evaluate(ensemble, values[run]) for run in ensemble.slices(len(part))]
+                runs = [
+                    np.column_stack([method(ensemble, values[run]) for method in methods])
+                    for run in ensemble.slices(len(part))
+                ]
                 yield part.assign(**dict(zip(names, np.concatenate(runs).T)))
 
     keys = [by, *FEATURES] if by else list(FEATURES)

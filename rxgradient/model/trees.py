@@ -96,6 +96,9 @@ class Ensemble:
         _, reached = np.nonzero(self._inside(vectors).all(axis=0))
         return self._value[reached].reshape(len(vectors), self.size)
 
+    def predictions(self, vectors: np.ndarray) -> np.ndarray:
+        return self.leaf_values(vectors).sum(axis=1)
+
     def attributions(self, vectors: np.ndarray) -> np.ndarray:
         """Rows by features: exact Shapley values, as defined by Lundberg, Erion and Lee (2018).
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from rxgradient.functions.sql import named, quote
 from rxgradient.operators.prescribing import SUBSTANCE, with_period
 
-# 2 ** 14 registers give a standard error of 0.8%; small counts are exact in practice.
+# A sketch keeps the 2 ** 14 lowest hashes. It is exact up to that many values, has a standard error
+# of 0.8% beyond, and depends only on which values occur, not on their order or repetition.
 _SKETCH_BITS = 14
 
 
@@ -69,14 +70,10 @@ def approximate_coverage(rows: DataFrame) -> DataFrame:
     """Rows, and sketched numbers of practices, substances and products, per board and month."""
     counted = {"practices": "practice_code", "substances": SUBSTANCE, "products": "snomed_code"}
     # Sketches skip empty text, which is a value here, so they are fed hashes instead.
-    sketches = {
-        name: f"hll_sketch_agg(IF({column} IS NULL, NULL, xxhash64({column})), {_SKETCH_BITS})"
+    estimates = {
+        name: f"""theta_sketch_estimate(
+            theta_sketch_agg(IF({column} IS NULL, NULL, xxhash64({column})), {_SKETCH_BITS}))"""
         for name, column in counted.items()
     }
-    estimates = {name: f"hll_sketch_estimate(hll_union_agg({name}))" for name in counted}
-    sketched = rows.groupBy("icb_code", "year_month").agg(*named(row_count="count(*)", **sketches))
-    return (
-        with_period(sketched)
-        .groupBy("icb_code", "year", "month")
-        .agg(*named(row_count="sum(row_count)", **estimates))
-    )
+    by_month = with_period(rows).groupBy("icb_code", "year", "month")
+    return by_month.agg(*named(row_count="count(*)", **estimates))

@@ -80,10 +80,7 @@ def explain_fitted_model(
 ) -> DataFrame:
     """Fit the model on all rows and attribute each prediction to the four features."""
     rows = _rows(spark, data_dir)
-    trees = fit_model(rows, settings)
-    predicted = scoring.with_prediction(rows.select(*ROW_KEY, *FEATURES), trees)
-    attributed = scoring.attributions(materialize(predicted), trees)
-    return attributed.selectExpr("* EXCEPT (prediction)", "prediction")
+    return scoring.attributions(rows.select(*ROW_KEY, *FEATURES), fit_model(rows, settings))
 
 
 def category_rate_models(
@@ -143,7 +140,7 @@ def saved_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_model_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each prediction of the delivered model, attributed to the features by Shapley values."""
     rows = _rows(spark, data_dir).select(*ROW_KEY, *FEATURES)
-    return scoring.attributions(rows, _saved_trees(spark, data_dir))
+    return scoring.attributions(rows, _saved_trees(spark, data_dir)).drop("prediction")
 
 
 def saved_model_importance(spark: SparkSession, data_dir: str) -> DataFrame:

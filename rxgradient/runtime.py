@@ -68,7 +68,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at the same time and return their results in order."""
-    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheriting(step)) for step in steps]
+        # Each step needs its own copy of the caller's job group and other local properties.
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

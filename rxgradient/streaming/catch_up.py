@@ -4,47 +4,49 @@ With a ``store_dir``, a stopped run resumes where it left off.
 """
 
 import math
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from rxgradient import schemas
 from rxgradient.defaults import REGION_TERMS
+from rxgradient.operators.prescribing import MONTHLY_LABELS, REGISTER_LABELS, SUBSTANCE
 from rxgradient.plans.landing import LANDED_COLUMNS
 from rxgradient.plans.study import Study
 from rxgradient.sources.filesystem import FileSystem
-from rxgradient.sources.inputs import find_input, read_input
+from rxgradient.sources.inputs import find_input
 from rxgradient.sources.store import Store
 from rxgradient.streaming import jobs
 
 BATCHES = 3
 
-_MIN_PART_BYTES = 256 * 1024
+_ITEM_COLUMNS = ("year_month", "practice_code", SUBSTANCE, "items")
 
 # By default Spark ignores a file that is a week older than the newest one it has seen.
 _NEVER_TOO_OLD = "36500d"
 
 
-def stream_input(store: Store, data_dir: str, name: str, batches: int = BATCHES) -> DataFrame:
-    """An input table as a file stream with its declared schema, in about ``batches`` batches.
+def stream_input(
+    store: Store, data_dir: str, name: str, columns: Sequence[str] = (), batches: int = BATCHES
+) -> DataFrame:
+    """An input table, or some ``columns`` of it, as a file stream of about ``batches`` batches.
 
     A folder is streamed in place, so files added to it later are picked up too. A table that is a
     single file cannot be read in parts, and is first split into the store.
     """
-    spark = store.spark
+    spark, declared = store.spark, schemas.INPUTS[name]
+    schema = StructType([declared[column] for column in columns or declared.names])
     path = find_input(spark, data_dir, name)
-    storage = FileSystem(spark, path)
-    if not storage.is_folder(path):
-        parts = store.folder("parts")
-        if not parts.exists(name):
-            worthwhile = math.ceil(storage.size(path) / batches / _MIN_PART_BYTES)
-            count = batches * min(worthwhile, spark.sparkContext.defaultParallelism)
-            parts.replace(name, read_input(spark, data_dir, name).repartition(count))
-        path, storage = parts.path(name), parts.files
-    files = [child for child in storage.children(path) if not child.startswith(("_", "."))]
+    if not FileSystem(spark, path).is_folder(path):
+        path = _split(spark.read.schema(schema).parquet(path), store, name, batches)
+
+    children = FileSystem(spark, path).children(path)
+    files = [child for child in children if not child.startswith(("_", "."))]
     per_batch = max(1, math.ceil(len(files) / batches))
-    reader = spark.readStream.schema(schemas.INPUTS[name]).option("maxFilesPerTrigger", per_batch)
-    return reader.option("maxFileAge", _NEVER_TOO_OLD).parquet(path)
+    limits = {"maxFilesPerTrigger": per_batch, "maxFileAge": _NEVER_TOO_OLD}
+    return spark.readStream.schema(schema).options(**limits).parquet(path)
 
 
 def stream_land_prescribing(
@@ -64,7 +66,9 @@ def stream_monthly_prescribing(
 ) -> DataFrame:
     """Monthly totals per practice and drug category, kept current as rows arrive."""
     store = Store(spark, store_dir)
-    return jobs.monthly_prescribing(stream_input(store, data_dir, "prescribing"), store).catch_up()
+    columns = (*_ITEM_COLUMNS, *MONTHLY_LABELS, "nic", "actual_cost")
+    rows = stream_input(store, data_dir, "prescribing", columns)
+    return jobs.monthly_prescribing(rows, store).catch_up()
 
 
 def stream_practice_dimension(
@@ -72,7 +76,9 @@ def stream_practice_dimension(
 ) -> DataFrame:
     """The practice register, kept current as rows arrive."""
     store = Store(spark, store_dir)
-    return jobs.practice_register(stream_input(store, data_dir, "prescribing"), store).catch_up()
+    columns = ("practice_code", *REGISTER_LABELS.values())
+    rows = stream_input(store, data_dir, "prescribing", columns)
+    return jobs.practice_register(rows, store).catch_up()
 
 
 def stream_monthly_rates(
@@ -80,7 +86,8 @@ def stream_monthly_rates(
 ) -> DataFrame:
     """Monthly rates, restated for a practice whenever new rows move its list size."""
     store = Store(spark, store_dir)
-    return jobs.monthly_rates(stream_input(store, data_dir, "prescribing"), store).catch_up()
+    rows = stream_input(store, data_dir, "prescribing", _ITEM_COLUMNS)
+    return jobs.monthly_rates(rows, store).catch_up()
 
 
 def stream_quintile_totals(
@@ -91,7 +98,7 @@ def stream_quintile_totals(
     lookup = "fixed_practice_deprivation"
     if not store.exists(lookup):
         store.replace(lookup, Study(spark, data_dir).practice_deprivation())
-    rows = stream_input(store, data_dir, "prescribing")
+    rows = stream_input(store, data_dir, "prescribing", (*_ITEM_COLUMNS, "actual_cost"))
     return jobs.quintile_totals(rows, store.read(lookup), store).catch_up()
 
 
@@ -101,3 +108,13 @@ def stream_air_quality(
     """Monthly station means, kept current as sensor files arrive."""
     store = Store(spark, store_dir)
     return jobs.air_quality(stream_input(store, data_dir, "sensor_files"), store).catch_up()
+
+
+def _split(rows: DataFrame, store: Store, name: str, batches: int) -> str:
+    """Copy ``rows`` once, without a shuffle, into enough files to give each batch to all cores."""
+    parts = store.folder("parts")
+    copy = f"{name}_{zlib.crc32(' '.join(rows.columns).encode()):08x}"
+    if not parts.exists(copy):
+        files = batches * store.spark.sparkContext.defaultParallelism
+        parts.write(copy, rows, maxRecordsPerFile=math.ceil(rows.count() / files))
+    return parts.path(copy)

@@ -68,7 +68,7 @@ def test_a_fitted_model_predicts_unseen_practices_and_explains_itself(spark, set
     split = splits.hold_out_practices(practice_months(spark, 400))
     trees = fit_model(split.where("NOT is_test"), settings)
 
-    table = scoring.attributions(scoring.with_prediction(split, trees), trees).toPandas()
+    table = scoring.attributions(split, trees).toPandas()
 
     held_out, trained = table[table.is_test], table[~table.is_test]
     assert trees.count() == settings.trees
@@ -97,8 +97,8 @@ def test_attributions_are_mean_gains_over_all_orders_of_the_features(spark):
         known = dict(zip(FEATURES, vector))
         prediction, base = worth(nodes, known), worth(nodes, {})
         for feature, value in brute_force_shapley(nodes, known).items():
-            expected.append((n, prediction, feature, known[feature], value, base))
-    assert_rows(scoring.attributions(scoring.with_prediction(rows, trees), trees), expected)
+            expected.append((n, feature, known[feature], value, base, prediction))
+    assert_rows(scoring.attributions(rows, trees), expected)
 
 
 def test_two_features_that_matter_only_together_share_the_credit(spark):

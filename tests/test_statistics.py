@@ -4,7 +4,7 @@ import statistics
 import pandas as pd
 import pytest
 
-from rxgradient.operators import correlation, inequality, maps, outliers, ranking
+from rxgradient.operators import correlation, inequality, maps, outliers, quality, ranking
 from tests.support import assert_rows, frame
 
 COHORT = """practice_code STRING, items_per_1000 DOUBLE, imd_quintile INT, practice_name STRING,
@@ -145,3 +145,18 @@ def test_map_classes_span_all_values_even_those_without_an_outline(spark):
         + [("level", "a", 5.0, True, 1)]
         + [("level", area, 0.0, False, None) for area in "bcd"],
     )
+
+
+def test_sketched_counts_ignore_repetition_and_order(spark):
+    rows = spark.range(100_000, numPartitions=1).selectExpr(
+        "'QNC' AS icb_code",
+        "'202501' AS year_month",
+        "IF(id < 9, '', NULL) AS practice_code",
+        "string(NULL) AS bnf_chemical_substance_code",
+        "string(id) AS snomed_code",
+    )
+    once = quality.approximate_coverage(rows).first()
+    twice = quality.approximate_coverage(rows.union(rows).repartition(7)).first()
+
+    assert once[-3:] == twice[-3:] == (1, 0, pytest.approx(100_000, rel=0.03))
+    assert twice.row_count == 200_000
