@@ -1,7 +1,7 @@
 """Downloaded prescribing CSV files, whose columns change from one month to the next.
 
 Files become *records*: an array of fields, next to the positions at which that file keeps each
-column. Headers are resolved once per file, and nothing here shuffles.
+column. Headers are resolved per file, not per record, and only outsized files are shuffled.
 """
 
 from collections.abc import Mapping, Sequence
@@ -18,15 +18,18 @@ from rxgradient.functions.sql import named, once, quote
 from rxgradient.functions.text import contains_any, finite_double, month_key, number_text
 from rxgradient.sources.store import empty_table
 
+# A file above this size is cut into runs of records, which are spread over the cluster.
+LARGE_FILE_BYTES = 4 * 1024 * 1024
+RECORDS_PER_RUN = 5000
+
 _FILE = ("file_id", "resource_name")
 _LAYOUT = ("month_key", "header", "declared_at", "board_at", "other_at")
+_SPLIT_RUN = f"transform(run, line -> {csv.fields('line')})"
 
 
 def file_records(files: DataFrame) -> DataFrame:
     """The records of a batch or stream with one file per row, its bytes in ``content``."""
-    return _split(files).selectExpr(
-        *_FILE, *_LAYOUT, "explode(slice(lines, 2, size(lines))) AS fields"
-    )
+    return _runs(files).selectExpr(*_FILE, *_LAYOUT, f"explode({_SPLIT_RUN}) AS fields")
 
 
 def stored_records(
@@ -82,16 +85,17 @@ def regional_rows(files: DataFrame, terms: Sequence[str] = REGION_TERMS) -> Data
 
 def file_layouts(files: DataFrame, terms: Sequence[str] = REGION_TERMS) -> DataFrame:
     """Each file's width and board columns, and how many of its records are the region's."""
-    in_terms = _mentions("line", terms)
-    return _split(files).select(
+    per_run = _runs(files).select(
         *_FILE,
         *named(
             column_count="size(header)",
             filter_columns="array_join(transform(board_at, at -> header[at]), '|')",
-            records="bigint(greatest(size(lines) - 1, 0))",
-            matched_records=f"bigint(size(filter(lines, (line, at) -> at > 0 AND {in_terms})))",
+            records="size(run)",
+            matched=f"size(filter({_SPLIT_RUN}, fields -> {_mentions('fields', terms)}))",
         ),
     )
+    per_file = per_run.groupBy(*_FILE, "column_count", "filter_columns")
+    return per_file.agg(*named(records="sum(records)", matched_records="sum(matched)"))
 
 
 def board_column_status(files: DataFrame) -> DataFrame:
@@ -105,10 +109,21 @@ def board_column_status(files: DataFrame) -> DataFrame:
     )
 
 
-def _split(files: DataFrame) -> DataFrame:
-    lines = f"transform({csv.records(csv.decoded('content'))}, line -> {csv.fields('line')})"
-    split = files.selectExpr(*_FILE, once(lines=lines))
-    return _with_layout(split.withColumn("header", F.expr("coalesce(get(lines, 0), array())")))
+def _runs(files: DataFrame) -> DataFrame:
+    """Runs of unsplit records with their file's layout; every file has at least one run."""
+    is_large = F.length("content") > LARGE_FILE_BYTES
+    spread = _cut(files.where(is_large)).repartition("file_id", "run_number")
+    return _with_layout(_cut(files.where(~is_large)).unionByName(spread))
+
+
+def _cut(files: DataFrame) -> DataFrame:
+    starts = f"sequence(2, greatest(size(lines), 2), {RECORDS_PER_RUN})"
+    runs = f"transform({starts}, first -> slice(lines, first, {RECORDS_PER_RUN}))"
+    return (
+        files.selectExpr(*_FILE, once(lines=csv.records(csv.decoded("content"))))
+        .selectExpr("*", f"coalesce({csv.fields('get(lines, 0)')}, array()) AS header")
+        .selectExpr(*_FILE, "header", f"posexplode({runs}) AS (run_number, run)")
+    )
 
 
 def _with_layout(files: DataFrame) -> DataFrame:

@@ -51,6 +51,20 @@ def test_only_board_columns_decide_the_region(spark):
     assert_rows(prescribing_files.regional_rows(files).select("icb_code"), [("X",), ("zqnc7",)])
 
 
+def test_an_outsized_file_is_spread_over_tasks_and_stays_whole(spark, many_partitions, monkeypatch):
+    monkeypatch.setattr(prescribing_files, "LARGE_FILE_BYTES", 100)
+    monkeypatch.setattr(prescribing_files, "RECORDS_PER_RUN", 7)
+    records = b"".join(b'%d,"Q\nQNC"\n' % number for number in range(99))
+    files = csv_files(spark, b"ITEMS,ICB\n" + records, b"ITEMS,ICB\n99,QNC")
+
+    rows = prescribing_files.regional_rows(files)
+
+    assert_rows(rows.select("items"), zip(range(100)))
+    assert rows.selectExpr("spark_partition_id()").distinct().count() > 2
+    layouts = prescribing_files.file_layouts(files)
+    assert_rows(layouts.select("records", "matched_records"), [(99, 99), (1, 1)])
+
+
 def test_files_on_storage_read_like_files_in_a_table(spark, tmp_path):
     contents = {
         "RX 2025-01": (
