@@ -61,7 +61,7 @@ def with_approximate_quintile(practices: DataFrame, accuracy: int = 10_000) -> D
 
 def quintile_distribution(practices: DataFrame) -> DataFrame:
     """Practices and their range of ranks per quintile, and how many are there by fallback."""
-    return practices.groupBy("imd_quintile").agg(
+    counts = practices.groupBy("imd_quintile").agg(
         *named(
             practices="count(*)",
             fallback_practices="count_if(imd19 IS NULL)",
@@ -69,6 +69,7 @@ def quintile_distribution(practices: DataFrame) -> DataFrame:
             max_imd19="max(imd19)",
         )
     )
+    return counts.orderBy("imd_quintile")
 
 
 def with_area_quintile(crosswalked: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def rate_profile(facts: DataFrame) -> DataFrame:
     def one_decimal(rate: str) -> str:
         return divide_half_away(whole(hundredths(rate)), "100", 1)
 
-    return facts.groupBy("imd_quintile").agg(
+    profile = facts.groupBy("imd_quintile").agg(
         *named(
             practices="count(DISTINCT practice_code)",
             avg_rate=divide_half_away(*rate_fraction(_RATE), 1),
@@ -36,6 +36,7 @@ def rate_profile(facts: DataFrame) -> DataFrame:
             max_rate=one_decimal(f"max({_RATE})"),
         )
     )
+    return profile.orderBy("imd_quintile")
 
 
 def inequality_ratios(cohort: DataFrame, by: Sequence[str] = ("drug_category",)) -> DataFrame:
@@ -65,9 +66,10 @@ def gradient(quintile_rates: DataFrame) -> DataFrame:
         *named(baseline=f"max(avg_rate) FILTER (WHERE imd_quintile = {LEAST_DEPRIVED})")
     )
     times = divide_half_even(whole(hundredths("avg_rate")), whole(hundredths("baseline")), 2)
-    return attach(quintile_rates, baseline).selectExpr(
+    bars = attach(quintile_rates, baseline).selectExpr(
         "imd_quintile", "'Q' || imd_quintile AS label", "avg_rate", f"{times} AS times_q5"
     )
+    return bars.orderBy("imd_quintile")
 
 
 def rate_quantiles(cohort: DataFrame, accuracy: int = 10_000) -> DataFrame:

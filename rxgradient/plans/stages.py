@@ -40,6 +40,7 @@ FACTS = "facts"
 QUINTILE_RATES = "quintile_rates"
 OUTLIERS = "outlier_practices"
 MODEL = "rate_model"
+SCORES = "model_scores"
 ATTRIBUTIONS = "model_attributions"
 IMPORTANCE = "model_importance"
 
@@ -108,7 +109,7 @@ def place_practices(practices: DataFrame, directory: DataFrame, ranks: DataFrame
     counts = placed.rollup("imd_quintile").agg(
         *named(practices="count(*)", located="count(lsoa21cd)", ranked="count(imd19)")
     )
-    per_quintile = report("Practices", counts.orderBy("imd_quintile"))
+    per_quintile = report("Practices (no quintile is the total)", counts.orderBy("imd_quintile"))
     is_located = any(row.located for row in per_quintile)
     if not is_located and geography.postcodes_in_use(directory, placed).isEmpty():
         raise UnusableInputError("No practice's postcode is in the postcode directory.")
@@ -124,7 +125,7 @@ def store_monthly_facts(
     concurrently(
         store.spark,
         lambda: report("Facts with an area", quality.match_counts("facts", stored, "lsoa21cd")),
-        lambda: report(f"Rates of {FOCUS_CATEGORY}", profile.orderBy("imd_quintile")),
+        lambda: report(f"Rates of {FOCUS_CATEGORY}", profile),
         lambda: report("Coverage", quality.coverage_counts(stored)),
     )
     return stored
@@ -172,6 +173,8 @@ def store_model(store: Store, rates: DataFrame, settings: Boosting = Boosting())
         lambda: report("Excluded", store.folder("reports").replace("excluded_practices", excluded)),
     )
     tested, scores = evaluation.evaluate(rows, settings)
+    scores = store.replace(SCORES, scores)
+    report("Test scores", scores)
 
     trees = store.replace(MODEL, fit_model(rows, settings))
     attributed = scoring.attributions(rows.select(*features.ROW_KEY, *features.FEATURES), trees)

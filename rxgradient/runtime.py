@@ -35,7 +35,13 @@ def build_session(
     builder = SparkSession.builder.appName("rxgradient")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+
+    # A stream keeps one state store per shuffle partition, and 200 are too many for one machine.
+    context, partitions = spark.sparkContext, "spark.sql.shuffle.partitions"
+    if context.master.startswith("local") and not context.getConf().contains(partitions):
+        spark.conf.set(partitions, context.defaultParallelism)
+    return spark
 
 
 def scratch_root(spark: SparkSession) -> str:
