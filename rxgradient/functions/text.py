@@ -14,13 +14,18 @@ _DAY_MONTH_YEAR = r"(\d\d?)[-/](\d\d?)[-/](?!0000)(\d\d\d\d)"
 
 
 def stripped(text: str) -> str:
-    """``text`` without outer white space of any kind."""
-    return f"btrim({text}, {quote(_SPACES)})"
+    """``text`` without outer white space of any kind. Most text has none, and is not searched."""
+    is_bare = f"{_starts_visibly(text)} AND {_starts_visibly(f'substring({text}, -1)')}"
+    return f"IF({is_bare}, {text}, btrim({text}, {quote(_SPACES)}))"
 
 
 def is_filled(text: str) -> str:
-    """Whether ``text`` has more than white space. Its first character usually settles that."""
-    return f"({text} BETWEEN '!' AND '~' OR {stripped(text)} != '')"
+    """Whether ``text`` has more than white space."""
+    return f"({_starts_visibly(text)} OR btrim({text}, {quote(_SPACES)}) != '')"
+
+
+def _starts_visibly(text: str) -> str:
+    return f"{text} >= '!' AND {text} <= '~'"
 
 
 def normalised_postcode(text: str) -> str:

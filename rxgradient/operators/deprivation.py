@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rxgradient.functions.sql import named
 from rxgradient.operators.joins import attach, look_up
 from rxgradient.operators.ranking import with_tiles
-from rxgradient.runtime import materialize
+from rxgradient.runtime import materialize_lookup
 
 QUINTILES = 5
 
@@ -44,7 +44,7 @@ def with_quintile(practices: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Edges are interpolated among the ranked practices of each ``by`` group, so equal ranks share a
     quintile and a quintile may be empty.
     """
-    practices = materialize(practices)
+    practices = materialize_lookup(practices)
     per_rank = practices.where("imd19 IS NOT NULL").groupBy(*by, "imd19").count()
     # A true edge is a whole number of fifths; snapping to that undoes floating-point error.
     snapped = f"edge -> rint(edge * {QUINTILES}) / {QUINTILES}"
@@ -54,7 +54,7 @@ def with_quintile(practices: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def with_approximate_quintile(practices: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Like :func:`with_quintile`, from a sketch whose edges are off by ``n / accuracy`` places."""
-    practices = materialize(practices)
+    practices = materialize_lookup(practices)
     edges = f"percentile_approx(imd19, {_EDGE_SHARES}, {accuracy})"
     return _cut(attach(practices, practices.agg(*named(edges=edges))))
 

@@ -11,7 +11,7 @@ from rxgradient.operators.inequality import inequality_ratios, practice_means
 from rxgradient.operators.joins import attach
 from rxgradient.operators.outliers import outlier_practices
 from rxgradient.operators.prescribing import with_rate
-from rxgradient.runtime import concurrently, materialize
+from rxgradient.runtime import concurrently, materialize, materialize_lookup
 
 
 def headline_findings(facts: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def regional_findings(monthly: DataFrame, practices: DataFrame) -> DataFrame:
     tasks like any other rows.
     """
     board = ["icb_code"]
-    practices = with_quintile(practices.where("icb_code IS NOT NULL"), board)
+    practices = materialize_lookup(with_quintile(practices.where("icb_code IS NOT NULL"), board))
     rates = materialize(with_rate(cohort(with_practice(monthly, practices))))
     correlations, outliers = concurrently(
         monthly.sparkSession,

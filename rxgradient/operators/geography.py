@@ -11,7 +11,7 @@ from rxgradient.functions.sql import named
 from rxgradient.functions.text import normalised_postcode
 from rxgradient.operators.components import component_roots
 from rxgradient.operators.joins import attach, look_up, restrict
-from rxgradient.runtime import materialize
+from rxgradient.runtime import materialize, materialize_lookup
 
 
 def in_authorities(rows: DataFrame, column: str, codes: Sequence[str] = AUTHORITIES) -> DataFrame:
@@ -26,12 +26,7 @@ def normalised_directory(directory: DataFrame) -> DataFrame:
 
 def postcode_areas(directory: DataFrame) -> DataFrame:
     """One row per postcode. Of conflicting areas, the lowest code is taken."""
-    return (
-        normalised_directory(directory)
-        .where("postcode IS NOT NULL")
-        .groupBy("postcode")
-        .agg(*named(lsoa21cd="min(lsoa21cd)"))
-    )
+    return _lowest_area(normalised_directory(directory).where("postcode IS NOT NULL"))
 
 
 def postcodes_in_use(directory: DataFrame, practices: DataFrame) -> DataFrame:
@@ -40,8 +35,13 @@ def postcodes_in_use(directory: DataFrame, practices: DataFrame) -> DataFrame:
 
 
 def locate_practices(practices: DataFrame, directory: DataFrame) -> DataFrame:
-    """Normalise each practice's ``postcode`` and add its 2021 area, or null if it has none."""
-    return look_up(_normalised(practices), postcode_areas(directory), "postcode")
+    """Normalise each practice's ``postcode`` and add its 2021 area, or null if it has none.
+
+    The national directory dwarfs the practices, so it is cut down before anything else is done.
+    """
+    practices = materialize_lookup(practices)
+    areas = _lowest_area(postcodes_in_use(directory, practices))
+    return look_up(_normalised(practices), areas, "postcode")
 
 
 def crosswalk_pairs(crosswalk: DataFrame) -> DataFrame:
@@ -100,3 +100,7 @@ def area_groups(crosswalk: DataFrame, deprivation: DataFrame) -> DataFrame:
 
 def _normalised(practices: DataFrame) -> DataFrame:
     return practices.withColumn("postcode", F.expr(normalised_postcode("postcode")))
+
+
+def _lowest_area(postcodes: DataFrame) -> DataFrame:
+    return postcodes.groupBy("postcode").agg(*named(lsoa21cd="min(lsoa21cd)"))

@@ -17,7 +17,7 @@ from rxgradient.operators import (
 from rxgradient.plans import stages
 from rxgradient.plans.facts import store_plain_facts
 from rxgradient.plans.study import Study
-from rxgradient.runtime import concurrently, materialize
+from rxgradient.runtime import concurrently, materialize, materialize_lookup
 from rxgradient.sources import exports, service_pages
 from rxgradient.sources.store import Store
 
@@ -80,7 +80,7 @@ def export_map_geojson(
 ) -> DataFrame:
     """Export one category's map of rates as GeoJSON features, and read the export back."""
     study, store = Study(spark, data_dir), Store(spark, store_dir)
-    rates = study.rates(category, practices=study.located_practices())
+    rates = study.rates(category, practices=materialize_lookup(study.located_practices()))
     values = maps.area_metrics(rates, [category], ["items_per_1000"])
     outlines = service_pages.boundaries(study.downloads("boundary_pages"))
     exports.export_geojson(store, "map", maps.fill_areas(outlines, values, ["lsoa21cd"]))
@@ -104,8 +104,8 @@ def practice_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 def practice_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The explorer's monthly rate lines, per drug category, for every selectable name."""
     study = Study(spark, data_dir)
-    practices = prescribing.practice_sizes(study.rows, ["name"])
-    return explorer.practice_trends(practices, prescribing.prescribing_rates(study.rows))
+    practices = materialize_lookup(prescribing.practice_sizes(study.rows, ["name"]))
+    return explorer.practice_trends(practices, study.rates(practices=practices.drop("name")))
 
 
 def scatter_points(spark: SparkSession, data_dir: str, category: str = FOCUS_CATEGORY) -> DataFrame:

@@ -9,7 +9,7 @@ from rxgradient.operators import quality
 from rxgradient.operators.facts import with_practice
 from rxgradient.operators.joins import attach
 from rxgradient.plans.study import Study
-from rxgradient.runtime import concurrently, materialize
+from rxgradient.runtime import concurrently, materialize_lookup
 from rxgradient.sources.inputs import find_input
 from rxgradient.sources.store import Store
 
@@ -30,7 +30,7 @@ def table_inventory(spark: SparkSession, data_dir: str, store_dir: str | None =
 def match_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows found a match at each step from 2011 areas and postcodes to the facts."""
     study = Study(spark, data_dir)
-    practices = materialize(study.ranked_practices())
+    practices = materialize_lookup(study.ranked_practices())
     return quality.stack(
         [
             quality.match_counts("crosswalk", study.crosswalked(), "lsoa21cd"),

@@ -21,6 +21,9 @@ SESSION_SETTINGS = {
     # The tables compress some twentyfold, so a small file or shuffle block is still worth a task.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # For the same reason, trust a measured size far more than one guessed from the files.
+    "spark.sql.autoBroadcastJoinThreshold": "2m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     # Jobs share most of their stages, so generated code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -72,6 +75,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_lookup(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, for a table that larger ones are joined to.
+
+    A checkpoint keeps the planner's guess of its size, which after a few joins is so high that
+    Spark would rather broadcast the other side. A written table has its true size.
+    """
+    path = scratch_folder(rows.sparkSession, "lookup")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at the same time and return their results in order."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -22,11 +22,16 @@ def plan_of(capsys):
 
 def test_rates_read_only_the_columns_they_need(spark, plan_of):
     plan = plan_of(jobs()["inequality_ratios"](spark, data_folder("sf0.001")))
-    (scanned,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
+    (scanned,) = re.findall(r"ReadSchema: struct<(year_month.*)>", plan)
     columns = {column.partition(":")[0] for column in scanned.split(",")}
     assert columns == {"year_month", "practice_code", "bnf_chemical_substance_code", "items"}
 
 
+def test_the_practices_are_broadcast_rather_than_their_monthly_rows(spark, plan_of):
+    plan = plan_of(jobs()["inequality_ratios"](spark, data_folder("sf0.01")))
+    assert "BuildRight" in plan and "BuildLeft" not in plan
+
+
 @pytest.mark.parametrize("job", ["practice_ranks", "area_map_layer", "model_features"])
 def test_no_cross_joins_python_or_windows_over_everything(spark, plan_of, job):
     plan = plan_of(jobs()[job](spark, data_folder("sf0.001")))
@@ -47,10 +52,12 @@ def test_a_postcode_shared_by_a_third_of_the_practices_is_split_over_tasks(spark
     as_if_large = {
         "spark.sql.shuffle.partitions": "32",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
     }
     with settings(spark, as_if_large):
         located = geography.locate_practices(practices, directory)
         assert len(located.collect()) == 30_000
-        assert "skew=true" in plan_of(located)
+        plan = plan_of(located)
+    assert "Broadcast" not in plan and "skew=true" in plan
