@@ -22,7 +22,7 @@ from rxgradient.functions.exact import on_grid
 from rxgradient.functions.sql import named, quote
 from rxgradient.model.features import FEATURES
 from rxgradient.model.trees import boost
-from rxgradient.operators.quality import stack
+from rxgradient.operators.joins import stack
 from rxgradient.runtime import materialize, scratch_folder
 
 # Per model and feature, the upper edge of each bin.

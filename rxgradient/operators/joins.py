@@ -1,6 +1,7 @@
-"""The one join that lookups and group summaries share."""
+"""Ways of combining tables that lookups, group summaries and reports share."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,3 +41,8 @@ def look_up(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") ->
 def restrict(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` occurs in ``wanted``, however often it occurs there."""
     return look_up(rows, wanted.select(key).distinct(), key, "left_semi")
+
+
+def stack(parts: Iterable[DataFrame]) -> DataFrame:
+    """Append tables by column name, keeping repeats; a column that one lacks is null there."""
+    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)

@@ -1,7 +1,7 @@
 """From prescribing rows to practices, monthly totals and rates.
 
-These are the only aggregations over the large table. Each one combines rows before its shuffle,
-which flattens a busy practice, and all lookups are joined to their far smaller results.
+Each aggregation here combines the large table's rows before it shuffles them, which flattens a busy
+practice. Lookups are only ever joined to the far smaller results.
 """
 
 from collections.abc import Sequence

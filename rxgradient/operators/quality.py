@@ -1,11 +1,11 @@
 """Checks on what was loaded and on how much of it the lookups could place."""
 
-from collections.abc import Iterable, Mapping
-from functools import reduce
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
 from rxgradient.functions.sql import named, quote
+from rxgradient.operators.joins import stack
 from rxgradient.operators.prescribing import SUBSTANCE, with_period
 
 # A sketch keeps the 2 ** 14 lowest hashes. It is exact up to that many values, has a standard error
@@ -13,11 +13,6 @@ from rxgradient.operators.prescribing import SUBSTANCE, with_period
 _SKETCH_BITS = 14
 
 
-def stack(parts: Iterable[DataFrame]) -> DataFrame:
-    """Append tables by column name, keeping repeats; a column that one lacks is null there."""
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)
-
-
 def match_counts(stage: str, rows: DataFrame, column: str) -> DataFrame:
     """One row: how many of ``rows`` have, and lack, the ``column`` that a lookup should add."""
     return rows.agg(

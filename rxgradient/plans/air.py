@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rxgradient.functions.sql import quote
-from rxgradient.operators import air, quality
+from rxgradient.operators import air
+from rxgradient.operators.joins import stack
 from rxgradient.plans import stages
 from rxgradient.plans.study import Study
 from rxgradient.reporting import report
@@ -61,7 +62,7 @@ def air_quality_with_fallback(
         stations = study.station_months(files.where(chosen))
         return stations.selectExpr(f"{quote(name)} AS load_name", "*")
 
-    loads = quality.stack(
+    loads = stack(
         concurrently(
             spark,
             lambda: load("archive", in_archive),

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rxgradient import schemas
 from rxgradient.defaults import FOCUS_CATEGORY, POLLUTION_CATEGORY
 from rxgradient.functions.sql import named
+from rxgradient.model.training import Boosting
 from rxgradient.operators import correlation, facts, findings, inequality, outliers, quality
 from rxgradient.operators.joins import attach
 from rxgradient.operators.ranking import with_average_ranks
@@ -109,10 +110,7 @@ def all_regions_analysis(
 def analysis_summary(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Analyse the stored facts, building them if need be; store the results and sum them up."""
     store = Store(spark, store_dir)
-    if not store.exists(stages.FACTS) or "imd19" not in store.read(stages.FACTS).columns:
-        store_plain_facts(Study(spark, data_dir), store)
-    stored = store.read(stages.FACTS, schemas.FACTS)
-
+    stored = _stored_facts(spark, data_dir, store)
     (covered,), headlines, _ = concurrently(
         spark,
         lambda: report("Analysed", quality.coverage_counts(stored)),
@@ -125,3 +123,27 @@ def analysis_summary(spark: SparkSession, data_dir: str, store_dir: str | None =
         f"{covered.cohort_practices}L AS cohort_practices",
         "*",
     )
+
+
+def findings_with_model(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    settings: Boosting = Boosting(),
+) -> DataFrame:
+    """The headline findings next to the test scores and leading features of a newly saved model."""
+    store = Store(spark, store_dir)
+    rates = facts.select_facts(_stored_facts(spark, data_dir, store), FOCUS_CATEGORY)
+    summary, _ = concurrently(
+        spark,
+        lambda: analysis_summary(spark, data_dir, store.root),
+        lambda: stages.store_model(store, rates, settings),
+    )
+    return attach(summary, store.read(stages.MODEL_SUMMARY))
+
+
+def _stored_facts(spark: SparkSession, data_dir: str, store: Store) -> DataFrame:
+    """The store's fact table, which is built first if it is missing or only the proxy edition."""
+    if store.exists(stages.FACTS) and "imd19" in store.read(stages.FACTS).columns:
+        return store.read(stages.FACTS, schemas.FACTS)
+    return store_plain_facts(Study(spark, data_dir), store)

@@ -5,15 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from rxgradient import schemas
 from rxgradient.defaults import DASHBOARD_CATEGORIES, FOCUS_CATEGORY
 from rxgradient.functions.sql import named, quote
-from rxgradient.operators import (
-    correlation,
-    explorer,
-    facts,
-    inequality,
-    maps,
-    prescribing,
-    quality,
-)
+from rxgradient.operators import correlation, explorer, facts, inequality, maps, prescribing
+from rxgradient.operators.joins import stack
 from rxgradient.plans import stages
 from rxgradient.plans.facts import store_plain_facts
 from rxgradient.plans.study import Study
@@ -48,7 +41,7 @@ def publish_dashboard_tables(
         lambda: store.replace(stages.PRACTICES, prescribing.practice_register(study.rows)),
         lambda: store.replace(stages.BOUNDARIES, outlines),
     )
-    return quality.stack(
+    return stack(
         table.agg(
             *named(
                 table_name=quote(name),

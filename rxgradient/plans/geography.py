@@ -8,8 +8,8 @@ from rxgradient import schemas
 from rxgradient.defaults import AUTHORITIES
 from rxgradient.errors import UnusableInputError
 from rxgradient.functions.sql import named, quote
-from rxgradient.operators import geography, lookup_updates, quality
-from rxgradient.operators.joins import restrict
+from rxgradient.operators import geography, lookup_updates
+from rxgradient.operators.joins import restrict, stack
 from rxgradient.operators.prescribing import practice_sizes
 from rxgradient.plans import stages
 from rxgradient.plans.study import Study
@@ -22,7 +22,7 @@ from rxgradient.sources.store import Store
 def service_page_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status of every landed service page, so that failed ones can be fetched again."""
     study = Study(spark, data_dir)
-    pages = quality.stack(
+    pages = stack(
         study.downloads(f"{source}_pages").selectExpr("*", f"{quote(source)} AS source")
         for source in ("lookup", "boundary")
     )
@@ -94,7 +94,7 @@ def ingest_reference_data(
         (stages.BOUNDARIES, outlines, "lsoa21cd"),
         (stages.PRACTICES, practices, "organisation_code"),
     )
-    return quality.stack(
+    return stack(
         table.agg(
             *named(
                 output_name=quote(name),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rxgradient.functions.sql import named
 from rxgradient.operators import quality
 from rxgradient.operators.facts import with_practice
-from rxgradient.operators.joins import attach
+from rxgradient.operators.joins import attach, stack
 from rxgradient.plans.study import Study
 from rxgradient.runtime import concurrently, materialize_lookup
 from rxgradient.sources.inputs import find_input
@@ -31,7 +31,7 @@ def match_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows found a match at each step from 2011 areas and postcodes to the facts."""
     study = Study(spark, data_dir)
     practices = materialize_lookup(study.ranked_practices())
-    return quality.stack(
+    return stack(
         [
             quality.match_counts("crosswalk", study.crosswalked(), "lsoa21cd"),
             quality.match_counts("postcode", practices, "lsoa21cd"),
@@ -45,7 +45,7 @@ def unmatched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2011 areas and practice postcodes that no lookup could place, for repair."""
     study = Study(spark, data_dir)
     practices = study.located_practices()
-    return quality.stack(
+    return stack(
         [
             quality.unmatched_keys("area", study.crosswalked(), "lsoa11cd", "lad19cd"),
             quality.unmatched_keys("postcode", practices, "postcode", "organisation_code"),

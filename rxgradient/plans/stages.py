@@ -40,7 +40,7 @@ FACTS = "facts"
 QUINTILE_RATES = "quintile_rates"
 OUTLIERS = "outlier_practices"
 MODEL = "rate_model"
-SCORES = "model_scores"
+MODEL_SUMMARY = "model_summary"
 ATTRIBUTIONS = "model_attributions"
 IMPORTANCE = "model_importance"
 
@@ -173,8 +173,6 @@ def store_model(store: Store, rates: DataFrame, settings: Boosting = Boosting())
         lambda: report("Excluded", store.folder("reports").replace("excluded_practices", excluded)),
     )
     tested, scores = evaluation.evaluate(rows, settings)
-    scores = store.replace(SCORES, scores)
-    report("Test scores", scores)
 
     trees = store.replace(MODEL, fit_model(rows, settings))
     attributed = scoring.attributions(rows.select(*features.ROW_KEY, *features.FEATURES), trees)
@@ -183,5 +181,6 @@ def store_model(store: Store, rates: DataFrame, settings: Boosting = Boosting())
     ranking = report("Feature importance", importance.orderBy("position"))
 
     top_features = F.lit(",".join(row.feature for row in ranking if row.is_top))
-    predicted = attach(scoring.with_prediction(tested, trees), scores)
-    return predicted.withColumn("top_features", top_features)
+    summary = store.replace(MODEL_SUMMARY, scores.withColumn("top_features", top_features))
+    report("Model", summary)
+    return attach(scoring.with_prediction(tested, trees), summary)

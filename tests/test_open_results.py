@@ -165,6 +165,13 @@ def test_training_scores_held_out_rows_and_then_refits(result, inputs):
     assert len(set(top_features.split(",")) & {*FEATURES}) == 3
 
 
+@about("findings_with_model")
+def test_the_model_is_reported_next_to_the_findings(result, inputs):
+    findings = stated(inputs, "analysis_summary")
+    assert_rows(result[findings.column_names].itertuples(index=False), findings)
+    assert 0 < result.r2.item() < 1 and result.top_features.item().startswith("imd19,")
+
+
 @about("category_rate_models")
 def test_every_category_gets_a_model_of_its_own(result, inputs):
     rows = stated(inputs, "category_features").to_pandas()
