@@ -66,9 +66,10 @@ def extend_deprivation_coverage(
         fetched = service_pages.layer_features(pages, layer)
         return store.replace(name, update(study.stored_or_delivered(store, name), fetched))
 
-    practices, ranks, pairs = concurrently(
+    # The store may be among the inputs, so the old ranks are taken before its tables change.
+    practices = study.practice_deprivation()
+    ranks, pairs = concurrently(
         spark,
-        study.practice_deprivation,
         lambda: merge(stages.DEPRIVATION, "deprivation", lookup_updates.upsert_ranks),
         lambda: merge("area_crosswalk", "crosswalk", lookup_updates.add_pairs),
     )

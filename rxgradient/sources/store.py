@@ -12,6 +12,7 @@ from rxgradient.reporting import log
 from rxgradient.runtime import materialize, scratch_folder
 from rxgradient.sources.filesystem import FileSystem
 
+# How the names of data files, markers, checksums and staging folders begin.
 _SPARK_OUTPUT = ("part-", "_", ".part-", "._", ".spark-")
 
 
@@ -60,6 +61,7 @@ class Store:
             )
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """A committed table, with the given schema or else its own."""
         self.require(name)
         schema = schema or self._written.get(name)
         reader = self.spark.read.schema(schema) if schema else self.spark.read

@@ -22,6 +22,9 @@ from rxgradient.streaming import jobs
 
 BATCHES = 3
 
+# A long backlog is taken in more batches, so that a stop never costs much work.
+_MAX_FILES_PER_BATCH = 10_000
+
 _ITEM_COLUMNS = ("year_month", "practice_code", SUBSTANCE, "items")
 
 # By default Spark ignores a file that is a week older than the newest one it has seen.
@@ -44,7 +47,7 @@ def stream_input(
 
     children = FileSystem(spark, path).children(path)
     files = [child for child in children if not child.startswith(("_", "."))]
-    per_batch = max(1, math.ceil(len(files) / batches))
+    per_batch = min(math.ceil(len(files) / batches), _MAX_FILES_PER_BATCH) or 1
     limits = {"maxFilesPerTrigger": per_batch, "maxFileAge": _NEVER_TOO_OLD}
     return spark.readStream.schema(schema).options(**limits).parquet(path)
 

@@ -7,7 +7,7 @@ import pytest
 
 from rxgradient.errors import JobError
 from rxgradient.plans import air, deprivation, geography, landing
-from tests.support import assert_rows, assert_table, data_folder, stated
+from tests.support import assert_rows, assert_table, data_folder, stated, tuples
 
 
 def test_loose_downloads_become_inputs_for_other_jobs(spark, store, tmp_path):
@@ -47,3 +47,17 @@ def test_a_store_named_first_takes_the_place_of_the_deliveries(spark, store):
     fetched = stated(inputs, "ingest_deprivation").to_pandas()
     assert set(practices.organisation_code) == set(landed.practice_code.dropna())
     assert set() < set(practices.imd19.dropna()) <= set(fetched.imd19)
+
+
+def test_merging_the_same_features_again_moves_no_practice(spark, store):
+    inputs = data_folder("sf0.01")
+    both = f"{store.root},{inputs}"
+    first = deprivation.extend_deprivation_coverage(spark, both, store.root)
+    tables = {name: tuples(store.read(name)) for name in store.names()}
+
+    again = deprivation.extend_deprivation_coverage(spark, both, store.root)
+
+    after = ["imd19_after", "quintile_after"]
+    assert first.where("imd19_before IS NULL AND imd19_after IS NOT NULL").count() > 0
+    assert_rows(again, first.select("organisation_code", *after, *after))
+    assert {name: tuples(store.read(name)) for name in store.names()} == tables
