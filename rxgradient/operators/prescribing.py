@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from rxgradient import schemas
 from rxgradient.defaults import BOARD_COLUMN_MARKERS, REGION_TERMS
-from rxgradient.functions.drugs import CATEGORY_RULES, Rules, drug_category
+from rxgradient.functions.drugs import CATEGORY_RULES, OTHER_CATEGORY, Rules, drug_category
 from rxgradient.functions.exact import divide_half_away, per_thousand, whole
-from rxgradient.functions.sql import identifier, named
+from rxgradient.functions.sql import identifier, named, quote
 from rxgradient.functions.text import contains_any, month_key, month_of, year_of
 
 SUBSTANCE = "bnf_chemical_substance_code"
@@ -76,6 +76,20 @@ def with_drug_category(rows: DataFrame, rules: Rules = CATEGORY_RULES) -> DataFr
     return rows.withColumn("drug_category", F.expr(drug_category(SUBSTANCE, rules)))
 
 
+def in_categories(
+    rows: DataFrame, categories: Sequence[str], rules: Rules = CATEGORY_RULES
+) -> DataFrame:
+    """The classified rows of some drug categories.
+
+    Their code prefixes are tested first, a filter that can be pushed into a Parquet scan.
+    """
+    if OTHER_CATEGORY not in categories:
+        prefixes = [prefix for prefix, category in rules if category in categories]
+        tests = [f"startswith({SUBSTANCE}, {quote(prefix)})" for prefix in prefixes]
+        rows = rows.where(" OR ".join(tests) or "false")
+    return with_drug_category(rows, rules).where(F.col("drug_category").isin(list(categories)))
+
+
 def enrich(rows: DataFrame, rules: Rules = CATEGORY_RULES) -> DataFrame:
     """The row-level table for analysts: every row with its period and category, less addresses."""
     return with_drug_category(with_period(rows), rules).select(

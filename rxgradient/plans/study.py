@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rxgradient import schemas
 from rxgradient.operators import air, deprivation, facts, geography, prescribing
@@ -74,9 +73,9 @@ class Study:
 
     def monthly(self, *categories: str, labels: Sequence[str] = ()) -> DataFrame:
         """Items per month, practice and category; for all categories unless some are named."""
-        wanted = (*prescribing.MONTHLY_KEY, "items", *labels)
-        monthly = prescribing.monthly_prescribing(self.rows).select(*wanted)
-        return monthly.where(F.col("drug_category").isin(*categories)) if categories else monthly
+        rows = prescribing.in_categories(self.rows, categories) if categories else self.rows
+        monthly = prescribing.monthly_prescribing(rows)
+        return monthly.select(*prescribing.MONTHLY_KEY, "items", *labels)
 
     def rates(
         self, *categories: str, labels: Sequence[str] = (), practices: DataFrame | None = None

@@ -27,6 +27,11 @@ def test_rates_read_only_the_columns_they_need(spark, plan_of):
     assert columns == {"year_month", "practice_code", "bnf_chemical_substance_code", "items"}
 
 
+def test_one_category_is_filtered_in_the_scan(spark, plan_of):
+    plan = plan_of(jobs()["scatter_points"](spark, data_folder("sf0.001")))
+    assert re.search(r"PushedFilters: .*StringStartsWith\(bnf_chemical_substance_code,0403", plan)
+
+
 def test_the_practices_are_broadcast_rather_than_their_monthly_rows(spark, plan_of):
     plan = plan_of(jobs()["inequality_ratios"](spark, data_folder("sf0.01")))
     assert "BuildRight" in plan and "BuildLeft" not in plan

@@ -81,6 +81,13 @@ def test_other_drug_rules_carry_through_to_the_totals(spark):
     assert_rows(totals.select("drug_category", "items"), [("nervous_system", 3)])
 
 
+def test_choosing_categories_respects_the_order_of_the_rules(spark):
+    rows = lines(spark, *((None, "P", code) for code in ("0601A", "0602A", "0410A", None)))
+    codes = "bnf_chemical_substance_code"
+    assert_rows(prescribing.in_categories(rows, ["endocrine"]).select(codes), [("0602A",)])
+    assert_rows(prescribing.in_categories(rows, ["other"]).select(codes), [("0410A",), (None,)])
+
+
 def test_the_region_is_searched_in_every_board_column(spark):
     schema = "`Lead.Commissioner` STRING, icb_id INT, town STRING"
     rows = frame(spark, schema, [("x QNC", None, "a"), (None, 17, "b"), ("x", 2, "qnc")])
