@@ -233,3 +233,10 @@ def test_saved_responses_are_read_from_folders(spark, tmp_path):
     assert_rows(features.select("postcode"), [("QA1 1AA",)])
     responses = folders.catalogue_responses(spark, str(tmp_path))
     assert catalogue.current_response(responses).count() == 1
+
+
+def test_station_means_hold_for_very_fine_and_very_large_readings(spark):
+    lines = ["1-1-2025,0.00500000001", "1-2-2025,0.005", "1-3-2025,9000000000000000"]
+    files = frame(spark, "sensor_files", [("X_2025.csv", day(1), sensor_file("Date,NO2", *lines))])
+    means = air.station_months(sensor_files.sensor_readings(files))
+    assert_rows(means.select("month", "mean_concentration"), [(1, 0.01), (2, 0.0), (3, 9e15)])
