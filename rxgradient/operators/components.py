@@ -4,9 +4,6 @@ The large-star and small-star steps are those of Kiveris et al., "Connected Comp
 MapReduce and Beyond" (2014); the passes they need grow with the logarithm of a chain's length.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from rxgradient.functions.sql import named
@@ -17,44 +14,18 @@ from rxgradient.runtime import materialize
 def component_roots(edges: DataFrame, one: str, other: str) -> DataFrame:
     """``(node, root)``, where root is the lowest node that ``node`` is connected to.
 
-    Nodes are text. A node that is its own root has no row.
+    Nodes are of any type that has an order. A node that is its own root has no row.
     """
     links = edges.where(f"{one} != {other}").select(
         *named(node=f"greatest({one}, {other})", root=f"least({one}, {other})")
     )
     while True:
-        links = materialize(_shortcut_within_partitions(links.distinct()))
+        links = materialize(links.distinct())
         if _is_settled(links):
-            return links.distinct()
+            return links
         links = _small_star(materialize(_large_star(links)))
 
 
-def _shortcut_within_partitions(links: DataFrame) -> DataFrame:
-    """A map-side combine: link each node to the lowest one that its partition connects it to."""
-
-    def shortcut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        above: dict[str, str] = {}
-
-        def top(node: str) -> str:
-            path = []
-            while node in above:
-                path.append(node)
-                node = above[node]
-            above.update(dict.fromkeys(path, node))
-            return node
-
-        for batch in batches:
-            for pair in zip(*(column.to_pylist() for column in batch.columns)):
-                low, high = sorted(map(top, pair))
-                if low != high:
-                    above[high] = low
-        if above:
-            nodes = list(above)
-            yield pa.record_batch([nodes, [top(node) for node in nodes]], schema=batch.schema)
-
-    return links.mapInArrow(shortcut, links.schema)
-
-
 def _lowest_root(links: DataFrame, key: str) -> DataFrame:
     return links.groupBy(*named(**{key: "node"})).agg(*named(lowest="min(root)"))
 
