@@ -13,6 +13,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._storage.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """``path`` with its scheme and host, so that it means the same on every machine."""
+        return self._storage.makeQualified(self._path(path)).toString()
+
     def is_folder(self, path: str) -> bool:
         return self._storage.isDirectory(self._path(path))
 
