@@ -76,12 +76,25 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_lookup(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but as Parquet, for a table that larger ones are joined to.
+    """Like :func:`materialize`, for a table that larger ones are joined to.
 
     A checkpoint keeps the planner's guess of its size, which after a few joins is so high that
-    Spark would rather broadcast the other side. A written table has its true size.
+    Spark would rather broadcast the other side. One taken from a cache has the measured size.
     """
-    path = scratch_folder(rows.sparkSession, "lookup")
+    cached = materialize(rows).persist()
+    try:
+        cached.write.format("noop").mode("append").save()
+        return materialize(cached.select("*"))
+    finally:
+        cached.unpersist()
+
+
+def materialize_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, for a large result whose readers need few columns.
+
+    Unlike a checkpoint, it stays in the scratch space until the storage expires it.
+    """
+    path = scratch_folder(rows.sparkSession, "table")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
