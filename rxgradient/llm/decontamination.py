@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxgradient.llm.arrays import HashSet, changes, covered, lists, ranges, spread
-from rxgradient.llm.frames import annotate
+from rxgradient.llm.frames import annotate, restore, set_aside
 from rxgradient.llm.words import LETTERS_AND_DIGITS, Words, window_hashes
 from rxgradient.runtime import materialize
 
@@ -70,7 +70,8 @@ def find_contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The documents, unchanged, in which :func:`find_contamination` finds nothing."""
-    return _findings(docs, benchmark, options).where("size(spans) = 0").select("doc.*")
+    found = find_contamination(set_aside(docs, "text"), benchmark, **options)
+    return restore(found.where("size(spans) = 0"))
 
 
 def cut_contaminated_spans(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -80,12 +81,7 @@ def cut_contaminated_spans(docs: DataFrame, benchmark: DataFrame, **options) ->
             concat(array(0), spans.end), concat(spans.start, array(length(text))),
             (first, last) -> substr(text, first + 1, last - first)), '')"""
     text = F.expr(f"IF(size(spans) = 0, text, {between_spans})")
-    found = _findings(docs, benchmark, options)
-    return found.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
-
-
-def _findings(docs: DataFrame, benchmark: DataFrame, options: dict) -> DataFrame:
-    return find_contamination(docs.selectExpr("struct(*) AS doc", "text"), benchmark, **options)
+    return restore(find_contamination(set_aside(docs, "text"), benchmark, **options), text=text)
 
 
 def _index(items: pa.Table, width: int) -> dict:

@@ -18,21 +18,18 @@ SLICE_BYTES = 1 << 18
 # A sieve has at most this many rows of 64 bits each, whatever it is made from.
 _SIEVE_ROWS = 1 << 21
 
+_ASIDE = "aside:"
+
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole texts of about ``limit`` bytes."""
     return cuts(pc.binary_length(texts).fill_null(0).to_numpy() + 16, limit)
 
 
-def other_columns(rows: DataFrame, names: Sequence[str]) -> list[str]:
-    """The columns of ``rows`` that results called ``names`` do not replace."""
-    taken = {name.lower() for name in names}
-    return [identifier(name) for name in rows.columns if name.lower() not in taken]
-
-
 def with_fields(rows: DataFrame, result: Column, names: Sequence[str]) -> DataFrame:
     """Add the fields of the struct ``result``, which is computed once however they are used."""
-    return rows.select(*other_columns(rows, names), F.inline(F.array(result)))
+    others = (identifier(name) for name in rows.columns if name.lower() not in names)
+    return rows.select(*others, F.inline(F.array(result)))
 
 
 def annotate(
@@ -61,17 +58,24 @@ def annotate(
     return with_fields(docs, measured(F.col("text").cast("string"), *inputs), fields.names)
 
 
-def nest(docs: DataFrame, **keys: Column) -> DataFrame:
-    """Fold all columns into the struct ``doc``, so that joins on ``keys`` meet no other names."""
-    whole = F.struct(*map(identifier, docs.columns)).alias("doc")
-    return docs.select(whole, *(column.alias(name) for name, column in keys.items()))
+def set_aside(docs: DataFrame, *names: str, **keys: Column) -> DataFrame:
+    """Hide all columns behind a prefix, so that work on ``names`` and ``keys`` meets no others."""
+    hidden = (F.col(identifier(name)).alias(_ASIDE + name) for name in docs.columns)
+    return docs.select(*hidden, *names, *(column.alias(name) for name, column in keys.items()))
+
+
+def aside(name: str) -> Column:
+    """A column hidden by :func:`set_aside`."""
+    return F.col(identifier(_ASIDE + name))
 
 
-def unnest(rows: DataFrame, **results: Column) -> DataFrame:
-    """Undo :func:`nest`, adding ``results``."""
-    kept = other_columns(rows.select("doc.*"), list(results))
-    added = (column.alias(name) for name, column in results.items())
-    return rows.select(*(f"doc.{name}" for name in kept), *added)
+def restore(rows: DataFrame, *names: str, **results: Column) -> DataFrame:
+    """The columns hidden by :func:`set_aside`, with ``names`` and ``results`` replaced or added."""
+    hidden = (name for name in rows.columns if name.startswith(_ASIDE))
+    columns = {name.removeprefix(_ASIDE): F.col(identifier(name)) for name in hidden}
+    columns |= {name: F.col(name) for name in names} | results
+    by_name = {name.lower(): column.alias(name) for name, column in columns.items()}
+    return rows.select(*by_name.values())
 
 
 def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

@@ -24,11 +24,11 @@ from rxgradient.functions.sql import named
 from rxgradient.llm import postings
 from rxgradient.llm.arrays import HashSet, bounds_of, changes, lists, mix, ranges, sums
 from rxgradient.llm.divide_skip import InvertedIndex
-from rxgradient.llm.frames import annotate, nest, sieve, text_slices
+from rxgradient.llm.frames import annotate, restore, set_aside, sieve, text_slices
 from rxgradient.llm.words import LOWER_CASE, Words, window_hashes
 from rxgradient.operators.components import component_roots
 from rxgradient.operators.joins import attach
-from rxgradient.runtime import materialize_lookup
+from rxgradient.runtime import materialize_table
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
@@ -69,27 +69,27 @@ def jaccard_classes(
     if not 0 < min_percent <= 100:
         raise ValueError("min_percent must be above 0 and at most 100.")
     texts = docs.selectExpr("doc_id", "string(text) AS text")
-    rows = materialize_lookup(
+    rows = materialize_table(
         annotate(
             texts.withColumn("text_hash", F.xxhash64("text")),
             "set_id BIGINT, size BIGINT, sampled ARRAY<BIGINT>",
             partial(_describe, shingle_words, max(1, hot_list // _HOT_SIGHTINGS)),
         ).drop("text")
     )
-    sets = materialize_lookup(
+    sets = materialize_table(
         rows.where("size > 0")
         .groupBy("set_id")
         .agg(*named(size="max(size)", copies="count(*)", first_id="min(doc_id)"))
     )
     entries = _inverted_lists(texts, rows, sets, shingle_words)
-    signatures = materialize_lookup(_signatures(entries, sets, min_percent))
+    signatures = materialize_table(_signatures(entries, sets, min_percent))
     tiles = _tiles(signatures, tile_queries, tile_entries).groupBy("home", "tile_row", "tile_column")
 
     def search(tile: pa.Table) -> pa.Table:
         return _search_tile(tile, min_percent)
 
     found = tiles.applyInArrow(search, "set_id BIGINT, tree BIGINT, links BIGINT")
-    classes = _classes(materialize_lookup(found), sets)
+    classes = _classes(materialize_table(found), sets)
     return attach(rows, classes, ["set_id"]).selectExpr(
         "doc_id",
         "size AS n_shingles",
@@ -106,16 +106,15 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     Only rows that may have to go are shuffled.
     """
     verdicts = jaccard_classes(docs, **options).groupBy("doc_id", "text_hash")
-    affected = materialize_lookup(
+    affected = materialize_table(
         verdicts.agg(*named(stays="bool_or(doc_id <=> component_id)", repeats="count(*)"))
         .where("NOT stays OR repeats > 1")
         .selectExpr("doc_id", "xxhash64(doc_id, text_hash) AS row_hash", "stays")
     )
     identity = {"doc_id": F.col("doc_id"), "row_hash": F.xxhash64("doc_id", F.xxhash64("text"))}
-    rows = sieve(nest(docs, **identity), affected, "row_hash")
+    rows = sieve(set_aside(docs, **identity), affected, "row_hash")
     cleared = attach(rows.where("suspect"), affected.where("NOT stays"), [*identity], "left_anti")
-    untouched = rows.where("NOT suspect").select("doc.*")
-    return untouched.union(cleared.dropDuplicates([*identity]).select("doc.*"))
+    return restore(rows.where("NOT suspect").union(cleared.dropDuplicates([*identity])))
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -225,7 +224,7 @@ def _tiles(signatures: DataFrame, tile_queries: int, tile_entries: int) -> DataF
     sought = signatures.select("home", F.explode("sought").alias("list_id")).distinct()
     offers = signatures.selectExpr("set_id", "size(entries) AS load", "explode(offered) AS list_id")
     candidates = attach(offers, sought, ["list_id"], "inner")
-    members = materialize_lookup(
+    members = materialize_table(
         candidates.selectExpr("home", "set_id", "load", "false AS asks")
         .union(signatures.selectExpr("home", "set_id", "size(entries)", "true"))
         .distinct()
@@ -289,7 +288,7 @@ def _classes(found: DataFrame, sets: DataFrame) -> DataFrame:
     """``set_id``, ``component_id`` and ``links`` for the sets that have a copy or a partner."""
     roots = component_roots(found, "set_id", "tree").withColumnRenamed("node", "set_id")
     partners = found.groupBy("set_id").agg(*named(partners="sum(links)"))
-    linked = materialize_lookup(
+    linked = materialize_table(
         sets.join(partners, "set_id", "left")
         .join(roots, "set_id", "left")
         .select(

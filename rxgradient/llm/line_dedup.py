@@ -15,13 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxgradient.functions.sql import named
+from rxgradient.functions.sql import named, once
 from rxgradient.llm import postings
 from rxgradient.llm.arrays import GOLDEN, bounds_of, mix, spread
-from rxgradient.llm.frames import annotate, nest, sieve, unnest
+from rxgradient.llm.frames import annotate, aside, restore, set_aside, sieve
 from rxgradient.operators.joins import attach
 from rxgradient.operators.ranking import with_position
-from rxgradient.runtime import materialize_lookup
+from rxgradient.runtime import materialize_table
 
 # Marks a gap in a variant; it lies beyond the last code point.
 _GAP = 0x110000
@@ -63,13 +63,12 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 1)
         .agg(*named(removed="sort_array(collect_list(number))"))
     )
 
-    rows = attach(nest(docs, **keys), removals, _DOCUMENT).select(
-        "doc", F.inline(F.expr(r"array(struct(split(doc.text, '\n') AS lines, removed))"))
-    )
+    rows = attach(set_aside(docs, **keys), removals, _DOCUMENT).withColumn("text", aside("text"))
+    rows = rows.selectExpr("*", once(lines=r"split(text, '\n')"))
     kept = "transform(array_except(sequence(0, size(lines) - 1), removed), n -> lines[n])"
-    return unnest(
+    return restore(
         rows,
-        text=F.expr(rf"IF(removed IS NULL, doc.text, array_join({kept}, '\n'))"),
+        text=F.expr(rf"IF(removed IS NULL, text, array_join({kept}, '\n'))"),
         n_lines=F.expr("coalesce(array_size(lines), 0)"),
         removed_lines=F.expr("coalesce(removed, array())"),
     )
@@ -106,7 +105,7 @@ def _screened(lines: DataFrame, edits: int) -> DataFrame:
         .selectExpr("place", "line", f"int(class * {_LENGTH_CLASS}) AS size")
         .selectExpr("place", "line", f"explode(array({', '.join(pieces)})) AS piece")
     )
-    contested = materialize_lookup(
+    contested = materialize_table(
         cut.selectExpr("piece", "xxhash64(line) AS line_hash")
         .groupBy("piece")
         .agg(*named(contested="min(line_hash) < max(line_hash)"))
@@ -118,7 +117,7 @@ def _screened(lines: DataFrame, edits: int) -> DataFrame:
 
 def _near_repeats(lines: DataFrame, edits: int) -> DataFrame:
     """The places of those different ``lines`` that are within ``edits`` of an earlier one."""
-    lines, _ = with_position(materialize_lookup(lines), ["place"])
+    lines, _ = with_position(materialize_table(lines), ["place"])
     expected = lines.agg(F.sum(F.pow(2 * F.length("line") + edits, edits))).first()[0] or 0
     pairs = postings.regroup(
         lines.select("position", "line"),

@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxgradient.functions.sql import named
-from rxgradient.llm.frames import annotate, nest, unnest
+from rxgradient.llm.frames import annotate, restore, set_aside
 from rxgradient.llm.words import Words
 from rxgradient.operators.joins import attach
-from rxgradient.runtime import materialize_lookup
+from rxgradient.runtime import materialize_table
 
 # Priorities are rounded to this many levels per doubling, and ranks are counted in as many bands
 # per doubling. So no window spans a source's documents, only its levels or bands, or one band.
@@ -55,34 +55,30 @@ def plan_mix(
     whole copies only. Rows that tie in rank and id, as repeated rows do, are taken together.
     """
     chosen = F.lit(None) if priority is None else priority
-    keys = {name: F.col(name) for name in ("doc_id", "source", "text")}
-    sized = annotate(nest(docs, **keys, priority=chosen.cast("double")), "size BIGINT", _sizes)
+    rows = set_aside(docs, "doc_id", "source", "text", priority=chosen.cast("double"))
+    sized = annotate(rows, "size BIGINT", _sizes)
     basis = "size" if priority is None else "nanvl(priority, 0D)"
     level = f"int(round(log2(least(greatest({basis}, 1e-30), 1e30)) * {_LEVELS}))"
     sized = sized.withColumn("level", F.expr(level)).drop("text", "priority")
 
-    sizes = materialize_lookup(sized.drop("doc"))
-    levels = materialize_lookup(sizes.groupBy("source", "level").agg(*named(words="sum(size)")))
-    sources = materialize_lookup(_with_scale(_targets(levels, weights, budget, max_copies), levels))
+    sizes = materialize_table(sized.select("doc_id", "source", "size", "level"))
+    levels = materialize_table(sizes.groupBy("source", "level").agg(*named(words="sum(size)")))
+    sources = materialize_table(_with_scale(_targets(levels, weights, budget, max_copies), levels))
     cutoffs = _cutoffs(_ranked(attach(sizes, sources, ["source"]), seed))
-    rules = materialize_lookup(attach(sources, cutoffs, ["source"]))
+    rules = materialize_table(attach(sources, cutoffs, ["source"]))
 
     drawn = "inclusion > 0 AND (rank < band_start OR struct(rank, doc_id) <= cutoff) IS TRUE"
-    return unnest(
+    return restore(
         _ranked(attach(sized, rules, ["source"]), seed),
-        **{name: F.col(name) for name in ("size", "source_size", "target", "inclusion")},
+        *("size", "source_size", "target", "inclusion"),
         copies=F.expr(f"int(whole) + int({drawn})"),
     )
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:
     """Every document, unchanged, as often as :func:`plan_mix` takes it."""
-    priority = options.pop("priority", None)
-    keys = {name: F.col(name) for name in ("doc_id", "source", "text")}
-    if priority is not None:
-        keys["priority"], options["priority"] = priority, F.col("priority")
-    planned = plan_mix(nest(docs, **keys), weights, **options)
-    return planned.select("doc", F.explode(F.array_repeat(F.lit(1), "copies"))).select("doc.*")
+    planned = plan_mix(set_aside(docs, "*"), weights, **options)
+    return restore(planned.select("*", F.explode(F.array_repeat(F.lit(1), "copies"))))
 
 
 def _sizes(texts: pa.Array) -> Sequence:
@@ -151,7 +147,7 @@ def _cutoffs(ranked: DataFrame) -> DataFrame:
     """Per source, the lowest rank of the band in which its sample ends, and the last row taken."""
     rows = ranked.where("inclusion > 0").withColumn("band", F.expr(f"floor(rank * {_BANDS})"))
     before = "sum(words) OVER (PARTITION BY source ORDER BY {}) - words"
-    last_bands = materialize_lookup(
+    last_bands = materialize_table(
         rows.groupBy("source", "rest", "band")
         .agg(*named(words="sum(size)"))
         .withColumn("before", F.expr(before.format("band")))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxgradient.llm.arrays import changes, covered, sums
-from rxgradient.llm.frames import annotate
+from rxgradient.llm.frames import annotate, restore, set_aside
 from rxgradient.llm.suffix_array import maximal_repeats
 from rxgradient.llm.words import Words
 
@@ -67,8 +67,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The documents, unchanged, that :func:`judge_quality` keeps."""
-    judged = judge_quality(docs.selectExpr("struct(*) AS doc", "text"), rules)
-    return judged.where("kept").select("doc.*")
+    return restore(judge_quality(set_aside(docs, "text"), rules).where("kept"))
 
 
 def _measure(rules: QualityRules, texts: pa.Array) -> Sequence[np.ndarray]:
