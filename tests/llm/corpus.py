@@ -2,8 +2,10 @@
 
 import random
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
+import numpy as np
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,3 +48,16 @@ def lower_ascii(text: str | None) -> str:
 
 def by_id(rows: DataFrame, key: str = "doc_id") -> dict:
     return {row[key]: row for row in rows.toArrow().to_pylist()}
+
+
+def assert_gradient(weights: dict, slopes: dict, loss: Callable[[], float]) -> None:
+    """Each array of ``slopes`` predicts how ``loss`` changes along a random direction."""
+    assert slopes.keys() == weights.keys()
+    for name, values in weights.items():
+        step = 1e-6 * np.random.default_rng(0).normal(size=values.shape)
+        values += step
+        above = loss()
+        values -= 2 * step
+        below = loss()
+        values += step
+        assert (above - below) / 2 == pytest.approx((slopes[name] * step).sum(), rel=1e-4, abs=1e-15)
