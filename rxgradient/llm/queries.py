@@ -3,17 +3,34 @@
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-
-from rxgradient.llm import decontamination, jaccard, line_dedup, mixing, repetition, token_files
+from pyspark.sql import functions as F
+
+from rxgradient.llm import (
+    chat_layouts,
+    chat_template,
+    decontamination,
+    jaccard,
+    line_dedup,
+    mixing,
+    personal_data,
+    quality_model,
+    repetition,
+    token_files,
+)
 from rxgradient.llm.encoding import Vocabulary
+from rxgradient.llm.frames import with_fields
 from rxgradient.reporting import log
-from rxgradient.runtime import scratch_folder
+from rxgradient.runtime import materialize_table, scratch_folder
 from rxgradient.sources.inputs import find_input
 
 # Weights of the sources in name order, repeating; and the mix's size relative to the corpus.
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_BUDGET = 1.5
 
+# One document in five is kept out of training; and the score from which one counts as good.
+HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
+GOOD_SCORE = 0.3
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the corpus with all the columns that it has."""
@@ -97,3 +114,59 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         "array_join(removed_lines, ',') AS removed_lines",
         "text",
     )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the quality score of a model trained on the labels that are not held out."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").where(f"quality IS NOT NULL AND NOT {HELD_OUT}")
+    # Drawing the sample among the labels bounds their size, so no text is shuffled to meet them.
+    drawn = (
+        labels.selectExpr("doc_id", "quality AS label")
+        .join(docs, "doc_id", "left_semi")
+        .orderBy(F.xxhash64("doc_id"), "label")
+        .limit(quality_model.MAX_TRAINING_DOCUMENTS)
+    )
+    labelled = materialize_table(docs.join(F.broadcast(drawn), "doc_id"))
+    model = quality_model.train_quality_model(labelled)
+    return quality_model.score_quality(docs, model).selectExpr(
+        "doc_id",
+        f"{HELD_OUT} AS held_out",
+        "score",
+        f"int(score >= {GOOD_SCORE}D) AS predicted",
+        "size(attention) AS n_passages",
+    )
+
+
+def chat_digests(records: DataFrame) -> DataFrame:
+    """Format chat records (``conv_id``, ``record``), and digest what reads back from the result."""
+    formatted = chat_template.format_chats(chat_layouts.canonical_turns(records))
+    read_back = F.struct(
+        chat_template.parsed_turns().alias("turns"), chat_template.trained_text().alias("trained")
+    )
+    listing = r"array_join(transform(turns, t -> t.role || '\n' || t.text || '\n'), '')"
+    return with_fields(formatted, read_back, ["turns", "trained"]).selectExpr(
+        "conv_id",
+        "bigint(array_size(turns)) AS n_turns",
+        f"sha2({listing}, 256) AS turns_sha256",
+        "bigint(length(trained)) AS loss_chars",
+        "sha2(trained, 256) AS loss_sha256",
+        "bigint(length(formatted)) AS formatted_chars",
+        "layout",
+    )
+
+
+def personal_data_digests(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Per document: its pattern matches by kind, and all spans with a tagger of ``labelled``."""
+    found = personal_data.find_personal_data(docs, personal_data.train_tagger(labelled))
+    listing = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+    counts = [
+        f"bigint(size(filter(matched, s -> s.kind = '{kind}'))) AS n_{kind}"
+        for kind in personal_data.PATTERNS
+    ]
+    return found.withColumn("matched", F.expr("filter(spans, s -> NOT s.learned)")).selectExpr(
+        "doc_id",
+        *counts,
+        f"sha2({listing.format('matched')}, 256) AS base_sha256",
+        f"{listing.format('spans')} AS spans",
+    )
