@@ -64,7 +64,7 @@ def extend_deprivation_coverage(
 
     def merge(name: str, layer: str, update: Callable[..., DataFrame]) -> DataFrame:
         fetched = service_pages.layer_features(pages, layer)
-        return store.replace(name, update(study.stored_or_delivered(store, name), fetched))
+        return store.revise(name, update(study.stored_or_delivered(store, name), fetched))
 
     # The store may be among the inputs, so the old ranks are taken before its tables change.
     practices = study.practice_deprivation()

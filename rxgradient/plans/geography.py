@@ -13,7 +13,6 @@ from rxgradient.operators.joins import restrict, stack
 from rxgradient.operators.prescribing import practice_sizes
 from rxgradient.plans import stages
 from rxgradient.plans.study import Study
-from rxgradient.reporting import warn
 from rxgradient.runtime import concurrently, materialize
 from rxgradient.sources import service_pages
 from rxgradient.sources.store import Store
@@ -30,17 +29,19 @@ def service_page_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audited.select("source", "page_id", "layer", "status", "features")
 
 
-def read_lookup_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The features of all lookup pages as typed rows."""
+def read_lookup_features(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """The features of all lookup pages as typed rows. Pages without any go into a report."""
     pages = Study(spark, data_dir).downloads("lookup_pages")
-    warn("Lookup pages without features", service_pages.featureless_pages(pages))
+    _report_featureless(Store(spark, store_dir), pages, "lookup")
     return service_pages.lookup_features(pages).drop("fetched_at")
 
 
-def read_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest name and GeoJSON outline of every 2021 area."""
+def read_boundaries(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The newest name and GeoJSON outline of every 2021 area. Empty pages go into a report."""
     pages = Study(spark, data_dir).downloads("boundary_pages")
-    warn("Boundary pages without features", service_pages.featureless_pages(pages))
+    _report_featureless(Store(spark, store_dir), pages, "boundary")
     return service_pages.boundaries(pages)
 
 
@@ -54,8 +55,9 @@ def ingest_deprivation(
     pages = Study(spark, data_dir).downloads("lookup_pages").where("layer = 'deprivation'")
     listed = geography.in_authorities(service_pages.lookup_features(pages), "lad19cd", authorities)
     ranks = materialize(listed.select(*schemas.DEPRIVATION.names).distinct())
-    _require_features(ranks, pages, f"deprivation ranks for {', '.join(authorities)}")
-    return Store(spark, store_dir).replace(stages.DEPRIVATION, ranks)
+    store = Store(spark, store_dir)
+    _require_features(store, ranks, pages, "deprivation", f"ranks for {', '.join(authorities)}")
+    return store.replace(stages.DEPRIVATION, ranks)
 
 
 def ingest_boundaries(
@@ -65,13 +67,13 @@ def ingest_boundaries(
     authorities: Sequence[str] = AUTHORITIES,
 ) -> DataFrame:
     """Store the outlines of the areas that the authority lookup places in the authorities."""
-    study = Study(spark, data_dir)
+    study, store = Study(spark, data_dir), Store(spark, store_dir)
     pages = study.downloads("lookup_pages").where("layer = 'authority'")
     listed = geography.in_authorities(service_pages.lookup_features(pages), "ltla22cd", authorities)
     areas = materialize(listed.select("lsoa21cd").dropna())
-    _require_features(areas, pages, f"areas for {', '.join(authorities)}")
+    _require_features(store, areas, pages, "authority", f"areas for {', '.join(authorities)}")
     outlines = service_pages.boundaries(study.downloads("boundary_pages"))
-    return Store(spark, store_dir).replace(stages.BOUNDARIES, restrict(outlines, areas, "lsoa21cd"))
+    return store.replace(stages.BOUNDARIES, restrict(outlines, areas, "lsoa21cd"))
 
 
 def ingest_reference_data(
@@ -139,18 +141,24 @@ def refresh_postcode_directory(
     """Upsert newly fetched postcodes into the stored directory, and tell what happened to each."""
     study, store = Study(spark, data_dir), Store(spark, store_dir)
     name = "postcode_directory"
-    if not store.exists(name):
-        directory = geography.postcode_areas(study.table(name))
-        store.replace(name, directory.withColumnRenamed("postcode", "pcds"))
-    stored = geography.postcode_areas(store.read(name))
+    stored = geography.postcode_areas(study.stored_or_delivered(store, name))
     fetched = service_pages.layer_features(study.downloads("lookup_pages"), "postcode")
     merged = materialize(lookup_updates.upsert_postcodes(stored, fetched))
-    store.replace(name, merged.selectExpr("postcode AS pcds", "lsoa21cd"))
+    store.revise(name, merged.selectExpr("postcode AS pcds", "lsoa21cd"))
     return merged
 
 
-def _require_features(found: DataFrame, pages: DataFrame, wanted: str) -> None:
+def _report_featureless(store: Store, pages: DataFrame, kind: str) -> DataFrame:
+    failed = service_pages.featureless_pages(pages)
+    return store.report(f"featureless_{kind}_pages", f"No features on {kind} page", failed)
+
+
+def _require_features(
+    store: Store, found: DataFrame, pages: DataFrame, layer: str, wanted: str
+) -> None:
     if found.isEmpty():
-        failures = warn("Pages without features", service_pages.featureless_pages(pages))
-        errors = "; ".join(row.error for row in failures if row.error) or "none"
-        raise UnusableInputError(f"The geography service gave no {wanted}. Its errors: {errors}")
+        failed = _report_featureless(store, pages, layer)
+        error = failed.selectExpr("mode(error, true)").first()[0] or "none"
+        raise UnusableInputError(
+            f"The geography service gave no {wanted}. Its most frequent error: {error}"
+        )

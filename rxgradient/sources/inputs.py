@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rxgradient import schemas
 from rxgradient.errors import MissingTableError
 from rxgradient.sources.filesystem import FileSystem
+from rxgradient.sources.store import Store
 
 # Below this many stored bytes per core, a scan alone may leave cores without work.
 _SMALL_BYTES_PER_CORE = 16 * 1024 * 1024
@@ -18,11 +19,11 @@ _SMALL_BYTES_PER_CORE = 16 * 1024 * 1024
 def find_input(spark: SparkSession, data_dir: str, name: str) -> str:
     """The path of the input table ``name``."""
     for folder in str(data_dir).split(","):
-        files, path = FileSystem(spark, folder), f"{folder.rstrip('/')}/{name}"
-        if files.exists(f"{path}.parquet"):
-            return f"{path}.parquet"
-        if files.exists(f"{path}/_SUCCESS"):
-            return path
+        store = Store(spark, folder)
+        if store.files.exists(f"{store.path(name)}.parquet"):
+            return f"{store.path(name)}.parquet"
+        if store.exists(name):
+            return store.location(name)
     raise MissingTableError(f"The input table '{name}' is missing from {data_dir}.")
 
 

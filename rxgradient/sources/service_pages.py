@@ -47,13 +47,8 @@ def page_status(pages: DataFrame) -> DataFrame:
 
 
 def featureless_pages(pages: DataFrame) -> DataFrame:
-    """How many pages gave no features for each reason, with one page to look at."""
-    return (
-        page_status(pages)
-        .where("status != 'ok'")
-        .groupBy("status", "error")
-        .agg(*named(pages="count(*)", first_page="min(page_id)"))
-    )
+    """Every page that gave no features, with the reason and the service's error."""
+    return page_status(pages).where("status != 'ok'").select("page_id", "status", "error")
 
 
 def lookup_features(pages: DataFrame) -> DataFrame:

@@ -3,13 +3,13 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rxgradient.errors import JobError, MissingTableError
-from rxgradient.reporting import log
-from rxgradient.runtime import materialize, scratch_folder
+from rxgradient.reporting import log, warn
+from rxgradient.runtime import scratch_folder
 from rxgradient.sources.filesystem import FileSystem
 
 # How the names of data files, markers, checksums and staging folders begin.
@@ -41,7 +41,12 @@ class Store:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
-        return self.files.exists(f"{self.path(name)}/_SUCCESS")
+        return self.files.exists(f"{self.location(name)}/_SUCCESS")
+
+    def location(self, name: str) -> str:
+        """Where to read ``name``: its newest committed version, or else its own folder."""
+        versions = (f"{self._versions(name)}/{n}" for n in reversed(self._version_numbers(name)))
+        return next((v for v in versions if self.files.exists(f"{v}/_SUCCESS")), self.path(name))
 
     def names(self) -> list[str]:
         """The committed tables, in name order."""
@@ -65,7 +70,7 @@ class Store:
         self.require(name)
         schema = schema or self._written.get(name)
         reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(self.path(name))
+        return reader.parquet(self.location(name))
 
     def read_or_empty(self, name: str, schema: StructType) -> DataFrame:
         """Like :meth:`read`, but a table that does not exist yet has its columns and no rows."""
@@ -77,14 +82,36 @@ class Store:
     def replace(self, name: str, rows: DataFrame, order: Sequence[str | Column] = ()) -> DataFrame:
         """Create or replace a table, optionally sorted across its files, and read it back.
 
-        Rows that are computed from the table itself are checkpointed before it is overwritten.
+        A table that has versions, or that ``rows`` are computed from, gets a new version instead.
         """
-        if self.exists(name) and any(f"/{name}/" in file for file in rows.inputFiles()):
-            rows = materialize(rows)
+        from_itself = self.exists(name) and any(f"/{name}/" in file for file in rows.inputFiles())
+        if from_itself or self._version_numbers(name):
+            return self.revise(name, rows, order)
         self.write(name, rows.orderBy(*order) if order else rows)
         self._written[name] = rows.schema
         return self.read(name)
 
+    def revise(self, name: str, rows: DataFrame, order: Sequence[str | Column] = ()) -> DataFrame:
+        """Like :meth:`replace`, for a table that could not be built again if a stop destroyed it.
+
+        The rows first go to a new folder below ``_versions``, and readers take the newest one that
+        has committed. The table's own folder then gets a copy, for tools that expect it there.
+        """
+        number = max(self._version_numbers(name), default=0) + 1
+        _committing(rows).parquet(f"{self._versions(name)}/{number}")
+        self._written[name] = rows.schema
+        stored = self.read(name)
+        self.write(name, stored.orderBy(*order) if order else stored)
+        return stored
+
+    def report(self, name: str, title: str, rows: DataFrame) -> DataFrame:
+        """Store a list of problems in full below ``reports``, and log how it begins."""
+        reports = self.folder("reports")
+        stored = reports.replace(name, rows)
+        if warn(title, stored):
+            log.warning("%s: the whole list is in %s", title, reports.path(name))
+        return stored
+
     def write(self, name: str, rows: DataFrame, file_format: str = "parquet", **options) -> str:
         """Write ``rows`` as ``name`` in place of an earlier output, and return the path.
 
@@ -93,6 +120,15 @@ class Store:
         path = self.path(name)
         if not all(child.startswith(_SPARK_OUTPUT) for child in self.files.children(path)):
             raise JobError(f"{path} holds files that no job wrote, so it is not replaced.")
-        writer = rows.write.format(file_format).mode("overwrite").options(**options)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
+        _committing(rows).format(file_format).mode("overwrite").options(**options).save(path)
         return path
+
+    def _versions(self, name: str) -> str:
+        return f"{self.root}/_versions/{name}"
+
+    def _version_numbers(self, name: str) -> list[int]:
+        return sorted(map(int, filter(str.isdigit, self.files.children(self._versions(name)))))
+
+
+def _committing(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
