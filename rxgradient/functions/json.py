@@ -13,13 +13,15 @@ def parsed(text: str, schema: str) -> str:
 def is_object(text: str) -> str:
     """Whether ``text`` is exactly one complete JSON object.
 
-    ``from_json`` alone accepts trailing text and returns what it read before a cut. Placing the
-    text before a closing member shows whether the parser got through all of it.
+    ``from_json`` alone accepts trailing text and returns what it read before a cut. So the text
+    becomes the first of two elements of an array, and the second is a seal that the text cannot
+    contain, its own hash. Trailing text would add elements, or keep the parser from the seal.
     """
-    enclosed = f"""'{{"text":' || {text} || ',"complete":true}}'"""
+    seal = f"xxhash64({text})"
+    enclosed = f"""'[' || {text} || ',{{"seal":"' || {seal} || '"}}]'"""
     opens_object = quote(r"\A[ \t\r\n]*+\{")
-    complete = f"{parsed(enclosed, 'complete BOOLEAN')}.complete"
-    return f"(({text} RLIKE {opens_object} AND {complete}) IS TRUE)"
+    after_first = f"slice({parsed(enclosed, 'ARRAY<STRUCT<seal: STRING>>')}.seal, 2, 2)"
+    return f"(({text} RLIKE {opens_object} AND {after_first} = array(string({seal}))) IS TRUE)"
 
 
 def array_member(text: str, member: str, element: str) -> str:
