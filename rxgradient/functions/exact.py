@@ -4,8 +4,8 @@ Rates have two decimals, so their means land on rounding ties often enough to ma
 doubles would decide such ties by partitioning; here they are decided in whole numbers.
 """
 
-# Wide enough for any real measurement, and for sums over any number of them.
-MEASUREMENT = "DECIMAL(38, 14)"
+# Wide enough for any real measurement, and narrow enough that sums and rounded means still fit.
+MEASUREMENT = "DECIMAL(29, 14)"
 
 
 def whole(number: str) -> str:
@@ -61,7 +61,7 @@ def mean_rate(rate: str) -> str:
 
 def on_grid(value: str, bits: int) -> str:
     """A double rounded to a multiple of ``2 ** -bits``. Modest sums of those are exact."""
-    return f"(rint({value} * {2**bits}D) / {2**bits}D)"
+    return f"IF(abs({value}) < {2**52}D, rint({value} * {2**bits}D) / {2**bits}D, {value})"
 
 
 def stable_mean(value: str) -> str:

@@ -11,19 +11,36 @@ from rxgradient.runtime import materialize
 STATION_MONTH = ("station", "pollutant", "year", "month")
 POLLUTANTS = ("NO2", "PM25")
 
+# Outsized readings are summed in this unit, so that even the largest doubles cannot overflow.
+_OUTSIZED_UNIT = f"{2**40}D"
+
 
 def station_months(readings: DataFrame) -> DataFrame:
     """The number and exact mean of each station's readings per pollutant and month.
 
     Works on a batch or a stream. Months without a value have no row.
     """
+    return station_means(station_totals(readings))
+
+
+def station_totals(readings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The count and sum of the readings. Those too large for a decimal are summed apart."""
     period = named(year="year(reading_date)", month="month(reading_date)")
-    mean = divide_half_even("total", whole("readings"), 2)
-    return (
-        readings.groupBy("station", "pollutant", *period)
-        .agg(*named(readings="count(as_written)", total="sum(as_written)"))
-        .where("readings > 0")
-        .selectExpr(*STATION_MONTH, "readings", f"{mean} AS mean_concentration")
+    return readings.groupBy("station", "pollutant", *period, *by).agg(
+        *named(
+            readings="count(concentration)",
+            total="coalesce(sum(as_written), 0)",
+            outsized=f"sum(IF(as_written IS NULL, concentration / {_OUTSIZED_UNIT}, 0D))",
+        )
+    )
+
+
+def station_means(totals: DataFrame) -> DataFrame:
+    """:func:`station_months` from :func:`station_totals`."""
+    exact = divide_half_even("total", whole("readings"), 2)
+    nearest = f"bround(double(total) / readings + outsized / readings * {_OUTSIZED_UNIT}, 2)"
+    return totals.where("readings > 0").selectExpr(
+        *STATION_MONTH, "readings", f"IF(outsized = 0, {exact}, {nearest}) AS mean_concentration"
     )
 
 

@@ -55,8 +55,7 @@ def air_quality_with_fallback(
     """Load the 'archive' years' files and the 'current' rest apart, each with its own fallback."""
     study = Study(spark, data_dir)
     files = study.downloads("sensor_files")
-    endings = [f"endswith(file_name, {quote(f'_{year}.csv')})" for year in archive_years]
-    in_archive = " OR ".join(endings) or "false"
+    in_archive = sensor_files.of_years(archive_years)
 
     def load(name: str, chosen: str) -> DataFrame:
         stations = study.station_months(files.where(chosen))
@@ -66,7 +65,7 @@ def air_quality_with_fallback(
         concurrently(
             spark,
             lambda: load("archive", in_archive),
-            lambda: load("current", f"NOT ({in_archive})"),
+            lambda: load("current", f"NOT {in_archive}"),
         )
     )
     report("Air quality", air.provenance_counts(loads, ["load_name"]))

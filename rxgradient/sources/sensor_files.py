@@ -29,6 +29,7 @@ PREAMBLE_LINES = 4
 
 _HTML_START = quote(rf"\A{SPACE}*+<!")
 _YEAR_SUFFIX = quote(r"_[^_]*+\z")
+_STATION = f"regexp_replace(file_name, {_YEAR_SUFFIX}, '')"
 
 
 def audit_files(
@@ -43,12 +44,16 @@ def audit_files(
 
 
 def sensor_readings(
-    files: DataFrame, aliases: Aliases = POLLUTANT_ALIASES, preamble: int = PREAMBLE_LINES
+    files: DataFrame,
+    aliases: Aliases = POLLUTANT_ALIASES,
+    preamble: int = PREAMBLE_LINES,
+    with_skipped: bool = False,
 ) -> DataFrame:
     """One row per dated line and pollutant of the usable files in a batch or stream.
 
     ``concentration`` is null where the sensor gave no number. ``as_written`` holds the same value
-    as a decimal, for exact means.
+    as a decimal, for exact means, unless it is too large for that. ``with_skipped`` adds a row
+    without a reading for each unusable file, with its name and status in ``skipped``.
     """
     columns = [_column(pollutant) for pollutant in aliases]
     per_pollutant = ", ".join(
@@ -56,13 +61,13 @@ def sensor_readings(
         f" {number_text(f'get(cells, {column} - 1)')} AS number)"
         for pollutant, column in zip(aliases, columns)
     )
-    return (
+    readings = (
         _parse(files, aliases, preamble)
-        .selectExpr("* EXCEPT (data)", "explode(IF(status = 'ok', data, NULL)) AS line")
+        .selectExpr("* EXCEPT (data)", "explode_outer(IF(status = 'ok', data, NULL)) AS line")
         .selectExpr("*", "split(line, ',') AS cells")
         .selectExpr("*", f"{day_first_date('cells[0]')} AS reading_date")
-        .selectExpr("*", f"inline(IF(reading_date IS NULL, NULL, array({per_pollutant})))")
-        .where("place IS NOT NULL")
+        .selectExpr("*", f"inline_outer(IF(reading_date IS NULL, NULL, array({per_pollutant})))")
+        .where(f"place IS NOT NULL OR ({with_skipped} AND status != 'ok')")
         .selectExpr(
             "file_name",
             "station",
@@ -70,8 +75,21 @@ def sensor_readings(
             "reading_date",
             f"{finite_double('number')} AS concentration",
             f"try_cast(number AS {MEASUREMENT}) AS as_written",
+            "IF(status = 'ok', NULL, struct(file_name, status)) AS skipped",
         )
     )
+    return readings if with_skipped else readings.drop("skipped")
+
+
+def with_station(files: DataFrame) -> DataFrame:
+    """Add the ``station`` that each file's name begins with."""
+    return files.selectExpr("*", f"{_STATION} AS station")
+
+
+def of_years(years: Sequence[int | str]) -> str:
+    """SQL for whether a file's name ends in one of ``years``."""
+    endings = [f"endswith(file_name, {quote(f'_{year}.csv')})" for year in years]
+    return f"({' OR '.join(endings) or 'false'})"
 
 
 def _parse(files: DataFrame, aliases: Aliases, preamble: int) -> DataFrame:
@@ -95,7 +113,7 @@ def _parse(files: DataFrame, aliases: Aliases, preamble: int) -> DataFrame:
         files.selectExpr(
             "file_name",
             once(
-                station=f"regexp_replace(file_name, {_YEAR_SUFFIX}, '')",
+                station=_STATION,
                 is_html=f"content RLIKE {_HTML_START}",
                 lines=f"transform({filled}, line -> {csv.without_quotes('line')})",
             ),
