@@ -25,11 +25,6 @@ def records(text: str) -> str:
     return f"regexp_extract_all({text}, {quote(_RECORD)}, 0)"
 
 
-def first_record(text: str) -> str:
-    """The first of :func:`records`, or an empty text if there is none."""
-    return f"regexp_extract({text}, {quote(_RECORD)}, 0)"
-
-
 def fields(record: str) -> str:
     """The array of a record's fields, unquoted. A record without quotes is simply split."""
     written = f"regexp_extract_all(',' || {record}, {quote(f',({_QUOTED}[^,]*+)')}, 1)"

@@ -9,11 +9,12 @@ from rxgradient import schemas
 from rxgradient.defaults import MONTHS_PER_INGEST, REGION_TERMS
 from rxgradient.errors import MissingTableError, UnusableInputError
 from rxgradient.functions.sql import named
+from rxgradient.functions.text import month_key
 from rxgradient.operators import prescribing, quality
 from rxgradient.operators.prescribing import MONTHLY_SUMS, with_month_key
 from rxgradient.plans import stages
 from rxgradient.plans.study import Study
-from rxgradient.reporting import log, report, warn
+from rxgradient.reporting import log, report
 from rxgradient.runtime import materialize
 from rxgradient.sources import catalogue, folders, prescribing_files
 from rxgradient.sources.filesystem import FileSystem
@@ -36,11 +37,15 @@ LANDED_COLUMNS = (
 
 
 def latest_resources(
-    spark: SparkSession, data_dir: str, months: int = MONTHS_PER_INGEST
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    months: int = MONTHS_PER_INGEST,
 ) -> DataFrame:
     """The newest monthly CSV resources of each catalogue response, with their download address."""
     responses = Study(spark, data_dir).table("catalogue_responses")
-    warn("Catalogue response ignored", catalogue.failed_responses(responses))
+    failed = catalogue.failed_responses(responses)
+    Store(spark, store_dir).report("failed_responses", "Catalogue response ignored", failed)
     return catalogue.newest_resources(responses, months)
 
 
@@ -122,15 +127,23 @@ def backfill_months(
     """
     files = Study(spark, data_dir).downloads("prescribing_files")
     landed = MonthlyTable(Store(spark, store_dir))
-    land_files(files, landed, terms)
+    done = [name for (name,) in landed.read().select("resource_name").distinct().collect()]
+    waiting = files.where(~F.col("resource_name").isin(done))
+    rows, statuses = prescribing_files.regional_rows_and_status(waiting, terms)
+    log.info("Newly landed months: %s", ", ".join(landed.add(rows)) or "none")
 
     stored = landed.read().groupBy("resource_name").agg(*named(kept="count(*)", items="sum(items)"))
-    outcomes = prescribing_files.board_column_status(files).join(stored, "resource_name", "left")
-    return outcomes.selectExpr(
-        "resource_name",
-        "IF(kept > 0, 'landed', status) AS status",
-        "coalesce(kept, 0) AS row_count",
-        "items",
+    return (
+        files.select("resource_name")
+        .distinct()
+        .join(statuses, "resource_name", "left")
+        .join(stored, "resource_name", "left")
+        .selectExpr(
+            "resource_name",
+            "IF(kept > 0, 'landed', status) AS status",
+            "coalesce(kept, 0) AS row_count",
+            "items",
+        )
     )
 
 
@@ -139,19 +152,21 @@ def land_csv_folder(
     data_dir: str,
     store_dir: str | None = None,
     terms: Sequence[str] = REGION_TERMS,
-    quoted_line_breaks: bool = True,
 ) -> DataFrame:
-    """Land the region's records from whole monthly files, ``RESOURCE NAME.csv``, of any size."""
+    """Land the region's records from monthly CSV files of any size, and reload the raw table.
+
+    ``data_dir`` holds a file ``RESOURCE NAME.csv`` or a folder of files for each month. Headers may
+    differ from file to file. Months that are landed already are not read.
+    """
     store = Store(spark, store_dir)
     landed = MonthlyTable(store)
-    paths = {
-        name.removesuffix(".csv"): f"{data_dir}/{name}"
-        for name in FileSystem(spark, data_dir).children(data_dir)
-        if name.endswith(".csv")
-    }
-    records = prescribing_files.stored_records(spark, paths, quoted_line_breaks)
-    landed.add(prescribing_files.typed_rows(prescribing_files.in_region(records, terms)))
-    return store.replace(stages.RAW, landed.read()).select(*LANDED_COLUMNS)
+    months = _monthly_entries(spark, data_dir)
+    done = set(landed.months())
+    if waiting := [entry for entry, month in months.items() if month not in done]:
+        records = prescribing_files.stored_records(spark, data_dir, waiting, terms)
+        landed.write(prescribing_files.typed_rows(prescribing_files.in_region(records, terms)))
+    raw = _reload(store, landed, set(months.values()))
+    return raw.select("month_key", *schemas.PRESCRIBING_RECORD.names)
 
 
 def import_downloads(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -206,20 +221,40 @@ def ingest_newest(study: Study, store: Store, terms: Sequence[str], months: int)
     files = study.downloads("prescribing_files")
     chosen = files.where(F.col("resource_name").isin([resource.name for resource in resources]))
     land_files(chosen, landed, terms)
-    for month in sorted({resource.month_key for resource in resources} - set(landed.months())):
+    return _reload(store, landed, {resource.month_key for resource in resources})
+
+
+def land_files(files: DataFrame, landed: MonthlyTable, terms: Sequence[str]) -> None:
+    """Land the regional records of ``files``. Those of landed months are not even parsed."""
+    waiting = with_month_key(files).where(~F.col("month_key").isin(landed.months()))
+    written = landed.write(prescribing_files.regional_rows(waiting, terms))
+    log.info("Newly landed months: %s", ", ".join(written) or "none")
+
+
+def _monthly_entries(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The month key of each CSV file and each folder directly inside ``folder``."""
+    files = FileSystem(spark, folder)
+    if not files.exists(folder):
+        raise MissingTableError(f"The folder of monthly files, {folder}, is missing.")
+    entries = [
+        entry
+        for entry in files.children(folder)
+        if not entry.startswith(("_", "."))
+        and (entry.endswith(".csv") or files.is_folder(f"{folder}/{entry}"))
+    ]
+    listed = spark.range(1).select(F.explode(F.lit(entries).cast("array<string>")).alias("entry"))
+    key = month_key(prescribing_files.resource_name("entry"))
+    return dict(listed.selectExpr("entry", key).collect())
+
+
+def _reload(store: Store, landed: MonthlyTable, expected: set[str]) -> DataFrame:
+    """Replace the raw table by all landed months, warning of those ``expected`` in vain."""
+    for month in sorted(expected - set(landed.months())):
         log.warning(
             "Nothing was landed for %s: its files have no board columns or no regional records."
             " The next run will try it again.",
             month,
         )
-
     raw = store.replace(stages.RAW, landed.read())
     report("Loaded", quality.table_inventory({stages.RAW: raw}))
     return raw
-
-
-def land_files(files: DataFrame, landed: MonthlyTable, terms: Sequence[str]) -> None:
-    """Land the regional records of ``files``. Those of landed months are not even parsed."""
-    waiting = with_month_key(files).where(~F.col("month_key").isin(landed.months()))
-    written = landed.write(prescribing_files.regional_rows(waiting, terms))
-    log.info("Newly landed months: %s", ", ".join(written) or "none")

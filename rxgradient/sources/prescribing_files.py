@@ -1,11 +1,10 @@
 """Downloaded prescribing CSV files, whose columns change from one month to the next.
 
 Files become *records*: an array of fields, next to the positions at which that file keeps each
-column. Headers are resolved per file, not per record, and only outsized files are shuffled.
+column. Files held in a table are parsed where they are read, in one scan and without a shuffle.
 """
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +15,11 @@ from rxgradient.defaults import BOARD_COLUMN_MARKERS, REGION_TERMS
 from rxgradient.functions import csv
 from rxgradient.functions.sql import named, once, quote
 from rxgradient.functions.text import contains_any, finite_double, month_key, number_text
-from rxgradient.sources.store import empty_table
+from rxgradient.runtime import materialize
+from rxgradient.sources import csv_splits
+from rxgradient.sources.filesystem import FileSystem
 
-# A file above this size is cut into runs of records, which are spread over the cluster.
-LARGE_FILE_BYTES = 4 * 1024 * 1024
+# Records are split into fields this many at a time.
 RECORDS_PER_RUN = 5000
 
 _FILE = ("file_id", "resource_name")
@@ -33,28 +33,37 @@ def file_records(files: DataFrame) -> DataFrame:
 
 
 def stored_records(
-    spark: SparkSession, paths: Mapping[str, str], quoted_line_breaks: bool = True
+    spark: SparkSession, folder: str, entries: Sequence[str], terms: Sequence[str] | None = None
 ) -> DataFrame:
-    """The records of monthly files too large to be one row, given as ``{resource name: path}``.
+    """The records of files of any size, in or below some ``entries`` of ``folder``.
 
-    Spark's own reader streams each file, and also splits it over many tasks if the caller can
-    rule out ``quoted_line_breaks``.
+    With ``terms``, records that mention none of them anywhere are dropped during the scan.
     """
-    months = [file_records(empty_table(spark, schemas.INPUTS["prescribing_files"]))]
-    for name, path in paths.items():
-        options = {"escape": '"', "multiLine": quoted_line_breaks}
-        for header in spark.read.options(**options).csv(path).take(1):
-            lines = spark.read.options(**options).schema(_text_columns(len(header)))
-            records = lines.csv(path, header=True).select(
-                *named(
-                    file_id=f"xxhash64({quote(str(path))})",
-                    resource_name=quote(name),
-                    header=f"array({', '.join(quote(cell or '') for cell in header)})",
-                    fields="array(*)",
-                )
-            )
-            months.append(_with_layout(records))
-    return reduce(DataFrame.unionByName, months)
+    root = FileSystem(spark, folder).qualified(folder)
+    # Inside a quoted field, a quote is written twice.
+    spellings = [part for term in terms or () for part in (term, term.replace('"', '""'))]
+    wanted = "true" if terms is None else contains_any("record", dict.fromkeys(spellings))
+    found = csv_splits.headed_records(spark, [f"{root}/{entry}" for entry in entries], wanted)
+
+    depth = len([part for part in root.split("/") if part])
+    entry = _unescaped(f"array_remove(split(path, '/'), '')[{depth}]")
+    records = found.selectExpr(
+        "xxhash64(path) AS file_id",
+        once(
+            resource_name=resource_name(entry),
+            header=csv.fields("header"),
+            fields=csv.fields("record"),
+        ),
+    )
+    return _with_layout(records)
+
+
+def resource_name(entry: str) -> str:
+    """SQL for the resource behind ``NAME.csv``, the folder ``NAME`` or ``resource_name=NAME``."""
+    partition = "resource_name="
+    return f"""IF(startswith({entry}, '{partition}'),
+                  {_unescaped(f"substr({entry}, {len(partition) + 1})")},
+                  regexp_replace({entry}, '[.]csv$', ''))"""
 
 
 def in_region(records: DataFrame, terms: Sequence[str] = REGION_TERMS) -> DataFrame:
@@ -98,31 +107,30 @@ def file_layouts(files: DataFrame, terms: Sequence[str] = REGION_TERMS) -> DataF
     return per_file.agg(*named(records="sum(records)", matched_records="sum(matched)"))
 
 
-def board_column_status(files: DataFrame) -> DataFrame:
-    """Why each resource would land nothing: 'no_filter_columns' in any file, or 'no_matches'."""
-    header = csv.first_record(csv.decoded("content"))
-    has_board = contains_any("header", BOARD_COLUMN_MARKERS)
+def regional_rows_and_status(
+    files: DataFrame, terms: Sequence[str] = REGION_TERMS
+) -> tuple[DataFrame, DataFrame]:
+    """:func:`regional_rows`, and from the same pass why each resource would land nothing.
+
+    That ``status`` is 'no_filter_columns' if none of its files has any, or else 'no_matches'.
+    """
+    kept = f"filter({_SPLIT_RUN}, fields -> {_mentions('fields', terms)})"
+    runs = materialize(_runs(files).selectExpr(*_FILE, *_LAYOUT, f"{kept} AS kept"))
+    status = "IF(bool_or(size(board_at) > 0), 'no_matches', 'no_filter_columns')"
     return (
-        files.select("resource_name", *named(header=header))
-        .groupBy("resource_name")
-        .agg(*named(status=f"IF(bool_or({has_board}), 'no_matches', 'no_filter_columns')"))
+        typed_rows(runs.selectExpr(*_FILE, *_LAYOUT, "explode(kept) AS fields")),
+        runs.groupBy("resource_name").agg(*named(status=status)),
     )
 
 
 def _runs(files: DataFrame) -> DataFrame:
     """Runs of unsplit records with their file's layout; every file has at least one run."""
-    is_large = F.length("content") > LARGE_FILE_BYTES
-    spread = _cut(files.where(is_large)).repartition("file_id", "run_number")
-    return _with_layout(_cut(files.where(~is_large)).unionByName(spread))
-
-
-def _cut(files: DataFrame) -> DataFrame:
     starts = f"sequence(2, greatest(size(lines), 2), {RECORDS_PER_RUN})"
     runs = f"transform({starts}, first -> slice(lines, first, {RECORDS_PER_RUN}))"
-    return (
+    return _with_layout(
         files.selectExpr(*_FILE, once(lines=csv.records(csv.decoded("content"))))
         .selectExpr("*", f"coalesce({csv.fields('get(lines, 0)')}, array()) AS header")
-        .selectExpr(*_FILE, "header", f"posexplode({runs}) AS (run_number, run)")
+        .selectExpr(*_FILE, "header", f"explode({runs}) AS run")
     )
 
 
@@ -155,5 +163,5 @@ def _typed(text: str, column: StructField) -> str:
     return f"try_cast({text} AS {column.dataType.simpleString()})"
 
 
-def _text_columns(count: int) -> str:
-    return ", ".join(f"field_{index} STRING" for index in range(count))
+def _unescaped(text: str) -> str:
+    return f"url_decode(replace({text}, '+', '%2B'))"

@@ -23,15 +23,22 @@ def test_loose_downloads_become_inputs_for_other_jobs(spark, store, tmp_path):
         landing.import_downloads(spark, str(folder.parent), f"file:{folder.parent}/")
 
 
-def test_whole_monthly_files_are_landed_once(spark, store, tmp_path):
-    (tmp_path / "RX 2025-01.csv").write_text("ICB_CODE,ITEMS\nQNC,1\nZZZ,2\n")
-    landing.land_csv_folder(spark, str(tmp_path), store.root)
-    (tmp_path / "RX 2025-01.csv").write_text("ICB_CODE,ITEMS\nQNC,100\n")
-    (tmp_path / "RX 2025-02.csv").write_text("items,commissioner\n3,Staffordshire\n")
-
-    raw = landing.land_csv_folder(spark, str(tmp_path), store.root, quoted_line_breaks=False)
-
-    assert_rows(raw.select("month_key", "items"), [("RX_2025_01", 1), ("RX_2025_02", 3)])
+def test_whole_monthly_files_are_landed_once(spark, store, tmp_path_factory, caplog):
+    folder = tmp_path_factory.mktemp("months")
+    (folder / "RX 2025-01.csv").write_text("ICB_CODE,ITEMS\nQNC,1\nZZZ,2\n")
+    landing.land_csv_folder(spark, str(folder), store.root)
+    (folder / "RX 2025-01.csv").write_text("ICB_CODE,ITEMS\nQNC,100\n")
+    (folder / "RX 2025-02.csv").write_text("items,commissioner\n3,Staffordshire\n")
+    (folder / "RX [3] 5%+é").mkdir()
+    (folder / "RX [3] 5%+é" / "a.csv").write_text("ITEMS,ICB,NOTE\n4,qnc\n5,ZZZ,QNC")
+    (folder / "RX [3] 5%+é" / "b.csv").write_text("ICB,ITEMS\nQNC,6")
+    (folder / "RX 2025-04.csv").write_text("BOARD,ITEMS\nQNC,7\n")
+
+    raw = landing.land_csv_folder(spark, str(folder), store.root)
+
+    landed = [("RX_2025_01", 1), ("RX_2025_02", 3), ("RX__3__5__é", 4), ("RX__3__5__é", 6)]
+    assert_rows(raw.select("month_key", "items"), landed)
+    assert "Nothing was landed for RX_2025_04" in caplog.text
 
 
 def test_a_store_named_first_takes_the_place_of_the_deliveries(spark, store):

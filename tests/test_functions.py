@@ -119,7 +119,7 @@ def test_invalid_bytes_are_replaced_as_python_does(spark):
     alphabet = b"A,\x80\xbf\xc2\xe0\xa0\xed\xf0\x90\xf4\xff\xef\xbb"
     samples = [bytes(draw.choices(alphabet, k=draw.randint(0, 6))) for _ in range(2000)]
     samples += [b"\xef\xbb\xbfA", b"A\xef\xbb\xbf"]
-    expected = [sample.decode("utf-8", "replace").removeprefix("﻿") for sample in samples]
+    expected = [sample.decode("utf-8", "replace").removeprefix("\ufeff") for sample in samples]
     assert evaluate(spark, csv.decoded("x"), samples, "BINARY") == expected
 
 

@@ -2,11 +2,18 @@
 
 import datetime
 import json
+import random
 from decimal import Decimal
 
+import pytest
+from pyspark.errors import SparkRuntimeException
+
+from rxgradient.functions import csv
+from rxgradient.functions.json import is_object
 from rxgradient.operators import air
 from rxgradient.sources import catalogue, folders, prescribing_files, sensor_files, service_pages
-from tests.support import assert_rows, day, frame, sensor_file, tuples
+from rxgradient.sources.csv_splits import headed_records
+from tests.support import assert_rows, day, frame, sensor_file, settings, tuples
 
 
 def csv_files(spark, *contents: bytes):
@@ -51,8 +58,7 @@ def test_only_board_columns_decide_the_region(spark):
     assert_rows(prescribing_files.regional_rows(files).select("icb_code"), [("X",), ("zqnc7",)])
 
 
-def test_an_outsized_file_is_spread_over_tasks_and_stays_whole(spark, many_partitions, monkeypatch):
-    monkeypatch.setattr(prescribing_files, "LARGE_FILE_BYTES", 100)
+def test_a_file_of_many_runs_stays_whole(spark, monkeypatch):
     monkeypatch.setattr(prescribing_files, "RECORDS_PER_RUN", 7)
     records = b"".join(b'%d,"Q\nQNC"\n' % number for number in range(99))
     files = csv_files(spark, b"ITEMS,ICB\n" + records, b"ITEMS,ICB\n99,QNC")
@@ -60,7 +66,6 @@ def test_an_outsized_file_is_spread_over_tasks_and_stays_whole(spark, many_parti
     rows = prescribing_files.regional_rows(files)
 
     assert_rows(rows.select("items"), zip(range(100)))
-    assert rows.selectExpr("spark_partition_id()").distinct().count() > 2
     layouts = prescribing_files.file_layouts(files)
     assert_rows(layouts.select("records", "matched_records"), [(99, 99), (1, 1)])
 
@@ -76,16 +81,60 @@ def test_files_on_storage_read_like_files_in_a_table(spark, tmp_path):
     for name, content in contents.items():
         (tmp_path / name).mkdir()
         (tmp_path / name / "part.csv").write_bytes(content)
-    paths = {name: str(tmp_path / name / "part.csv") for name in contents}
 
     whole = prescribing_files.file_records(folders.prescribing_files(spark, str(tmp_path)))
-    streamed = prescribing_files.stored_records(spark, paths)
+    streamed = prescribing_files.stored_records(spark, str(tmp_path), list(contents))
 
     expected = tuples(prescribing_files.typed_rows(whole).drop("file_id"))
     assert len(expected) == 4
     assert_rows(prescribing_files.typed_rows(streamed).drop("file_id"), expected)
 
 
+@pytest.mark.parametrize("split_bytes", [37, 700, 1 << 20])
+def test_records_are_the_same_wherever_a_file_is_split(spark, tmp_path, split_bytes):
+    draw = random.Random(split_bytes)
+    fields = [b"", b"plain", b'5" pipe', b'"a,\n"', b'"\r\n\n""b"",""\n,"x']
+    fields += [b'""', b"\xff", "é".encode()]
+
+    def content(start: bytes, end: bytes) -> bytes:
+        lines = (b",".join(draw.choices(fields, k=3)) for _ in range(min(split_bytes // 4, 150)))
+        breaks = [b"\n", b"\r\n", b"\n \n"]
+        return start + b"".join(line + draw.choice(breaks) for line in lines) + end
+
+    endings = b"", b"bare", b'x,"cut', b'x,"cut\n'
+    files = [content(start, end) for start in (b"\n", b"\xef\xbb\xbf") for end in endings]
+    for number, data in enumerate([*files, b"", b"header,only"]):
+        (tmp_path / f"{number}.csv").write_bytes(data)
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        found = headed_records(spark, [str(tmp_path)], chunk_bytes=150).drop("path")
+
+    cells = frame(spark, "content BINARY", zip(files))
+    whole = cells.selectExpr(csv.records(csv.decoded("content")))
+    assert_rows(found, [(lines[0], line) for (lines,) in whole.collect() for line in lines[1:]])
+
+
+def test_a_field_too_long_to_split_is_an_error_rather_than_wrong_rows(spark, tmp_path):
+    (tmp_path / "long.csv").write_text('ICB\n"' + "line\n" * 500 + '"\nQNC\n')
+    small_splits = settings(spark, {"spark.sql.files.maxPartitionBytes": "500"})
+    with small_splits, pytest.raises(SparkRuntimeException, match="too long to be split"):
+        headed_records(spark, [str(tmp_path)], chunk_bytes=100)
+
+
+def test_a_body_is_readable_exactly_if_python_reads_it_as_an_object(spark):
+    def is_valid(text: str) -> bool:
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    body = json.dumps({"features": [{"a": '"]},', "b": [1.5, None]}], "seal": [1]})
+    tails = [',"x":1', ',"complete":true}<html>', ',{"seal":"1"}]', ",{}", *']}," \n<', "", "{}"]
+    texts = [body[:cut] + tail for cut in range(len(body) + 1) for tail in tails] + [f"[{body}]"]
+    judged = frame(spark, "body STRING", zip(texts)).selectExpr("body", is_object("body"))
+    assert_rows(judged, [(text, is_valid(text)) for text in texts])
+
+
 def test_the_newest_csv_resources_of_successful_responses(spark):
     resources = [
         {"name": "RX 2025-01", "format": "CSV", "url": "one"},
@@ -240,3 +289,15 @@ def test_station_means_hold_for_very_fine_and_very_large_readings(spark):
     files = frame(spark, "sensor_files", [("X_2025.csv", day(1), sensor_file("Date,NO2", *lines))])
     means = air.station_months(sensor_files.sensor_readings(files))
     assert_rows(means.select("month", "mean_concentration"), [(1, 0.01), (2, 0.0), (3, 9e15)])
+
+
+def test_outsized_readings_count_like_any_others(spark):
+    months = [("10", "1" + "0" * 18), ("10", "9.99e37"), ("1.7e308", "1.7e308")]
+    months.append(("1e30", "-1e30", "1"))
+    lines = [f"1-{n}-2025,{value}" for n, values in enumerate(months, 1) for value in values]
+    files = frame(spark, "sensor_files", [("X_2025.csv", day(1), sensor_file("Date,NO2", *lines))])
+    means = air.station_months(sensor_files.sensor_readings(files))
+    assert_rows(
+        means.select("month", "readings", "mean_concentration"),
+        [(1, 2, 5e17), (2, 2, 4.995e37), (3, 2, 1.7e308), (4, 3, 0.33)],
+    )
