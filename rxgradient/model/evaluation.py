@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from rxgradient.functions.sql import named
 from rxgradient.model.scoring import with_prediction
-from rxgradient.model.splits import FOLDS, hold_out_rows, with_folds
+from rxgradient.model.splits import FOLDS, TEST_SHARE, hold_out_rows, with_folds
 from rxgradient.model.training import Boosting, fit_model, fit_models
 from rxgradient.runtime import materialize
 
@@ -46,14 +46,30 @@ def predict_from_training_rows(split: DataFrame, settings: Boosting = Boosting()
     return materialize(with_prediction(split, fit_model(split.where("NOT is_test"), settings)))
 
 
+def evaluation_plan(row_count: str) -> dict[str, str]:
+    """SQL for how :func:`evaluate` scores a model of so many rows, and the sizes of its split."""
+    is_split = f"{row_count} >= {MIN_ROWS_FOR_HOLDOUT}"
+    tested = f"ceil({row_count} * {TEST_SHARE.numerator} / {TEST_SHARE.denominator})"
+    return {
+        "evaluation": f"""
+            CASE WHEN {is_split} THEN '{100 * (1 - TEST_SHARE)}/{100 * TEST_SHARE} split'
+                 WHEN {row_count} >= {FOLDS} THEN '{FOLDS}-fold CV'
+            END""",
+        "train_rows": f"IF({is_split}, {row_count} - {tested}, NULL)",
+        "test_rows": f"IF({is_split}, {tested}, NULL)",
+    }
+
+
 def evaluate(rows: DataFrame, settings: Boosting = Boosting()) -> tuple[DataFrame, DataFrame]:
     """The rows with their ``test_prediction``, if they got one, and one row of test scores."""
-    if rows.count() < MIN_ROWS_FOR_HOLDOUT:
+    count = rows.count()
+    if count < MIN_ROWS_FOR_HOLDOUT:
         tested = predict_out_of_fold(rows, settings)
     else:
         predicted = predict_from_training_rows(hold_out_rows(rows, seed=settings.seed), settings)
         tested = predicted.selectExpr("* EXCEPT (is_test)", "IF(is_test, 1, NULL) AS fold")
     per_fold = regression_metrics(tested.where("fold IS NOT NULL"), ["fold"])
-    scores = per_fold.agg(*named(r2="avg(r2)", mae_log="avg(mae_log)", mae_rate="avg(mae_rate)"))
+    means = {score: f"avg({score})" for score in ("r2", "mae_log", "mae_rate")}
+    scores = per_fold.agg(*named(**means, **evaluation_plan(f"{count}L")))
     unseen = "IF(fold IS NULL, NULL, prediction) AS test_prediction"
     return tested.selectExpr("* EXCEPT (fold, prediction)", unseen), scores

@@ -8,6 +8,9 @@ from rxgradient.operators.joins import attach
 FEATURES = ("imd19", "imd_quintile", "mean_no2", "mean_pm25")
 ROW_KEY = ("year", "month", "practice_code")
 
+# A row that has a label and every feature.
+IS_COMPLETE = " AND ".join(["items_per_1000 > -1", *(f"{name} IS NOT NULL" for name in FEATURES)])
+
 
 def feature_rows(cohort: DataFrame, screen: DataFrame) -> DataFrame:
     """Complete practice-months of the practices that the outlier ``screen`` lets through.
@@ -17,8 +20,7 @@ def feature_rows(cohort: DataFrame, screen: DataFrame) -> DataFrame:
     excluded = screen.where("excluded").select("practice_code", "drug_category")
     return (
         cohort.join(excluded, ["practice_code", "drug_category"], "left_anti")
-        .where("items_per_1000 > -1")
-        .dropna(subset=list(FEATURES))
+        .where(IS_COMPLETE)
         .selectExpr(
             "drug_category",
             *ROW_KEY,

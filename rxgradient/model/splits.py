@@ -46,6 +46,11 @@ def hold_out_practices(
 def with_folds(rows: DataFrame, folds: int = FOLDS) -> DataFrame:
     """Add ``fold``: consecutive, unshuffled blocks in order of month and practice."""
     numbered, total = with_position(rows, ROW_KEY)
+    require_rows(total, folds)
+    return numbered.selectExpr("* EXCEPT (position)", f"{tile('position', total, folds)} AS fold")
+
+
+def require_rows(total: int, folds: int = FOLDS) -> None:
+    """Fail unless there are enough rows to test a model at all."""
     if total < folds:
         raise UnusableInputError(f"Too few training rows: {total} cannot fill {folds} folds.")
-    return numbered.selectExpr("* EXCEPT (position)", f"{tile('position', total, folds)} AS fold")

@@ -1,19 +1,17 @@
-"""Fitting boosted trees with one pass over the training rows.
+"""Fitting boosted trees with MLlib, in one pass over the training rows.
 
-Histogram boosting only ever asks how many rows fall in a combination of feature bins and what
-their labels add up to. Spark computes those cells once, instead of scanning the rows again for
-each level of each tree. Quintile follows rank and air quality follows the month, so there are a
-few hundred cells per month, however many practices there are.
+Boosting on binned features only ever asks how many rows fall in a combination of bins and what
+their mean label is. Spark computes those cells once and MLlib boosts them as weighted rows, instead
+of scanning the rows again for each level of each tree.
 """
 
-from collections.abc import Iterator
+import math
 from dataclasses import dataclass
+from functools import partial
 
-import numpy as np
-import pandas as pd
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import Bucketizer, VectorAssembler
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxgradient import schemas
@@ -21,14 +19,9 @@ from rxgradient.errors import UnusableInputError
 from rxgradient.functions.exact import on_grid
 from rxgradient.functions.sql import named, quote
 from rxgradient.model.features import FEATURES
-from rxgradient.model.trees import boost
 from rxgradient.operators.joins import stack
-from rxgradient.runtime import materialize, scratch_folder
-
-# Per model and feature, the upper edge of each bin.
-Edges = dict[str, dict[str, list[float]]]
-
-_NAMED_TREES = schemas.table(schemas.table(model=schemas.TEXT), schemas.MODEL_TREES)
+from rxgradient.runtime import concurrently, materialize, scratch_folder
+from rxgradient.sources.store import empty_table
 
 # At this accuracy the sketch is exact, and so repeatable, for up to 50,000 different values.
 _EDGE_ACCURACY = 100_000
@@ -36,108 +29,47 @@ _EDGE_ACCURACY = 100_000
 # Labels are summed to this many binary places, so that row order cannot tip a tie between splits.
 _LABEL_BITS = 32
 
+_BINS = [f"{feature}_bin" for feature in FEATURES]
+
 
 @dataclass(frozen=True)
 class Boosting:
-    """How a model is fitted.
-
-    A histogram of up to ``cells_per_task`` cells is boosted within one task. A larger one stays
-    distributed and goes to MLlib, which needs a Spark job for each level of each tree. Neither
-    samples rows or features; ``seed`` is passed on to MLlib.
-    """
+    """How a model is fitted. Neither rows nor features are sampled."""
 
     trees: int = 200
     depth: int = 3
     learning_rate: float = 0.05
     seed: int = 42
     bins: int = 256
-    cells_per_task: int = 250_000
 
 
 def fit_model(rows: DataFrame, settings: Boosting = Boosting()) -> DataFrame:
     """The trees of one model of ``label``, fitted on all ``rows``."""
-    trees = fit_models(rows.withColumn("model", F.lit("rate")), "model", settings)
-    if trees.isEmpty():
-        raise UnusableInputError(
-            "There are no training rows: no ranked practice has a rate in a month with air quality."
-        )
-    return trees.drop("model")
+    return _fit(materialize(_vectors(rows)), settings)
 
 
 def fit_models(rows: DataFrame, by: str, settings: Boosting = Boosting()) -> DataFrame:
     """The trees of one model for each of the few values of ``by``, all fitted side by side."""
-    vectors = materialize(
-        rows.groupBy(*named(model=f"string({by})"), *FEATURES).agg(
-            *named(row_count="count(*)", label_sum=f"sum({on_grid('label', _LABEL_BITS)})")
-        )
-    )
-    edges = _bin_edges(vectors, settings.bins)
-    cells = materialize(_histogram(vectors, edges))
+    spark, kind = rows.sparkSession, rows.schema[by].dataType
+    vectors = materialize(_vectors(rows, by))
 
-    sizes = cells.groupBy("model").count().collect()
-    large = [model for model, size in sizes if size > settings.cells_per_task]
-    fitted = [_boost_in_tasks(cells.where(~F.col("model").isin(large)), edges, settings)]
-    fitted += [_boost_with_mllib(cells, model, edges, settings) for model in large]
-    key = f"CAST(model AS {rows.schema[by].dataType.simpleString()}) AS {by}"
-    return materialize(stack(fitted).selectExpr(key, "tree_id", "nodes"))
+    def fit(value: object) -> DataFrame:
+        trees = _fit(vectors.where(F.col(by) == value), settings)
+        return trees.select(F.lit(value).cast(kind).alias(by), "*")
 
-
-def _bin_edges(vectors: DataFrame, bins: int) -> Edges:
-    """Cut each feature's different values into at most ``bins`` equally long runs."""
-    shares = f"array({', '.join(f'{step / bins!r}D' for step in range(1, bins + 1))})"
-    quantiles = (
-        vectors.unpivot("model", list(FEATURES), "feature", "value")
-        .distinct()
-        .groupBy("model", "feature")
-        .agg(*named(edges=f"array_distinct(percentile_approx(value, {shares}, {_EDGE_ACCURACY}))"))
-    )
-    edges: Edges = {}
-    for row in quantiles.collect():
-        edges.setdefault(row.model, {})[row.feature] = row.edges
-    return edges
+    fits = [partial(fit, value) for (value,) in vectors.select(by).distinct().collect()]
+    if not fits:
+        return empty_table(spark, schemas.table(schemas.table(**{by: kind}), schemas.MODEL_TREES))
+    return stack(concurrently(spark, *fits))
 
 
-def _histogram(vectors: DataFrame, edges: Edges) -> DataFrame:
-    """Row count and label sum per model and combination of bin numbers."""
+def _vectors(rows: DataFrame, *by: str) -> DataFrame:
+    sums = named(row_count="count(*)", label_sum=f"sum({on_grid('label', _LABEL_BITS)})")
+    return rows.groupBy(*by, *FEATURES).agg(*sums)
 
-    def to_bins(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for model, part in batch.groupby("model"):
-                bins = {name: np.searchsorted(edges[model][name], part[name]) for name in FEATURES}
-                yield part.assign(**bins)
-
-    return (
-        vectors.mapInPandas(to_bins, vectors.schema)
-        .groupBy("model", *FEATURES)
-        .agg(*named(row_count="double(sum(row_count))", label_sum="sum(label_sum)"))
-    )
 
-
-def _boost_in_tasks(cells: DataFrame, edges: Edges, settings: Boosting) -> DataFrame:
-    shape = (settings.trees, settings.depth, settings.learning_rate)
-
-    def fit(histogram: pd.DataFrame) -> pd.DataFrame:
-        ordered = histogram.sort_values(list(FEATURES))
-        model = ordered["model"].iloc[0]
-        trees = boost(
-            ordered[list(FEATURES)].to_numpy(int),
-            ordered["row_count"].to_numpy(),
-            ordered["label_sum"].to_numpy(),
-            {name: edges[model][name] for name in FEATURES},
-            *shape,
-        )
-        rows = [(model, tree_id, nodes) for tree_id, nodes in enumerate(trees, start=1)]
-        return pd.DataFrame(rows, columns=["model", "tree_id", "nodes"])
-
-    # Histograms are too small to earn a partition each, but their fits should run side by side.
-    spread = cells.repartition(max(1, 2 * len(edges) - 1), "model")
-    return spread.groupBy("model").applyInPandas(fit, _NAMED_TREES)
-
-
-def _boost_with_mllib(cells: DataFrame, model: str, edges: Edges, settings: Boosting) -> DataFrame:
-    spark = cells.sparkSession
-    own = cells.where(F.col("model") == model)
-    weighted = own.selectExpr("*", "label_sum / row_count AS label")
+def _fit(vectors: DataFrame, settings: Boosting) -> DataFrame:
+    edges = _bin_edges(vectors, settings.bins)
     learner = GBTRegressor(
         weightCol="row_count",
         maxIter=settings.trees,
@@ -147,12 +79,48 @@ def _boost_with_mllib(cells: DataFrame, model: str, edges: Edges, settings: Boos
         maxBins=settings.bins,
         seed=settings.seed,
     )
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    return _tree_table(vectors.sparkSession, learner.fit(_cells(vectors, edges)), edges)
+
+
+def _bin_edges(vectors: DataFrame, bins: int) -> list[list[float]]:
+    """Per feature, the upper edges of at most ``bins`` equal runs of its different values."""
+    shares = f"array({', '.join(f'{step / bins!r}D' for step in range(1, bins + 1))})"
+    quantiles = (
+        vectors.unpivot([], list(FEATURES), "feature", "value")
+        .distinct()
+        .groupBy("feature")
+        .agg(*named(edges=f"array_distinct(percentile_approx(value, {shares}, {_EDGE_ACCURACY}))"))
+    )
+    edges = dict(quantiles.collect())
+    if not edges:
+        raise UnusableInputError(
+            "There are no training rows: no ranked practice has a rate in a month with air quality."
+        )
+    return [edges[feature] for feature in FEATURES]
+
+
+def _cells(vectors: DataFrame, edges: list[list[float]]) -> DataFrame:
+    """The row count and mean label of each combination of bin numbers, in a repeatable order."""
+    # A bucket leaves out its upper bound, whereas a bin includes its edge.
+    bounds = [[-math.inf, *(math.nextafter(e, math.inf) for e in own), math.inf] for own in edges]
+    binned = Bucketizer(splitsArray=bounds, inputCols=list(FEATURES), outputCols=_BINS)
+    means = named(row_count="double(sum(row_count))", label="sum(label_sum) / sum(row_count)")
+    cells = materialize(binned.transform(vectors).groupBy(*_BINS).agg(*means).orderBy(*_BINS))
+    # Bucketizer marks its output as categories, but the trees must see ordered numbers.
+    for name in _BINS:
+        cells = cells.withMetadata(name, {"ml_attr": {"type": "numeric"}})
+    return VectorAssembler(inputCols=_BINS, outputCol="features").transform(cells)
+
+
+def _tree_table(
+    spark: SparkSession, model: GBTRegressionModel, edges: list[list[float]]
+) -> DataFrame:
+    """A model's trees in the layout of ``model_trees``, splitting on values instead of bins."""
     saved = scratch_folder(spark, "mllib-model")
-    learner.fit(assembler.transform(weighted)).save(saved)
+    model.save(saved)
 
     names = f"array({', '.join(map(quote, FEATURES))})"
-    per_feature = (", ".join(f"{edge!r}D" for edge in edges[model][name]) for name in FEATURES)
+    per_feature = (", ".join(f"{edge!r}D" for edge in own) for own in edges)
     thresholds = f"array({', '.join(f'array({values})' for values in per_feature)})"
     last_left = "int(get(split.leftCategoriesOrThreshold, 0))"
     node = f"""struct(
@@ -164,10 +132,10 @@ def _boost_with_mllib(cells: DataFrame, model: str, edges: Edges, settings: Boos
         IF(leftChild = -1, prediction * weight, NULL) AS leaf_value,
         bigint(rint(impurityStats[0])) AS cover)"""
     weights = spark.read.parquet(f"{saved}/treesMetadata").toDF("treeID", "metadata", "weight")
-    return (
+    return materialize(
         spark.read.parquet(f"{saved}/data")
         .join(weights, "treeID")
         .selectExpr("nodeData.*", "weight", "treeID")
-        .groupBy(*named(model=quote(model), tree_id="bigint(treeID + 1)"))
+        .groupBy(*named(tree_id="bigint(treeID + 1)"))
         .agg(*named(nodes=f"sort_array(collect_list({node}))"))
     )

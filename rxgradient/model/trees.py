@@ -1,7 +1,6 @@
 """Array arithmetic on regression trees, for use inside tasks.
 
-Spark has reduced the rows before they get here: :func:`boost` sees the cells of a histogram, and
-:class:`Ensemble` sees batches of different feature vectors.
+Spark has reduced the rows to batches of different feature vectors before they get here.
 """
 
 import math
@@ -22,59 +21,6 @@ Tree = Sequence[Mapping]
 _ROWS_TIMES_LEAVES = 500_000
 
 
-def boost(
-    bins: np.ndarray,
-    counts: np.ndarray,
-    label_sums: np.ndarray,
-    edges: Mapping[str, Sequence[float]],
-    trees: int,
-    depth: int,
-    learning_rate: float,
-) -> Iterator[Tree]:
-    """Squared-error boosting on cells, each given by its bins, row count and sum of labels.
-
-    ``edges`` holds the upper edge of each feature's bins. The first tree includes the mean label,
-    where boosting starts.
-    """
-    features = list(edges)
-    width = int(bins.max()) + 1
-    slots = bins + width * np.arange(len(features))
-    start = label_sums.sum() / counts.sum()
-    residuals = label_sums - start * counts
-
-    def left_of_each_split(cells: np.ndarray, values: np.ndarray) -> np.ndarray:
-        weights = np.repeat(values[cells], len(features))
-        per_bin = np.bincount(slots[cells].ravel(), weights, width * len(features))
-        return per_bin.reshape(len(features), width).cumsum(axis=1)
-
-    def grow(nodes: list[dict], cells: np.ndarray, levels: int, offset: float) -> int:
-        cover = counts[cells].sum()
-        mean = residuals[cells].sum() / cover
-        node = {"node": len(nodes), "cover": int(cover)}
-        nodes.append(node)
-        if levels:
-            rows = left_of_each_split(cells, counts)
-            excess = left_of_each_split(cells, residuals) - mean * rows
-            balance = rows * (cover - rows)
-            gain = np.divide(excess**2, balance, out=np.zeros_like(excess), where=balance > 0)
-            feature, last_left = np.unravel_index(gain.argmax(), gain.shape)
-            if gain[feature, last_left] > 1e-20:
-                left = bins[cells, feature] <= last_left
-                node["feature"] = features[feature]
-                node["threshold"] = edges[features[feature]][last_left]
-                node["left_node"] = grow(nodes, cells[left], levels - 1, offset)
-                node["right_node"] = grow(nodes, cells[~left], levels - 1, offset)
-                return node["node"]
-        node["leaf_value"] = offset + learning_rate * mean
-        residuals[cells] -= learning_rate * mean * counts[cells]
-        return node["node"]
-
-    for index in range(trees):
-        nodes: list[dict] = []
-        grow(nodes, np.arange(len(counts)), depth, start if index == 0 else 0.0)
-        yield nodes
-
-
 class Ensemble:
     """Trees flattened into their leaves.
 

@@ -36,11 +36,17 @@ def many_partitions(spark):
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, inputs):
+def options() -> dict[str, dict]:
+    """Arguments for the jobs of ``results``, by job name. A module may override it."""
+    return {}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, inputs, options):
     """The ``job`` of each selected test of a module, a few at a time: one leaves cores idle."""
 
     def run(name: str):
-        return jobs()[name](spark, inputs).toArrow()
+        return jobs()[name](spark, inputs, **options.get(name, {})).toArrow()
 
     selected = [item for item in request.session.items if item.module is request.module]
     names = dict.fromkeys(item.callspec.params["job"] for item in selected)

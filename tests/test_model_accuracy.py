@@ -2,27 +2,30 @@
 
 import pytest
 
-import __spark_entry__ as registry
 from tests.support import data_folder
 from tests.test_open_results import assert_fits, quintile_means, squared_error, with_features
 
 
+@pytest.fixture(scope="module")
+def inputs() -> str:
+    return data_folder("sf0.1")
+
+
 @pytest.fixture
-def run(spark):
-    inputs = data_folder("sf0.1")
-    return lambda name: with_features(registry.queries()[name](spark, inputs).toPandas(), inputs)
+def rows(results, inputs, job):
+    return with_features(results[job].result().to_pandas(), inputs)
 
 
-def test_unseen_practices_are_predicted_better_than_by_the_mean(run):
-    rows = run("evaluate_on_unseen_practices")
+@pytest.mark.parametrize("job", ["evaluate_on_unseen_practices"])
+def test_unseen_practices_are_predicted_better_than_by_the_mean(rows):
     tested, trained = rows[rows.is_test], rows[~rows.is_test]
     assert rows.practice_code.nunique() >= 300
     assert squared_error(tested, tested.prediction) < squared_error(tested, trained.label.mean())
     assert_fits(trained)
 
 
-def test_held_out_rows_are_predicted_better_than_by_quintile_means(run):
-    rows = run("train_and_explain_model")
+@pytest.mark.parametrize("job", ["train_and_explain_model"])
+def test_held_out_rows_are_predicted_better_than_by_quintile_means(rows):
     tested, trained = rows[rows.test_prediction.notna()], rows[rows.test_prediction.isna()]
     assert len(rows) >= 3000
     baseline = squared_error(tested, quintile_means(trained, tested))
@@ -30,5 +33,6 @@ def test_held_out_rows_are_predicted_better_than_by_quintile_means(run):
     assert_fits(rows)
 
 
-def test_the_row_holdout_is_even_over_quintiles(run):
-    assert run("holdout_split").groupby("imd_quintile").test_by_row.mean().between(0.14, 0.26).all()
+@pytest.mark.parametrize("job", ["holdout_split"])
+def test_the_row_holdout_is_even_over_quintiles(rows):
+    assert rows.groupby("imd_quintile").test_by_row.mean().between(0.14, 0.26).all()

@@ -4,6 +4,7 @@ import pytest
 
 from rxgradient import statements
 from rxgradient.cli import jobs
+from rxgradient.model.training import Boosting
 from tests.support import assert_table, stated
 from tests.untidy import write_untidy_inputs
 
@@ -13,6 +14,12 @@ def inputs(tmp_path_factory) -> str:
     return write_untidy_inputs(tmp_path_factory.mktemp("untidy"))
 
 
+@pytest.fixture(scope="module")
+def options() -> dict[str, dict]:
+    """The full run's rows do not depend on its model, whose accuracy is tested elsewhere."""
+    return {"regional_full_run": {"settings": Boosting(trees=5)}}
+
+
 @pytest.mark.parametrize("job", [name for name in jobs() if name in statements.names()])
 def test_job_matches_its_statement(results, inputs, job):
     expected = stated(inputs, job)
