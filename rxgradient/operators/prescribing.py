@@ -156,8 +156,8 @@ def monthly_rates(monthly: DataFrame, list_sizes: DataFrame | None = None) -> Da
     """Add ``est_list_size`` and ``items_per_1000`` to monthly totals.
 
     Sizes are estimated from the totals themselves, which makes a rate the category's share of its
-    practice's prescribing. Pass registered ``list_sizes`` (``practice_code``, ``est_list_size``)
-    for rates per real patient.
+    practice's prescribing, unless ``list_sizes`` (``practice_code``, ``est_list_size``) are given.
+    For counts of real patients, see :func:`registered_rates`.
     """
     if list_sizes is None:
         return with_rate(_with_estimated_size(monthly))
@@ -174,6 +174,31 @@ def prescribing_rates(rows: DataFrame, months: int = ASSUMED_MONTHS) -> DataFram
     return monthly_rates(monthly_prescribing(rows), estimate_list_sizes(rows, months))
 
 
+def registered_rates(
+    monthly: DataFrame, counts: DataFrame, default_list_size: int = DEFAULT_LIST_SIZE
+) -> DataFrame:
+    """Add ``count_id``, ``list_size`` and ``items_per_1000`` from the patient count in force.
+
+    That is the practice's latest usable count up to the row's month, in its last published version;
+    without one the size is the default. Counts are first reduced to one per practice and month,
+    each valid until the next, so the join never multiplies rows.
+    """
+    usable = counts.where("practice_code IS NOT NULL AND patients >= 0")
+    final = usable.groupBy(*named(counted="practice_code", since="struct(year, month)")).agg(
+        *named(final="max(struct(published_at, count_id, patients))")
+    )
+    periods = final.selectExpr(
+        "*", "final.*", "lead(since) OVER (PARTITION BY counted ORDER BY since) AS till"
+    )
+    in_force = """
+        practice_code = counted AND year IS NOT NULL AND month IS NOT NULL
+        AND since <= struct(year, month) AND (till IS NULL OR struct(year, month) < till)"""
+    sized = monthly.join(periods, F.expr(in_force), "left").select(
+        *monthly.columns, "count_id", *named(list_size=f"coalesce(patients, {default_list_size})")
+    )
+    return sized.selectExpr("*", f"{per_thousand('items', 'bigint(list_size)')} AS items_per_1000")
+
+
 def observed_months(rows: DataFrame) -> int:
     """How many different months the rows were prescribed in."""
     periods = with_period(rows.select("year_month").distinct())

@@ -50,3 +50,9 @@ def rates_over_observed_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return prescribing.prescribing_rates(rows, months).selectExpr(
         *prescribing.MONTHLY_KEY, "items", "est_list_size", "items_per_1000", f"{months} AS months"
     )
+
+
+def rates_per_registered_patient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly items per 1,000 registered patients, by the list size in force in each month."""
+    study = Study(spark, data_dir)
+    return prescribing.registered_rates(study.monthly(), study.table("registered_patients"))

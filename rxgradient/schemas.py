@@ -87,6 +87,9 @@ INPUTS = {
     "sensor_files": table(file_name=TEXT, fetched_at=TIME, content=TEXT),
     "air_fallback": table(station=TEXT, pollutant=TEXT, year=INT, month=INT, concentration=DOUBLE),
     "model_trees": MODEL_TREES,
+    "registered_patients": table(
+        count_id=LONG, practice_code=TEXT, year=INT, month=INT, patients=INT, published_at=TIME
+    ),
 }
 
 # Source columns outside the declared layout are kept by name in ``other_columns``, so months with
@@ -140,3 +143,15 @@ PROXY_FACTS = table(
 )
 
 QUINTILE_RATES = table(imd_quintile=INT, drug_category=TEXT, avg_rate=DOUBLE)
+
+PANELS = table(
+    panel=TEXT,
+    drug_category=TEXT,
+    item=TEXT,
+    year=INT,
+    month=INT,
+    label=TEXT,
+    value=DOUBLE,
+    band=INT,
+    imd19=INT,
+)

@@ -103,4 +103,15 @@ def write_untidy_inputs(folder: Path, seed: int = 0) -> str:
         sensor_files=[(f"S_{n % 3}_{2022 + n}.csv", day(1), readings()) for n in range(8)],
         air_fallback=[("Stand-in", "NO2", 2025, 1, 20.5)],
         model_trees=[(5, stump), (-1, [(0, *[None] * 4, 0.25, 9)])],
+        registered_patients=[
+            (
+                n,
+                code([f"P{draw.randrange(30)}"]),
+                draw.choice([2024, 2025, 2025]),
+                draw.randint(1, 3),
+                draw.choice([None, -1, 0, 800, 1600, 7001]),
+                day(draw.randint(1, 2)),
+            )
+            for n in range(200)
+        ],
     )
