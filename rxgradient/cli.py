@@ -99,7 +99,8 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
     elif isinstance(default, bool):
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
     elif isinstance(default, tuple):
-        command.add_argument(flag, nargs="+", type=type(default[0]), default=default, help=hint)
+        kind = type(default[0]) if default else str
+        command.add_argument(flag, nargs="+", type=kind, default=default, help=hint)
     else:
         kind = str if default is None else type(default)
         command.add_argument(flag, type=kind, default=default, help=hint)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rxgradient import schemas
 from rxgradient.operators.deprivation import overall_context
+from rxgradient.operators.prescribing import estimate_list_sizes, monthly_rates, with_rate
 
 
 def with_practice(monthly: DataFrame, practices: DataFrame) -> DataFrame:
@@ -26,18 +27,24 @@ def with_air(monthly: DataFrame, air: DataFrame) -> DataFrame:
     return monthly.join(F.broadcast(possible), ["year", "month"], "left")
 
 
-def monthly_facts(rates: DataFrame, practices: DataFrame, air: DataFrame) -> DataFrame:
-    """The fact table, with each practice's own area, rank and quintile."""
-    context = practices.select("organisation_code", "lsoa21cd", "imd19", "imd_quintile")
-    return with_air(with_practice(rates, context), air).select(*schemas.FACTS.names)
+def monthly_facts(totals: DataFrame, practices: DataFrame, air: DataFrame) -> DataFrame:
+    """The fact table: monthly totals with their practice's list size, area, rank and quintile."""
+    rates = with_rate(with_practice(totals, practices.drop("postcode")))
+    return with_air(rates, air).select(*schemas.FACTS.names)
 
 
-def proxy_facts(rates: DataFrame, areas: DataFrame, air: DataFrame) -> DataFrame:
+def restate_air(facts: DataFrame, air: DataFrame) -> DataFrame:
+    """Facts of either edition with the figures of ``air``; a month that it lacks gets nulls."""
+    return with_air(facts.drop(*schemas.AIR_COLUMNS.names), air).select(*facts.columns)
+
+
+def proxy_facts(totals: DataFrame, areas: DataFrame, air: DataFrame) -> DataFrame:
     """The fact table for when practices cannot be located: one deprivation context for all.
 
     The context is taken over the rows of ``areas``; without any, there are no facts.
     """
     context = overall_context(areas).first()
+    rates = monthly_rates(totals, estimate_list_sizes(totals))
     overall = rates.where(F.lit(context.area_rows > 0)).withColumns(
         {
             "imd_quintile": F.lit(context.imd_quintile).cast("int"),

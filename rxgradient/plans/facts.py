@@ -1,13 +1,17 @@
-"""Jobs that build the fact table, in its proxy and its final edition."""
+"""Jobs that build the fact table, in its proxy and its final edition, and restate its air."""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rxgradient.operators import deprivation, facts, prescribing, quality
+from rxgradient.operators import air, deprivation, facts, prescribing, quality
+from rxgradient.operators.joins import restrict
 from rxgradient.plans import stages
 from rxgradient.plans.study import Study
 from rxgradient.reporting import report
-from rxgradient.runtime import concurrently
-from rxgradient.sources import service_pages
+from rxgradient.runtime import concurrently, materialize_lookup
+from rxgradient.sources import sensor_files, service_pages
 from rxgradient.sources.store import Store
 
 
@@ -16,26 +20,18 @@ def build_monthly_facts(
 ) -> DataFrame:
     """Store monthly rates per practice and category, with its deprivation and the month's air."""
     study = Study(spark, data_dir)
-    practices = prescribing.practice_sizes(study.rows)
-    ranks = deprivation.area_ranks(study.table("deprivation"), study.table("area_crosswalk"))
-    rates, placed, monthly_air = concurrently(
-        spark,
-        lambda: stages.fact_rates(study.rows),
-        lambda: stages.place_practices(practices, study.table("postcode_directory"), ranks),
-        lambda: study.air,
-    )
-    return stages.store_monthly_facts(Store(spark, store_dir), rates, placed, monthly_air)
+    return rebuild_facts(study, Store(spark, store_dir), study.rows)
+
+
+def rebuild_facts(study: Study, store: Store, rows: DataFrame) -> DataFrame:
+    """:func:`build_monthly_facts` for any prescribing ``rows``, which are scanned once."""
+    return stages.store_monthly_facts(store, *_ingredients(study, rows, stages.place_practices))
 
 
 def store_plain_facts(study: Study, store: Store) -> DataFrame:
     """The table of :func:`build_monthly_facts`, for jobs that make their own report of it."""
-    rates, practices, monthly_air = concurrently(
-        study.spark,
-        lambda: stages.fact_rates(study.rows),
-        study.practice_deprivation,
-        lambda: study.air,
-    )
-    return stages.store_facts(store, facts.monthly_facts(rates, practices, monthly_air))
+    ingredients = _ingredients(study, study.rows, stages.practice_context)
+    return stages.store_facts(store, facts.monthly_facts(*ingredients))
 
 
 def build_proxy_facts(
@@ -44,13 +40,55 @@ def build_proxy_facts(
     """Store the facts with one overall deprivation context, for when practices are not located."""
     study, store = Study(spark, data_dir), Store(spark, store_dir)
     names = service_pages.area_names(study.downloads("boundary_pages"))
-    _, rates, areas, monthly_air = concurrently(
+    classified = prescribing.enrich(study.rows)
+    totals, areas, monthly_air = concurrently(
         spark,
-        lambda: store.replace(stages.CLASSIFIED, prescribing.enrich(study.rows)),
-        lambda: stages.fact_rates(study.rows),
+        lambda: stages.monthly_totals(store.replace(stages.CLASSIFIED, classified)),
         lambda: stages.store_area_summary(store, study.crosswalked(), names),
         lambda: study.air,
     )
-    stored = stages.store_facts(store, facts.proxy_facts(rates, areas, monthly_air))
+    stored = stages.store_facts(store, facts.proxy_facts(totals, areas, monthly_air))
     report("Stored", quality.table_inventory({name: store.read(name) for name in store.names()}))
     return stored
+
+
+def replace_air_quality(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    stations: Sequence[str] | DataFrame = (),
+    years: Sequence[int | str] = (),
+) -> DataFrame:
+    """Load air quality from chosen stations and file years, and restate the stored facts with it.
+
+    An empty list stands for all stations or years; many stations can be given as a table with the
+    column ``station``. Only the facts' four air columns change, and placeholders remain only if
+    the chosen files give no concentration at all.
+    """
+    study, store = Study(spark, data_dir), Store(spark, store_dir)
+    stored = store.read(stages.FACTS)
+    files = sensor_files.with_station(study.downloads("sensor_files"))
+    if years:
+        files = files.where(sensor_files.of_years(years))
+    if not isinstance(stations, DataFrame) and stations:
+        stations = spark.range(1).select(F.explode(F.lit(list(stations))).alias("station"))
+    if isinstance(stations, DataFrame):
+        absent = stations.select("station").subtract(files.select("station"))
+        store.report("stations_without_files", "No sensor file", absent)
+        files = restrict(files, materialize_lookup(stations.select("station")), "station")
+    loaded = stages.store_air_quality(store, files, study.table("air_fallback"))
+    return stages.store_facts(store, facts.restate_air(stored, air.air_by_month(loaded)))
+
+
+def _ingredients(
+    study: Study, rows: DataFrame, place: Callable[..., DataFrame]
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The monthly totals of ``rows``, their practices as ``place`` locates them, and the air."""
+
+    def total_and_place() -> tuple[DataFrame, DataFrame]:
+        totals = stages.monthly_totals(rows)
+        ranks = deprivation.area_ranks(study.table("deprivation"), study.table("area_crosswalk"))
+        return totals, place(totals, study.table("postcode_directory"), ranks)
+
+    (totals, practices), monthly_air = concurrently(study.spark, total_and_place, lambda: study.air)
+    return totals, practices, monthly_air

@@ -12,6 +12,7 @@ from rxgradient.errors import JobError, UnusableInputError
 from rxgradient.model.training import Boosting
 from rxgradient.operators import air, deprivation, facts, geography, inequality, prescribing
 from rxgradient.plans import stages
+from rxgradient.plans.facts import rebuild_facts
 from rxgradient.plans.landing import ingest_newest
 from rxgradient.plans.study import Study
 from rxgradient.reporting import log
@@ -48,10 +49,10 @@ class RegionalRun:
             (self.practices, self.area_summary),
             (self.proxy_facts,),
             (self.final_facts,),
-            (self.analysis, self.model),
         )
         for phase in phases:
             concurrently(self.store.spark, *(partial(self._once, stage) for stage in phase))
+        concurrently(self.store.spark, partial(self._once, self.analysis), self._model_if_possible)
         return self.store.read(stages.FACTS, schemas.FACTS)
 
     def raw_rows(self) -> None:
@@ -75,31 +76,35 @@ class RegionalRun:
 
     def proxy_facts(self) -> None:
         areas = self.store.read(stages.AREA_SUMMARY)
-        stages.store_facts(self.store, facts.proxy_facts(self._rates, areas, self._air()))
+        stages.store_facts(self.store, facts.proxy_facts(self._totals, areas, self._air()))
 
     def final_facts(self) -> None:
+        self.store.require(stages.PRACTICES)
         crosswalked = self.store.read(stages.DEPRIVATION)
         placed = stages.place_practices(
-            self.store.read(stages.PRACTICES),
+            self._totals,
             self.study.table("postcode_directory"),
             deprivation.area_ranks(crosswalked, crosswalked),
         )
-        stages.store_monthly_facts(self.store, self._rates, placed, self._air())
+        stages.store_monthly_facts(self.store, self._totals, placed, self._air())
 
     def analysis(self) -> None:
         stages.store_analysis(self.store)
 
     def model(self) -> None:
-        """Fit the model if the region has the rows for one; the findings do not depend on it."""
         rates = facts.select_facts(self.store.read(stages.FACTS, schemas.FACTS), FOCUS_CATEGORY)
+        stages.store_model(self.store, rates, self.settings)
+
+    def _model_if_possible(self) -> None:
+        """The findings stand without a model, so too few rows only leave that stage unfinished."""
         try:
-            stages.store_model(self.store, rates, self.settings)
+            self._once(self.model)
         except UnusableInputError as too_few_rows:
-            log.warning("No model was saved. %s", too_few_rows)
+            log.warning("No model was saved; the next run will try again. %s", too_few_rows)
 
     @cached_property
-    def _rates(self) -> DataFrame:
-        return stages.fact_rates(self.store.read(stages.RAW))
+    def _totals(self) -> DataFrame:
+        return stages.monthly_totals(self.store.read(stages.RAW))
 
     def _air(self) -> DataFrame:
         return air.air_by_month(self.store.read(stages.AIR_QUALITY))
@@ -146,17 +151,15 @@ def monthly_refresh(
     A new month changes list sizes and can move quintile edges, so past rows change too.
     """
     study, store = Study(spark, data_dir), Store(spark, store_dir)
-
-    def land_and_place() -> DataFrame:
-        loaded = prescribing.filter_region(study.rows, terms)
-        MonthlyTable(store).add(prescribing.with_month_key(loaded))
-        practices = stages.store_practices(store, ingest_newest(study, store, terms, months))
-        ranks = deprivation.area_ranks(study.table("deprivation"), study.table("area_crosswalk"))
-        return stages.place_practices(practices, study.table("postcode_directory"), ranks)
-
-    placed, monthly_air = concurrently(spark, land_and_place, lambda: study.air)
-    rates = stages.fact_rates(store.read(stages.RAW))
-    return stages.store_monthly_facts(store, rates, placed, monthly_air).select(
+    loaded = prescribing.filter_region(study.rows, terms)
+    MonthlyTable(store).add(prescribing.with_month_key(loaded))
+    rows = ingest_newest(study, store, terms, months)
+    _, rebuilt = concurrently(
+        spark,
+        lambda: stages.store_practices(store, rows),
+        lambda: rebuild_facts(study, store, rows),
+    )
+    return rebuilt.select(
         *prescribing.MONTHLY_KEY,
         "items",
         "est_list_size",

@@ -10,7 +10,7 @@ from rxgradient import schemas
 from rxgradient.defaults import FOCUS_CATEGORY
 from rxgradient.errors import UnusableInputError
 from rxgradient.functions.sql import named
-from rxgradient.model import evaluation, features, scoring
+from rxgradient.model import evaluation, features, scoring, splits
 from rxgradient.model.training import Boosting, fit_model
 from rxgradient.operators import (
     air,
@@ -23,10 +23,10 @@ from rxgradient.operators import (
     quality,
 )
 from rxgradient.operators.joins import attach
-from rxgradient.reporting import report, warn
+from rxgradient.reporting import report
 from rxgradient.runtime import concurrently, materialize
 from rxgradient.sources.exports import export_csv
-from rxgradient.sources.sensor_files import audit_files, sensor_readings
+from rxgradient.sources.sensor_files import sensor_readings
 from rxgradient.sources.store import Store
 
 RAW = "prescribing"
@@ -43,6 +43,7 @@ MODEL = "rate_model"
 MODEL_SUMMARY = "model_summary"
 ATTRIBUTIONS = "model_attributions"
 IMPORTANCE = "model_importance"
+PROVENANCE = "findings_provenance"
 
 
 def store_practices(store: Store, rows: DataFrame) -> DataFrame:
@@ -60,25 +61,22 @@ def store_crosswalked(store: Store, ranks: DataFrame, crosswalk: DataFrame) -> D
     concurrently(
         store.spark,
         lambda: report("Crosswalk", quality.match_counts("crosswalk", stored, "lsoa21cd")),
-        lambda: warn("No 2021 code", store.folder("reports").replace("unmatched_areas", unmatched)),
+        lambda: store.report("unmatched_areas", "No 2021 code", unmatched),
     )
     return stored
 
 
 def store_air_quality(store: Store, files: DataFrame, fallback: DataFrame) -> DataFrame:
-    """Replace the monthly station means, and list the files that had to be skipped."""
-
-    def load() -> DataFrame:
-        measured = air.station_months(sensor_readings(files))
-        stored = store.replace(AIR_QUALITY, air.with_fallback(measured, fallback))
-        report("Air quality", air.provenance_counts(stored))
-        return stored
-
-    def list_skipped() -> None:
-        skipped = audit_files(files).select("file_name", "status").where("status != 'ok'")
-        warn("Sensor file skipped", store.folder("reports").replace("skipped_files", skipped))
-
-    return concurrently(store.spark, load, list_skipped)[0]
+    """Replace the monthly station means, and list the files that the same pass had to skip."""
+    totals = materialize(air.station_totals(sensor_readings(files, with_skipped=True), ["skipped"]))
+    skipped = totals.where("skipped IS NOT NULL").select("skipped.*")
+    stored, _ = concurrently(
+        store.spark,
+        lambda: store.replace(AIR_QUALITY, air.with_fallback(air.station_means(totals), fallback)),
+        lambda: store.report("skipped_files", "Sensor file skipped", skipped),
+    )
+    report("Air quality", air.provenance_counts(stored))
+    return stored
 
 
 def store_area_summary(store: Store, crosswalked: DataFrame, names: DataFrame) -> DataFrame:
@@ -87,13 +85,12 @@ def store_area_summary(store: Store, crosswalked: DataFrame, names: DataFrame) -
     return store.replace(AREA_SUMMARY, summary, order=deprivation.area_order())
 
 
-def fact_rates(rows: DataFrame) -> DataFrame:
-    """The monthly rates of prescribing ``rows``, ready for :func:`store_facts`.
+def monthly_totals(rows: DataFrame) -> DataFrame:
+    """The checkpointed monthly totals of prescribing ``rows``.
 
-    Sorting samples its input before it shuffles, so the costly totals are checkpointed first.
+    They also hold each practice's items and greatest postcode, so the facts need no second scan.
     """
-    totals = materialize(prescribing.monthly_prescribing(rows))
-    return prescribing.monthly_rates(totals, prescribing.estimate_list_sizes(totals))
+    return materialize(prescribing.monthly_prescribing(rows))
 
 
 def store_facts(store: Store, rows: DataFrame) -> DataFrame:
@@ -101,11 +98,15 @@ def store_facts(store: Store, rows: DataFrame) -> DataFrame:
     return store.replace(FACTS, rows, [F.asc_nulls_last(key) for key in prescribing.MONTHLY_KEY])
 
 
-def place_practices(practices: DataFrame, directory: DataFrame, ranks: DataFrame) -> DataFrame:
-    """Give practices their area, rank and quintile; fail if the directory knows none of them."""
-    postcodes = practices.select("organisation_code", "postcode")
-    located = geography.locate_practices(postcodes, directory)
-    placed = deprivation.with_quintile(deprivation.with_rank(located, ranks))
+def practice_context(totals: DataFrame, directory: DataFrame, ranks: DataFrame) -> DataFrame:
+    """The one lookup that the facts need: each practice's list size, area, rank and quintile."""
+    located = geography.locate_practices(prescribing.practice_sizes(totals), directory)
+    return deprivation.with_quintile(deprivation.with_rank(located, ranks))
+
+
+def place_practices(totals: DataFrame, directory: DataFrame, ranks: DataFrame) -> DataFrame:
+    """:func:`practice_context` with a report; fails if the directory knows no practice."""
+    placed = practice_context(totals, directory, ranks)
     counts = placed.rollup("imd_quintile").agg(
         *named(practices="count(*)", located="count(lsoa21cd)", ranked="count(imd19)")
     )
@@ -117,10 +118,10 @@ def place_practices(practices: DataFrame, directory: DataFrame, ranks: DataFrame
 
 
 def store_monthly_facts(
-    store: Store, rates: DataFrame, placed: DataFrame, monthly_air: DataFrame
+    store: Store, totals: DataFrame, placed: DataFrame, monthly_air: DataFrame
 ) -> DataFrame:
     """Replace the fact table by its final edition, and validate what was stored."""
-    stored = store_facts(store, facts.monthly_facts(rates, placed, monthly_air))
+    stored = store_facts(store, facts.monthly_facts(totals, placed, monthly_air))
     profile = inequality.rate_profile(facts.select_facts(stored, FOCUS_CATEGORY))
     concurrently(
         store.spark,
@@ -170,11 +171,15 @@ def store_model(store: Store, rates: DataFrame, settings: Boosting = Boosting())
     rows, _ = concurrently(
         store.spark,
         lambda: materialize(rows),
-        lambda: report("Excluded", store.folder("reports").replace("excluded_practices", excluded)),
+        lambda: store.report("excluded_practices", "Excluded from the model", excluded),
+    )
+    splits.require_rows(rows.count())
+    # The two fits share nothing. The refitted model is saved only once the test has succeeded.
+    (tested, scores), refitted = concurrently(
+        store.spark, lambda: evaluation.evaluate(rows, settings), lambda: fit_model(rows, settings)
     )
-    tested, scores = evaluation.evaluate(rows, settings)
 
-    trees = store.replace(MODEL, fit_model(rows, settings))
+    trees = store.replace(MODEL, refitted)
     attributed = scoring.attributions(rows.select(*features.ROW_KEY, *features.FEATURES), trees)
     stored = store.replace(ATTRIBUTIONS, attributed)
     importance = store.replace(IMPORTANCE, scoring.importance(stored))

@@ -5,7 +5,7 @@ import itertools
 import json
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -20,6 +20,8 @@ from rxgradient import schemas, statements
 
 
 def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the sample tables.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -43,6 +45,21 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def executed_plans(spark: SparkSession, action: Callable[[], object]) -> str:
+    """The plans of all the queries that ``action`` runs, checkpoints and writes included."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def mark() -> int:
+        spark.range(1).collect()
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return history.executionsList().last().executionId()
+
+    before = mark()
+    action()
+    queries = (history.execution(number) for number in range(before + 1, mark()))
+    return "\n".join(q.get().physicalPlanDescription() for q in queries if q.isDefined())
+
+
 def arrow_table(schema: StructType, rows: Iterable[Mapping | tuple]) -> pa.Table:
     """Rows are tuples in the schema's order, or dicts in which missing columns are null."""
     dicts = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]

@@ -1,14 +1,16 @@
 """Properties of the physical plans that matter once the tables are large."""
 
 import re
+from pathlib import Path
 
 import pytest
 
 from rxgradient.cli import jobs
 from rxgradient.operators import geography
+from rxgradient.runtime import scratch_folder
 from rxgradient.sources import sensor_files
 from rxgradient.sources.inputs import read_input
-from tests.support import data_folder, settings
+from tests.support import data_folder, executed_plans, settings
 
 
 @pytest.fixture
@@ -20,6 +22,32 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def executed(spark):
+    def run(job: str) -> str:
+        return executed_plans(spark, lambda: jobs()[job](spark, data_folder("sf0.001")).collect())
+
+    return run
+
+
+@pytest.mark.parametrize("job", ["read_prescribing_files", "backfill_months", "ingest_air_quality"])
+def test_downloads_are_scanned_once(executed, job):
+    assert len(re.findall(r"ReadSchema: .*\bcontent:", executed(job))) == 1
+
+
+def test_the_facts_scan_prescribing_once_and_leave_no_staging_table(spark, executed):
+    scratch = Path(scratch_folder(spark, "probe").removeprefix("file:")).parent
+    before = set(scratch.glob("*"))
+    plans = executed("build_monthly_facts")
+    assert len(re.findall(r"Location: .*/prescribing\.parquet", plans)) == 1
+    (store,) = set(scratch.glob("*")) - before
+    assert [table.name for table in store.iterdir()] == ["facts"]
+
+
+def test_area_groups_run_no_python(executed):
+    assert not re.search("Python|Pandas|Arrow", executed("crosswalk_area_groups"))
+
+
 def test_rates_read_only_the_columns_they_need(spark, plan_of):
     plan = plan_of(jobs()["inequality_ratios"](spark, data_folder("sf0.001")))
     (scanned,) = re.findall(r"ReadSchema: struct<(year_month.*)>", plan)

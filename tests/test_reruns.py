@@ -4,13 +4,17 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from rxgradient import cli
 from rxgradient.errors import JobError, MissingTableError, UnusableInputError
+from rxgradient.functions import csv
 from rxgradient.model.training import Boosting
 from rxgradient.plans import dashboard, facts, geography, landing, runs, stages
 from rxgradient.plans.study import Study
+from rxgradient.sources.store import Store
 from tests.support import assert_rows, assert_table, data_folder, day, stated, tuples, write_inputs
+from tests.worked import write_worked_inputs
 
 
 def catalogue(*names: str, success: bool = True) -> list[tuple]:
@@ -101,6 +105,63 @@ def test_unusable_input_fails_before_anything_is_stored(spark, store, tmp_path,
     assert store.names() == []
 
 
+def test_a_stop_during_an_upsert_keeps_the_earlier_upserts(spark, store, tmp_path, monkeypatch):
+    def refresh(postcode: str):
+        page = json.dumps({"features": [{"attributes": {"pcds": postcode, "lsoa21cd": "N"}}]})
+        inputs = write_inputs(tmp_path / postcode, lookup_pages=[(1, "postcode", day(1), page)])
+        return geography.refresh_postcode_directory(spark, inputs, store.root).select("postcode")
+
+    def failing(rows):
+        return rows.withColumn("pcds", F.raise_error("stopped for the test").cast("string"))
+
+    refresh("A1")
+    with pytest.raises(Exception, match="stopped for the test"):
+        store.revise("postcode_directory", failing(store.read("postcode_directory")))
+    write = Store.write
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="stopped for the test"):
+        patched.setattr(Store, "write", lambda self, name, rows: write(self, name, failing(rows)))
+        refresh("B1")
+
+    assert_rows(refresh("C1"), [("A1",), ("B1",), ("C1",)])
+
+
+def test_a_restarted_backfill_decodes_no_landed_month(spark, store, tmp_path, monkeypatch):
+    files = downloads(m1=b"ICB,ITEMS\nQNC,1", m2=b"ICB\nZZZ", m3=b"BOARD\nQNC")
+    inputs = write_inputs(tmp_path / "inputs", prescribing_files=files)
+    expected = [("m1", "landed", 1, 1), ("m2", "no_matches", 0, None)]
+    expected += [("m3", "no_filter_columns", 0, None)]
+    assert_rows(landing.backfill_months(spark, inputs, store.root), expected)
+
+    guarded = f"IF(resource_name = 'm1', raise_error('decoded again'), {csv.decoded('content')})"
+    monkeypatch.setattr(csv, "decoded", lambda content: guarded)
+    assert_rows(landing.backfill_months(spark, inputs, store.root), expected)
+
+
+def test_every_failed_response_and_page_is_in_a_stored_report(spark, store, tmp_path):
+    bodies = list(enumerate(json.dumps({"error": f"failure {n}"}) for n in range(30)))
+    inputs = write_inputs(
+        tmp_path / "inputs",
+        catalogue_responses=[(n, day(1), body) for n, body in bodies],
+        boundary_pages=[(n, day(1), body) for n, body in bodies],
+        lookup_pages=[(n, "postcode", day(1), body) for n, body in bodies],
+    )
+    landing.latest_resources(spark, inputs, store.root)
+    geography.read_lookup_features(spark, inputs, store.root)
+    geography.read_boundaries(spark, inputs, store.root)
+
+    reports = store.folder("reports")
+    assert len(reports.names()) == 3
+    for name in reports.names():
+        assert_rows(reports.read(name).drop("status"), [(n, f"failure {n}") for n in range(30)])
+
+
+def test_a_stage_that_saved_nothing_is_tried_again(spark, store, tmp_path, caplog):
+    inputs = write_worked_inputs(tmp_path / "inputs")
+    for _ in range(2):
+        runs.regional_full_run(spark, inputs, store.root, authorities=["L1"])
+    assert caplog.text.count("No model was saved") == 2 and not store.exists(stages.MODEL)
+
+
 def test_a_second_refresh_changes_nothing(spark, store):
     inputs = data_folder("sf0.001")
     first = tuples(runs.monthly_refresh(spark, inputs, store.root))
