@@ -28,6 +28,11 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Late rows may change any month, so streams keep all their state; it belongs off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -45,8 +45,7 @@ def stream_input(
     if not FileSystem(spark, path).is_folder(path):
         path = _split(spark.read.schema(schema).parquet(path), store, name, batches)
 
-    children = FileSystem(spark, path).children(path)
-    files = [child for child in children if not child.startswith(("_", "."))]
+    files = spark.read.schema(schema).parquet(path).inputFiles()
     per_batch = min(math.ceil(len(files) / batches), _MAX_FILES_PER_BATCH) or 1
     limits = {"maxFilesPerTrigger": per_batch, "maxFileAge": _NEVER_TOO_OLD}
     return spark.readStream.schema(schema).options(**limits).parquet(path)

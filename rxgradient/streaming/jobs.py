@@ -12,6 +12,7 @@ from rxgradient.functions.sql import named
 from rxgradient.operators import air, prescribing
 from rxgradient.operators.facts import with_practice
 from rxgradient.operators.prescribing import MONTHLY_KEY, MONTHLY_SUMS
+from rxgradient.runtime import materialize
 from rxgradient.sources.prescribing_files import regional_rows
 from rxgradient.sources.sensor_files import sensor_readings
 from rxgradient.sources.store import Store, empty_table
@@ -96,8 +97,10 @@ def monthly_rates(rows: DataFrame, store: Store) -> StreamJob:
     table = UpsertTable(store, name, _RATES, MONTHLY_KEY)
 
     def restate(batch: DataFrame, batch_id: int) -> None:
-        stored = table.read(among=batch.select("practice_code")).select(*batch.columns)
-        totals = batch.unionByName(stored).groupBy(*MONTHLY_KEY).agg(*named(items="sum(items)"))
+        items = named(items="sum(items)")
+        arrived = materialize(batch.groupBy(*MONTHLY_KEY).agg(*items))
+        stored = table.read(among=arrived.select("practice_code")).select(*arrived.columns)
+        totals = arrived.unionByName(stored).groupBy(*MONTHLY_KEY).agg(*items)
         table.upsert(prescribing.monthly_rates(totals), batch_id)
 
     narrow = _classified(rows).select(*MONTHLY_KEY, "items")

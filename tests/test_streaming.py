@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rxgradient import schemas
-from rxgradient.streaming import catch_up, upserts
+from rxgradient.streaming import catch_up, jobs, upserts
 from rxgradient.streaming.upserts import UpsertTable
 from tests.support import (
     arrow_table,
@@ -121,3 +121,31 @@ def test_snapshots_keep_other_keys_and_count_only_when_complete(spark, store, mo
 
     assert "snapshot_2" in store.folder("values").names()
     assert_rows(table.read(), [("a", 1), (None, 3), ("b", 4)])
+
+
+def test_a_partitioned_folder_comes_in_three_batches_each_read_once(spark, store, tmp_path):
+    month = tmp_path / "drop" / "prescribing.parquet" / "resource_name=RX"
+    month.mkdir(parents=True)
+    for number in range(9):
+        rows = arrow_table(schemas.PRESCRIBING_RECORD, prescribing_rows(random.Random(number)))
+        pq.write_table(rows, month / f"{number}.parquet")
+
+    arriving = catch_up.stream_input(store, str(tmp_path / "drop"), "prescribing")
+    query = jobs.monthly_rates(arriving, store).writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+
+    assert [progress.numInputRows for progress in query.recentProgress] == [120] * 3
+
+
+def test_state_is_kept_in_rocksdb_and_counts_outsized_readings(spark, store, tmp_path):
+    for name, value in {"X_2024.csv": "10", "X_2025.csv": "9.99e37"}.items():
+        content = sensor_file("Date,NO2", f"1-1-2025,{value}")
+        deliver(tmp_path / "drop", "sensor_files", [(name, day(1), content)])
+
+    arriving = catch_up.stream_input(store, str(tmp_path / "drop"), "sensor_files")
+    job = jobs.air_quality(arriving, store)
+    query = job.writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+
+    assert_rows(job.read(), [("X", "NO2", 2025, 1, 2, 4.995e37)])
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
