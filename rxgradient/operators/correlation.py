@@ -10,8 +10,8 @@ from rxgradient.operators.ranking import with_average_ranks
 
 SIGNIFICANCE = 0.05
 
-# Mean exposures that agree to this many decimals are the same exposure.
-_EXPOSURE_DECIMALS = 9
+# Mean exposures that agree to nine decimals are the same exposure.
+EXPOSURE = "round(mean_no2, 9)"
 
 
 def spearman(
@@ -58,7 +58,7 @@ def deprivation_correlation(means: DataFrame, by: Sequence[str] = ("drug_categor
 
 def pollution_correlation(means: DataFrame) -> DataFrame:
     """One row: whether practices' mean rates in one category follow their mean NO2 exposure."""
-    exposed = means.selectExpr("*", f"round(mean_no2, {_EXPOSURE_DECIMALS}) AS exposure")
+    exposed = means.selectExpr("*", f"{EXPOSURE} AS exposure")
     tested = spearman(exposed, "exposure", "mean_rate", ["drug_category"])
     return tested.agg(
         *named(n="coalesce(max(n), 0)", r="max(r)", p="max(p)", significant="max(significant)")

@@ -1,31 +1,68 @@
 """The headline findings, for one fact table or for every region at once."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rxgradient.defaults import FOCUS_CATEGORY, POLLUTION_CATEGORY
-from rxgradient.functions.sql import named
-from rxgradient.operators.correlation import deprivation_correlation, pollution_correlation
+from rxgradient.functions.exact import mean_rate
+from rxgradient.functions.sql import named, quote
+from rxgradient.operators.correlation import EXPOSURE, deprivation_correlation, spearman
 from rxgradient.operators.deprivation import with_quintile
-from rxgradient.operators.facts import cohort, select_facts, with_practice
+from rxgradient.operators.facts import cohort, with_practice
 from rxgradient.operators.inequality import inequality_ratios, practice_means
 from rxgradient.operators.joins import attach
-from rxgradient.operators.outliers import outlier_practices
+from rxgradient.operators.outliers import Z_THRESHOLD, outlier_practices, with_z_score
 from rxgradient.operators.prescribing import with_rate
 from rxgradient.runtime import concurrently, materialize, materialize_lookup
 
 
 def headline_findings(facts: DataFrame) -> DataFrame:
     """One row: the gap between quintiles, and the correlations with deprivation and with NO2."""
-    focus = select_facts(cohort(facts), FOCUS_CATEGORY)
-    polluted = select_facts(cohort(facts), POLLUTION_CATEGORY)
-    with_deprivation, with_pollution = concurrently(
-        facts.sparkSession,
-        lambda: deprivation_correlation(practice_means(focus)),
-        lambda: pollution_correlation(practice_means(polluted)),
+    is_focus = f"drug_category = {quote(FOCUS_CATEGORY)}"
+    both = cohort(facts).where(F.col("drug_category").isin(FOCUS_CATEGORY, POLLUTION_CATEGORY))
+    pairs = practice_means(both).selectExpr("*", f"IF({is_focus}, imd19, {EXPOSURE}) AS cause")
+    tests = spearman(pairs, "cause", "mean_rate", ["drug_category"]).agg(
+        *named(
+            r_imd=f"max(r) FILTER (WHERE {is_focus})",
+            p_imd=f"max(p) FILTER (WHERE {is_focus})",
+            r_no2=f"max(r) FILTER (WHERE NOT {is_focus})",
+            p_no2=f"max(p) FILTER (WHERE NOT {is_focus})",
+        )
     )
-    findings = inequality_ratios(focus, by=())
-    findings = attach(findings, with_deprivation.selectExpr("r AS r_imd", "p AS p_imd"))
-    return attach(findings, with_pollution.selectExpr("r AS r_no2", "p AS p_no2"))
+    return attach(inequality_ratios(both.where(is_focus), by=()), tests)
+
+
+def list_size_sensitivity(paired: DataFrame) -> DataFrame:
+    """Per category, the findings under ``estimated`` and under ``registered`` rates, side by side.
+
+    ``paired`` holds ranked practice-months with both rates. ``rank_agreement`` is the rank
+    correlation between a practice's two mean rates.
+    """
+    group, bases = ["drug_category"], ("estimated", "registered")
+    paired = materialize(paired.select(*group, "practice_code", "imd19", "imd_quintile", *bases))
+    means = paired.groupBy(*group, "practice_code").agg(
+        *named(imd19="double(min(imd19))", **{basis: mean_rate(basis) for basis in bases})
+    )
+    for basis in bases:
+        is_high = f"z_score > {Z_THRESHOLD}D AS high_{basis}"
+        means = with_z_score(means, basis, group).selectExpr("* EXCEPT (z_score)", is_high)
+    outliers = {f"outliers_{basis}": f"count_if(high_{basis})" for basis in bases}
+    outliers["outliers_both"] = "count_if(high_estimated AND high_registered)"
+    counts = means.groupBy(*group).agg(*named(practices="count(*)", **outliers))
+
+    tests = {f"r_{basis}": f"imd19, {basis}" for basis in bases}
+    tests["rank_agreement"] = "estimated, registered"
+    cases = ", ".join(f"'{name}', {pair}" for name, pair in tests.items())
+    pairs = means.selectExpr(*group, f"stack({len(tests)}, {cases}) AS (figure, x, y)")
+    rates = paired.unpivot([*group, "imd_quintile"], list(bases), "basis", "items_per_1000")
+    ratios = inequality_ratios(rates, [*group, "basis"])
+    figures = ratios.selectExpr(*group, "'ratio_' || basis AS figure", "ratio AS value").union(
+        spearman(pairs, "x", "y", [*group, "figure"]).select(*group, "figure", "r")
+    )
+    names = [*(f"ratio_{basis}" for basis in bases), *tests]
+    wide = figures.groupBy(*group).pivot("figure", names).max("value")
+    order = [*group, "practices", *names[:-1], *outliers, "rank_agreement"]
+    return attach(counts, wide, group).select(*order)
 
 
 def regional_findings(monthly: DataFrame, practices: DataFrame) -> DataFrame:

@@ -1,19 +1,25 @@
 """Jobs that ask how prescribing follows deprivation and air pollution."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rxgradient import schemas
 from rxgradient.defaults import FOCUS_CATEGORY, POLLUTION_CATEGORY
 from rxgradient.functions.sql import named
+from rxgradient.model.provenance import provenance
 from rxgradient.model.training import Boosting
 from rxgradient.operators import correlation, facts, findings, inequality, outliers, quality
-from rxgradient.operators.joins import attach
+from rxgradient.operators.air import air_by_month
+from rxgradient.operators.joins import attach, stack
+from rxgradient.operators.prescribing import registered_rates
 from rxgradient.operators.ranking import with_average_ranks
 from rxgradient.plans import stages
+from rxgradient.plans.air import ARCHIVE_YEARS, air_quality_with_fallback
 from rxgradient.plans.facts import store_plain_facts
 from rxgradient.plans.study import Study
 from rxgradient.reporting import report
-from rxgradient.runtime import concurrently
+from rxgradient.runtime import concurrently, materialize
 from rxgradient.sources.store import Store
 
 
@@ -131,15 +137,55 @@ def findings_with_model(
     store_dir: str | None = None,
     settings: Boosting = Boosting(),
 ) -> DataFrame:
-    """The headline findings next to the test scores and leading features of a newly saved model."""
+    """The headline findings next to the scores and leading features of a newly saved model.
+
+    The row also says how the model was tested, and which results rest on placeholder air.
+    """
     store = Store(spark, store_dir)
-    rates = facts.select_facts(_stored_facts(spark, data_dir, store), FOCUS_CATEGORY)
-    summary, _ = concurrently(
+    stored = _stored_facts(spark, data_dir, store)
+    summary, sources, _ = concurrently(
         spark,
         lambda: analysis_summary(spark, data_dir, store.root),
-        lambda: stages.store_model(store, rates, settings),
+        lambda: store.replace(stages.PROVENANCE, provenance(facts.cohort(stored))),
+        lambda: stages.store_model(store, facts.select_facts(stored, FOCUS_CATEGORY), settings),
+    )
+    synthetic = sources.agg(
+        *named(
+            r_no2_synthetic="bool_or(synthetic_air AND finding = 'pollution_correlation')",
+            model_synthetic="bool_or(synthetic_air AND finding = 'model')",
+        )
+    )
+    return attach(attach(summary, store.read(stages.MODEL_SUMMARY)), synthetic)
+
+
+def findings_provenance(
+    spark: SparkSession, data_dir: str, archive_years: Sequence[int] = ARCHIVE_YEARS
+) -> DataFrame:
+    """What each headline finding rests on, under the 'archive' and the 'current' load of air."""
+    study, categories = Study(spark, data_dir), (FOCUS_CATEGORY, POLLUTION_CATEGORY)
+    cohort, loads = concurrently(
+        spark,
+        lambda: materialize(study.cohort(*categories, labels=["practice_name"])),
+        lambda: air_quality_with_fallback(spark, data_dir, archive_years),
+    )
+
+    def describe(load: str) -> DataFrame:
+        monthly_air = air_by_month(loads.where(loads.load_name == load))
+        described = provenance(facts.with_air(cohort, monthly_air))
+        return described.selectExpr(f"'{load}' AS load_name", "*")
+
+    return stack(concurrently(spark, lambda: describe("archive"), lambda: describe("current")))
+
+
+def list_size_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each category's findings survive when registered list sizes replace the estimates."""
+    study = Study(spark, data_dir)
+    estimated = study.cohort().withColumnRenamed("items_per_1000", "estimated")
+    paired = registered_rates(estimated, study.table("registered_patients"))
+    paired = paired.withColumnRenamed("items_per_1000", "registered")
+    return findings.list_size_sensitivity(
+        paired.dropna(subset=["count_id", "estimated", "registered"])
     )
-    return attach(summary, store.read(stages.MODEL_SUMMARY))
 
 
 def _stored_facts(spark: SparkSession, data_dir: str, store: Store) -> DataFrame:

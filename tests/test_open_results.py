@@ -170,6 +170,10 @@ def test_the_model_is_reported_next_to_the_findings(result, inputs):
     findings = stated(inputs, "analysis_summary")
     assert_rows(result[findings.column_names].itertuples(index=False), findings)
     assert 0 < result.r2.item() < 1 and result.top_features.item().startswith("imd19,")
+    total = stated(inputs, "model_features").num_rows
+    tested = math.ceil(total / 5)
+    origin = result[["evaluation", "train_rows", "test_rows", "r_no2_synthetic", "model_synthetic"]]
+    assert origin.iloc[0].tolist() == ["80/20 split", total - tested, tested, False, False]
 
 
 @about("category_rate_models")
