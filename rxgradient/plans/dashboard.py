@@ -1,18 +1,23 @@
 """Jobs that provide the tables behind a dashboard's map, charts and practice explorer."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rxgradient import schemas
-from rxgradient.defaults import DASHBOARD_CATEGORIES, FOCUS_CATEGORY
+from rxgradient.defaults import DASHBOARD_CATEGORIES, FOCUS_CATEGORY, MAP_METRICS
+from rxgradient.errors import UnusableInputError
 from rxgradient.functions.sql import named, quote
-from rxgradient.operators import correlation, explorer, facts, inequality, maps, prescribing
+from rxgradient.operators import correlation, explorer, facts, inequality, maps, panels, prescribing
 from rxgradient.operators.joins import stack
 from rxgradient.plans import stages
 from rxgradient.plans.facts import store_plain_facts
 from rxgradient.plans.study import Study
+from rxgradient.reporting import log
 from rxgradient.runtime import concurrently, materialize, materialize_lookup
 from rxgradient.sources import exports, service_pages
-from rxgradient.sources.store import Store
+from rxgradient.sources.store import Store, empty_table
 
 DASHBOARD_TABLES = {
     stages.FACTS: schemas.FACTS,
@@ -54,6 +59,40 @@ def publish_dashboard_tables(
     )
 
 
+def dashboard_panels(
+    spark: SparkSession,
+    data_dir: str,
+    category: str = FOCUS_CATEGORY,
+    metric: str = MAP_METRICS[0],
+    practice_name: str | None = None,
+) -> DataFrame:
+    """Answer one choice with the map, gradient, trend and scatter, from published tables alone.
+
+    ``data_dir`` is the store of :func:`publish_dashboard_tables`. A panel whose tables are not
+    published is left empty, with a warning.
+    """
+    if metric not in MAP_METRICS:
+        raise UnusableInputError(f"The map shows one of {', '.join(MAP_METRICS)}, not {metric!r}.")
+    store = Store(spark, data_dir)
+
+    def panel(title: str, draw: Callable[..., DataFrame], *needed: str) -> DataFrame:
+        if missing := [name for name in needed if not store.exists(name)]:
+            log.warning("The %s stays empty; not published: %s.", title, ", ".join(missing))
+            return empty_table(spark, schemas.PANELS)
+        return draw(*(store.read(name, DASHBOARD_TABLES[name]) for name in needed))
+
+    draw_map = partial(panels.map_panel, category=category, metric=metric)
+    draw_trend = partial(panels.trend_panel, name=practice_name)
+    return stack(
+        [
+            panel("map", draw_map, stages.FACTS, stages.BOUNDARIES),
+            panel("gradient", panels.gradient_panel, stages.QUINTILE_RATES),
+            panel("trend", draw_trend, stages.FACTS, stages.PRACTICES),
+            panel("scatter", panels.scatter_panel, stages.FACTS),
+        ]
+    )
+
+
 def area_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three map metrics per area, for each drug category that the dashboard offers."""
     return maps.area_metrics(Study(spark, data_dir).rates_with_air(*DASHBOARD_CATEGORIES))
