@@ -16,6 +16,8 @@ _BAGS_PER_STEP = 128
 
 @dataclass(frozen=True)
 class AttentionModel:
+    """The mean features of the training passages, and the network's weights."""
+
     centre: np.ndarray
     weights: Weights
 

@@ -37,7 +37,7 @@ class Turn:
 
 @dataclass(frozen=True)
 class TurnList:
-    """A turn per element of the array at ``path``, from the first of its ``texts`` that is there."""
+    """A turn per element of the array at ``path``, from the first of ``texts`` that it has."""
 
     path: str
     role: str
@@ -81,9 +81,9 @@ def canonical_turns(
 
     The fingerprint covers the non-null fields that any layout names, so the order of fields and
     unrelated metadata do not matter. It selects the first layout that names all of them. A null
-    role or text in a list reads as ''. A record that is null or not JSON, or has no known field, or
-    mixes layouts, stays with a null ``layout`` and ``turns``; counting such rows by fingerprint
-    shows which mappings are missing. Rows are converted one by one, repeated or not.
+    role or text in a list reads as ''. A record stays, with a null ``layout`` and ``turns``, if it
+    is null, is not JSON within the size limits of Spark's parser, has no known field or mixes
+    layouts. Rows are converted one by one, repeated or not.
     """
     paths = {
         name: sorted({f".{path}" for part in layout for path in part.paths()})
@@ -97,7 +97,8 @@ def canonical_turns(
 
     known = sorted(set().union(*paths.values()))
     depth = max(path.count(".") + path.count("[]") for path in known)
-    present = f"array_intersect({_leaf_paths('tree', depth)}, array({', '.join(map(quote, known))}))"
+    found = f"array_intersect({_leaf_paths('tree', depth)}, array({', '.join(map(quote, known))}))"
+    fingerprint = f"left(sha2(concat_ws(' ', sort_array({found})), 256), 16)"
     selection = " ".join(f"WHEN '{key}' THEN {quote(name)}" for key, name in chosen.items())
     mappings = " ".join(
         f"WHEN {quote(name)} THEN concat({', '.join(part.sql('tree') for part in layout)})"
@@ -108,7 +109,7 @@ def canonical_turns(
     converted = (
         set_aside(records, json=text)
         .selectExpr("*", once(tree="try_parse_json(json)"))
-        .selectExpr("*", once(fingerprint=f"left(sha2(concat_ws(' ', sort_array({present})), 256), 16)"))
+        .selectExpr("*", once(fingerprint=fingerprint))
         .withColumn("layout", F.expr(f"CASE fingerprint {selection} END"))
         .selectExpr("*", once(turns=f"CAST(CASE layout {mappings} END AS {TURNS})"))
     )
@@ -135,7 +136,8 @@ def _text(value: str, path: str) -> str:
     """The text at ``path``; the texts of an array's elements are joined."""
     array, nested, inner = path.partition("[].")
     if nested:
-        return f"array_join(transform({_elements(value, array)}, part -> {_text('part', inner)}), '')"
+        parts = f"transform({_elements(value, array)}, part -> {_text('part', inner)})"
+        return f"array_join({parts}, '')"
     return f"try_variant_get({value}, {quote(f'$.{path}')}, 'string')"
 
 

@@ -29,7 +29,7 @@ class Template:
     train_on_end: bool = False
 
     def __post_init__(self):
-        if not (self.start.startswith("<|") and self.end.startswith("<|")) or self.end in self.start:
+        if {self.start[:2], self.end[:2]} != {"<|"} or self.end in self.start:
             raise ValueError("The markers must differ, and begin with '<|' to be escaped in texts.")
 
 

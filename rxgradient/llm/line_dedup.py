@@ -93,7 +93,7 @@ def _screened(lines: DataFrame, edits: int) -> DataFrame:
     position. A line that has no piece in common with another needs no variants.
     """
     width = f"(size DIV {edits + 1})"
-    pieces = [f"xxhash64(size, 0, left(line, {width}))", f"xxhash64(size, -1, right(line, {width}))"]
+    pieces = [f"xxhash64(size, '{end}', {end}(line, {width}))" for end in ("left", "right")]
     pieces += [
         f"xxhash64(size, {piece}, substr(line, greatest(1, {piece} * {width} + {start}), {width}))"
         for piece in range(1, edits)

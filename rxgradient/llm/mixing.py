@@ -1,7 +1,8 @@
 """Mixing sources to target weights by Pareto order sampling (Rosén, 1997).
 
-Sizes are numbers of words. Texts are never shuffled: sampling works on sizes alone and ends in one
-rule per source, from which any row can work out its own number of copies.
+Sizes are numbers of words. Sampling works on sizes alone and ends in one rule per source, from
+which any row can work out its own number of copies. So texts are not shuffled, unless there are
+more sources than Spark will broadcast.
 """
 
 from collections.abc import Sequence
@@ -111,7 +112,8 @@ def _targets(levels: DataFrame, weights: DataFrame, budget: float, max_copies: i
         f"double({max_copies} * source_size) AS most",
         f"{float(budget)}D * sum(source_size) OVER () AS total",
     )
-    proposal = _fill_level("total", "IF(weight > 0, most, 0)", "weight", "", "most / weight, source")
+    limit = "IF(weight > 0, most, 0)"
+    proposal = _fill_level("total", limit, "weight", "", "most / weight, source")
     target = "IF(weight > 0, least(most, weight * max(proposal) OVER ()), 0D)"
     return (
         sources.withColumn("proposal", F.expr(proposal))
@@ -128,7 +130,8 @@ def _with_scale(sources: DataFrame, levels: DataFrame) -> DataFrame:
     proposals = attach(levels.where("words > 0"), sources, ["source"]).select(
         "source", *named(proposal=proposal)
     )
-    return attach(sources, proposals.groupBy("source").agg(*named(scale="max(proposal)")), ["source"])
+    scales = proposals.groupBy("source").agg(*named(scale="max(proposal)"))
+    return attach(sources, scales, ["source"])
 
 
 def _ranked(rows: DataFrame, seed: int) -> DataFrame:

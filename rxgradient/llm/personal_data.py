@@ -7,6 +7,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -112,7 +113,8 @@ def redact(found: DataFrame) -> DataFrame:
         (so_far, s) -> named_struct(
             'done', greatest(so_far.done, s.end),
             'kept', so_far.kept || IF(s.start < so_far.done, '',
-                substr(text, so_far.done + 1, s.start - so_far.done) || '[' || upper(s.kind) || ']')),
+                substr(text, so_far.done + 1, s.start - so_far.done)
+                || '[' || upper(s.kind) || ']')),
         so_far -> so_far.kept || substr(text, so_far.done + 1))"""
     return found.withColumn("text", F.expr(pieces))
 
@@ -146,7 +148,7 @@ def learned_spans(
     if not len(text):
         return found
     starts = bounds_of(margin + counts * core)[text] + number * core
-    windows = np.lib.stride_tricks.sliding_window_view(symbols_of(padded + blank), core + 2 * margin)
+    windows = sliding_window_view(symbols_of(padded + blank), core + 2 * margin)
 
     flagged, kept_scores = [], []
     for block in np.array_split(np.arange(len(text)), -(-len(text) // _WINDOWS_AT_ONCE)):

@@ -1,6 +1,6 @@
 """Shuffling postings, pairs of a 64-bit hash and its owner, in packets instead of in rows.
 
-A corpus has a posting for every word or character. Packed, one costs about nine bytes of shuffle,
+A corpus has a posting for every word or character. Packed, one costs about ten bytes of shuffle,
 and the great majority, whose hash nobody else has, are dropped before they ever become rows.
 """
 
@@ -33,7 +33,8 @@ def regroup(
     There are as many tasks as the ``expected`` number of postings needs, so their memory does not
     grow with the corpus. ``receive`` returns the arrays of ``columns`` (DDL).
     """
-    tasks = max(expected // POSTINGS_PER_TASK + 1, rows.sparkSession.sparkContext.defaultParallelism)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(expected // POSTINGS_PER_TASK + 1, cores)
     schema = to_arrow_schema(StructType.fromDDL(columns))
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,8 +1,8 @@
 """A learned quality score that reads every passage of a document and weighs them by attention."""
 
-import string
 from collections.abc import Sequence
 from functools import partial
+from string import ascii_lowercase, ascii_uppercase, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ MAX_TRAINING_DOCUMENTS = 10_000
 MAX_TRAINING_BYTES = 32 << 20
 
 # Bytes are counted in these classes, and in one more for all other bytes.
-_CLASSES = [string.ascii_lowercase, string.ascii_uppercase, string.digits, *" \n", *string.punctuation]
+_CLASSES = [ascii_lowercase, ascii_uppercase, digits, " ", "\n", *punctuation]
 _CLASS_OF_BYTE = bytes(
     next((n for n, members in enumerate(_CLASSES) if chr(code) in members), len(_CLASSES))
     for code in range(256)
@@ -46,7 +46,8 @@ def train_quality_model(
     examples = labelled.selectExpr("text", "double(label) AS label").where("label IN (0, 1)")
     sample = bounded_sample(examples, max_documents, max_bytes, seed)
     encoded = annotate(sample, "features ARRAY<FLOAT>", _flat_features)
-    table = encoded.selectExpr("xxhash64(text) AS key", "label", "features").toArrow().sort_by("key")
+    table = encoded.selectExpr("xxhash64(text) AS key", "label", "features").toArrow()
+    table = table.sort_by("key")
     flat = table["features"].combine_chunks()
     features = flat.flatten().to_numpy().reshape(-1, _FEATURES)
     counts = flat.value_lengths().to_numpy() // _FEATURES
@@ -75,7 +76,8 @@ def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     first_word = words.bounds[text] + number * words.counts[text] // counts[text]
     first_byte = words.text_bounds[text]
     first_byte[number > 0] = words.starts[first_word[number > 0]]
-    n_words, n_bytes = np.diff(first_word, append=len(words)), np.diff(first_byte, append=len(words.data))
+    n_words = np.diff(first_word, append=len(words))
+    n_bytes = np.diff(first_byte, append=len(words.data))
 
     def shares(values: np.ndarray, kinds: int, sizes: np.ndarray = n_words) -> np.ndarray:
         cells = np.repeat(np.arange(len(sizes)) * kinds, sizes) + values

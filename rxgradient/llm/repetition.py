@@ -47,8 +47,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
     Words are separated by ASCII white space and compared as written. Also adds ``n_words``;
     ``word_chars``, the code points in words; ``n_symbols``; ``n_dup_lines``, the lines with a word
-    that equal an earlier line; ``n_repeat_words`` and ``n_covered_words``, the words in the union of
-    all occurrences, first and overlapping ones included, of repeats of the two lengths in
+    that equal an earlier line; ``n_repeat_words`` and ``n_covered_words``, the words in the union
+    of all occurrences, first and overlapping ones included, of repeats of the two lengths in
     ``rules``; and ``longest_repeat``.
 
     A null or empty text measures 0 throughout and is too short to keep. Rows are judged one by

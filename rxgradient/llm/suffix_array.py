@@ -48,8 +48,8 @@ def common_prefixes(symbols: np.ndarray, order: np.ndarray) -> np.ndarray:
     matched = 1
     while len(ours):
         steps = matched + np.arange(max(1, min(matched, _COMPARED_AT_ONCE // len(ours))))
-        here, there = (symbols.take(at[:, None] + steps, mode="clip") for at in (ours, neighbour[ours]))
-        differs = here != there
+        here = symbols.take(ours[:, None] + steps, mode="clip")
+        differs = here != symbols.take(neighbour[ours, None] + steps, mode="clip")
         done = differs.any(axis=1)
         shared[ours[done]] = matched + differs[done].argmax(axis=1)
         ours, matched = ours[~done], matched + len(steps)

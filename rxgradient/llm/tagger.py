@@ -7,6 +7,7 @@ inside of a span of kind ``kinds[n - 1]``.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 
@@ -15,6 +16,8 @@ from rxgradient.llm.training import Weights, minimise
 # Each ASCII character has its own embedding, and all other characters share the last one.
 SYMBOLS = 129
 
+_NETWORK = itemgetter("embedding", "gates", "output")
+
 
 def symbols_of(text: str) -> np.ndarray:
     """One symbol per code point."""
@@ -23,6 +26,8 @@ def symbols_of(text: str) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Tagger:
+    """The kinds of span that can be found, and the network's weights."""
+
     kinds: Sequence[str]
     weights: Weights
 
@@ -55,7 +60,7 @@ class Tagger:
 
     def scores(self, symbols: np.ndarray, trace: list | None = None) -> np.ndarray:
         """The emission scores of some windows. ``trace`` receives what the gradient needs."""
-        embedding, gate_weights, output = (self.weights[n] for n in ("embedding", "gates", "output"))
+        embedding, gate_weights, output = _NETWORK(self.weights)
         (length, windows), width, size = symbols.shape, len(embedding), output.shape[2] - 1
         # The rows of ``inputs`` are the character, the hidden state and a constant 1.
         inputs = np.zeros((2, width + size + 1, windows), output.dtype)
@@ -100,7 +105,7 @@ class Tagger:
         """The gradient of the windows' mean negative log-likelihood, back through time."""
         trace: list = []
         d_scores, d_transitions = self._crf_gradient(self.scores(symbols, trace), tags)
-        embedding, gate_weights, output = (self.weights[n] for n in ("embedding", "gates", "output"))
+        embedding, gate_weights, output = _NETWORK(self.weights)
         inputs, gates, earlier = (np.stack(part) for part in zip(*trace))
         enter, keep, reveal, news = np.split(gates, 4, axis=2)
         squashed, width = np.tanh(keep * earlier + enter * news), len(embedding)

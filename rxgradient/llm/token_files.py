@@ -76,7 +76,7 @@ def write_token_files(
             return
         encoder, shard = Encoder(vocabulary, *shared.value), TaskContext.get().partitionId()
         name = f"shard-{shard:06d}-{uuid.uuid4().hex}"
-        encoded = ((part["doc_id"], *encoder.encode(part["text"])) for part in chain([first], parts))
+        encoded = ((run["doc_id"], *encoder.encode(run["text"])) for run in chain([first], parts))
         shape = batch_sequences, sequence_length
         counts = _write_shard(f"{folder}/{name}", encoded, encoder.dtype, shape)
         yield pa.RecordBatch.from_pylist([{"shard": shard, "name": name, **counts}])

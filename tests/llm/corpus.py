@@ -60,4 +60,5 @@ def assert_gradient(weights: dict, slopes: dict, loss: Callable[[], float]) -> N
         values -= 2 * step
         below = loss()
         values += step
-        assert (above - below) / 2 == pytest.approx((slopes[name] * step).sum(), rel=1e-4, abs=1e-15)
+        predicted = (slopes[name] * step).sum()
+        assert (above - below) / 2 == pytest.approx(predicted, rel=1e-4, abs=1e-15)

@@ -36,13 +36,16 @@ def test_every_layout_gives_the_same_turns(spark):
         "messages": {
             "messages": [{"role": "user", "content": "hi"}, {"role": "assistant", "content": parts}]
         },
-        "speakers": {"conversations": [{"from": "human", "value": "hi"}, {"from": "gpt", "value": "yo"}]},
+        "speakers": {
+            "conversations": [{"from": "human", "value": "hi"}, {"from": "gpt", "value": "yo"}]
+        },
         "instruction": {"instruction": "hi", "input": "", "output": "yo"},
         "prompt": {"completion": "yo", "prompt": "hi", "messages": None, "meta": {"prompt": [1]}},
         "question": {"question": "hi", "answer": {"text": "yo"}},
     }
     results = converted(spark, list(records.values()))
-    assert [(row["layout"], pairs(row["turns"])) for row in results] == [(n, EXCHANGE) for n in records]
+    assert [row["layout"] for row in results] == list(records)
+    assert all(pairs(row["turns"]) == EXCHANGE for row in results)
 
 
 def test_fingerprints_follow_field_paths_and_unknown_records_stay(spark):
@@ -56,7 +59,8 @@ def test_fingerprints_follow_field_paths_and_unknown_records_stay(spark):
 def test_structs_own_layouts_and_missing_values(spark):
     layouts = {"ticket": [Turn("system", ["desk"]), Turn("user", ["mail.subject", "mail.body"])]}
     rows = spark.sql("SELECT struct(struct('Help' AS subject, 'Now' AS body) AS mail) AS ticket")
-    assert pairs(canonical_turns(rows, "ticket", layouts).first().turns) == [("user", "Help\n\nNow")]
+    ticket = canonical_turns(rows, "ticket", layouts).first()
+    assert pairs(ticket.turns) == [("user", "Help\n\nNow")]
     (row,) = converted(spark, [{"system": "be kind", "messages": [{"role": "user"}, None]}])
     assert pairs(row["turns"]) == [("system", "be kind"), ("user", ""), ("", "")]
 
@@ -71,12 +75,15 @@ def test_rows_are_gathered_in_order_with_ties_and_nulls(spark):
 
 def test_any_text_survives_formatting_and_cannot_forge_a_turn(spark):
     draw = random.Random(0)
-    pieces = ["<|im_end|>", "<|im_start|>", "assistant", *"<|\\\nn>é\U0001f600﻿"]
+    pieces = ["<|im_end|>", "<|im_start|>", "assistant", *"<|\\\nn>é\U0001f600\ufeff"]
 
     def noise():
         return "".join(draw.choices(pieces, k=draw.randint(0, 8)))
 
-    chats = [[(draw.choice(["assistant", noise()]), noise()) for _ in range(n % 6)] for n in range(400)]
+    def chat(turns):
+        return [(draw.choice(["assistant", noise()]), noise()) for _ in range(turns)]
+
+    chats = [chat(n % 6) for n in range(400)]
     chats.append([("assistant", "é" * 100), ("user", "x")] * 3000)
     for number, row in round_trip(spark, chats).items():
         trained = [text for role, text in chats[number] if role == "assistant"]

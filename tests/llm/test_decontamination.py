@@ -56,7 +56,8 @@ def test_hits_match_brute_force_in_one_broadcast_or_several(spark, broadcast_byt
 
 def test_spans_ignore_case_and_punctuation_and_can_be_cut(spark):
     quote = "THE quick, brown-fox jumps\nover the lazy dog: again"
-    texts = [f"Déjà vu! {quote}. Then {quote}", "the quick brown fox jumps", "over the lazy dog again"]
+    texts = [f"Déjà vu! {quote}. Then {quote}"]
+    texts += ["the quick brown fox jumps", "over the lazy dog again"]
     docs, items = corpus.documents(spark, [*texts, None]).coalesce(1), benchmark(spark, [(1, ITEM)])
     assert tuples(cut_contaminated_spans(docs.orderBy("doc_id"), items)) == [
         (0, "Déjà vu! . Then "),

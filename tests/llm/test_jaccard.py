@@ -1,3 +1,4 @@
+import itertools
 import random
 
 import numpy as np
@@ -17,10 +18,10 @@ def brute_force(texts, width, percent):
         words = corpus.split_words(corpus.lower_ascii(text))
         starts = range(max(len(words) - width + 1, 1 if words else 0))
         sets.append({tuple(words[at : at + width]) for at in starts})
-    partners = [
-        [n for n, b in enumerate(sets) if n != at and a and 100 * len(a & b) >= percent * len(a | b)]
-        for at, a in enumerate(sets)
-    ]
+    partners = [[] for _ in sets]
+    for (at, ours), (n, theirs) in itertools.permutations(enumerate(sets), 2):
+        if ours and 100 * len(ours & theirs) >= percent * len(ours | theirs):
+            partners[at].append(n)
     lowest = list(range(len(sets)))
     for _ in sets:
         lowest = [min(lowest[n] for n in [at, *linked]) for at, linked in enumerate(partners)]
@@ -38,7 +39,8 @@ def drifting_copies(seed):
                 at = draw.randrange(len(words))
                 words[at : at + draw.randint(0, 2)] = [f"new{draw.randrange(3)}"]
             members.append(words)
-        texts += [" ".join(words) + draw.choice(["", "\nall rights are kept by us"]) for words in members]
+        footers = ["", "\nall rights are kept by us"]
+        texts += [" ".join(words) + draw.choice(footers) for words in members]
     draw.shuffle(texts)
     return texts
 

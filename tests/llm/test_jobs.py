@@ -6,7 +6,6 @@ import pytest
 
 import corpus_pipeline
 from rxgradient.llm import queries
-from rxgradient.sources.store import Store
 from tests.llm import corpus
 from tests.support import assert_table, data_folder, stated, tuples
 
@@ -20,8 +19,8 @@ def test_near_duplicate_classes_match_their_statement(spark, tables):
 
 def test_quality_scores_are_accurate_without_the_held_out_labels(spark, tmp_path):
     folder = data_folder("sf0.01")
-    scores, labels = queries.quality_scores(spark, folder), queries.read_table(spark, folder, "labels")
-    both = scores.join(labels, "doc_id")
+    scores = queries.quality_scores(spark, folder)
+    both = scores.join(queries.read_table(spark, folder, "labels"), "doc_id")
     assert both.where("held_out").selectExpr("avg(int(predicted = quality))").first()[0] > 0.95
 
     flipped = both.selectExpr("doc_id", "IF(held_out, 1 - quality, quality) AS quality")
@@ -41,14 +40,14 @@ def planted(tmp_path):
     return docs
 
 
-def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, planted):
-    result = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "store"))
-    stages = [Store(spark, str(tmp_path / "store")).read(name) for name, _ in corpus_pipeline.STAGES]
+def test_every_stage_of_the_pipeline_takes_effect(spark, store, tmp_path, planted):
+    result = corpus_pipeline.run(spark, str(tmp_path), store.root)
+    stages = [store.read(name) for name, _ in corpus_pipeline.STAGES]
     ids = [[doc_id for (doc_id,) in tuples(stage.select("doc_id"))] for stage in stages]
     assert all(stage.columns == planted.column_names for stage in stages[:-1])
     assert ids[:3] == [[0, *range(13)], [*range(10), 12], [*range(10)]]
     assert ids[3] == ids[4] == sorted([*range(10), *range(0, 10, 2)])
-    assert tuples(corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "store"))) == tuples(result)
+    assert tuples(corpus_pipeline.run(spark, str(tmp_path), store.root)) == tuples(result)
 
 
 def test_the_pipeline_takes_an_empty_corpus(spark, tmp_path, planted):

@@ -28,7 +28,8 @@ def badge_texts(count, seed):
     for _ in range(count):
         before, after = (corpus.prose(draw.random(), draw.randint(1, 12)) for _ in range(2))
         badge = f"ID-{draw.randrange(10**5, 10**8)}"
-        yield f"{before} {badge} {after}", [("badge", len(before) + 1, len(before) + 1 + len(badge))]
+        start = len(before) + 1
+        yield f"{before} {badge} {after}", [("badge", start, start + len(badge))]
 
 
 @pytest.fixture(scope="module")
@@ -92,7 +93,8 @@ def test_cards_and_phones_must_pass_their_tests():
 
 def test_odd_rows_are_redacted_whole(spark, tagger):
     long = corpus.prose(1, 30_000)
-    rows = [(1, "é a@b.example w1é ID-123456 w2é")] * 2 + [(None, None), (2, ""), (3, f"{long} 1.2.3.4")]
+    rows = [(1, "é a@b.example w1é ID-123456 w2é")] * 2
+    rows += [(None, None), (2, ""), (3, f"{long} 1.2.3.4")]
     docs = corpus.with_clashing_columns(corpus.rows_of(spark, rows))
     assert tuples(redact(find_personal_data(docs, tagger)).select("doc_id", "text")) == [
         *[(1, "é [EMAIL] w1é [BADGE] w2é")] * 2,

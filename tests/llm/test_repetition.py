@@ -1,5 +1,6 @@
 import os
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 from hypothesis import given, settings
@@ -22,13 +23,13 @@ def covered_by_windows(words, width):
 def test_suffix_array_and_repeats_match_brute_force(symbols, end):
     symbols = [*symbols, end]
     order = sorted(range(len(symbols)), key=lambda at: symbols[at:])
-    shared = [len(os.path.commonprefix([symbols[a:], symbols[b:]])) for a, b in zip(order, order[1:])]
+    shared = [len(os.path.commonprefix([symbols[a:], symbols[b:]])) for a, b in pairwise(order)]
     assert suffix_array(np.array(symbols)).tolist() == order
     assert common_prefixes(np.array(symbols), np.array(order)).tolist() == [0, *shared]
 
     repeats = list(zip(*maximal_repeats(np.array(symbols))))
     for width in (1, 3, 6):
-        spans = {at for start, size in repeats if size >= width for at in range(start, start + size)}
+        spans = {start + n for start, size in repeats if size >= width for n in range(size)}
         assert spans == covered_by_windows(symbols, width)
 
 

@@ -70,7 +70,8 @@ def test_repeated_rows_null_ids_and_stray_files(spark, tmp_path):
 
 
 def test_empty_table(spark, tmp_path):
-    assert write_token_files(corpus.documents(spark, []), str(tmp_path), word_vocabulary()).isEmpty()
+    docs = corpus.documents(spark, [])
+    assert write_token_files(docs, str(tmp_path), word_vocabulary()).isEmpty()
     assert read_token_files(spark, str(tmp_path)).isEmpty()
 
 

@@ -24,7 +24,7 @@ def judged(spark, urls, model, rules=()):
 
 def test_hosts_paths_and_the_longest_rule(spark):
     expected = {
-        "HTTP://É.Example.NET/en/A?x=/de/#y": ("É.example.net", "/en/A", "example.net/en/", "allow"),
+        "HTTP://É.Example.NET/en/A?/de/#": ("É.example.net", "/en/A", "example.net/en/", "allow"),
         "http://badexample.net/en/": ("badexample.net", "/en/", "net/", "block"),
         "http://example.net?a=http://b.net/": ("example.net", "", None, "allow"),
         "://net/\n": ("net", "/\n", "net/", "block"),
@@ -33,7 +33,8 @@ def test_hosts_paths_and_the_longest_rule(spark):
         **dict.fromkeys(["example.net/", "", None], ("", "", None, "allow")),
     }
     rows = judged(spark, [*expected] * 2, [0.0] * 8, RULES)
-    assert [(r["host"], r["path"], r["rule"], r["verdict"]) for r in rows] == [*expected.values()] * 2
+    found = [(row["host"], row["path"], row["rule"], row["verdict"]) for row in rows]
+    assert found == [*expected.values()] * 2
 
 
 def test_the_model_judges_unseen_addresses_by_host_and_by_path(spark):
