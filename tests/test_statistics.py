@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from rxgradient.operators import correlation, inequality, maps, outliers, quality, ranking
+from rxgradient.operators.findings import list_size_sensitivity
 from tests.support import assert_rows, frame
 
 COHORT = """practice_code STRING, items_per_1000 DOUBLE, imd_quintile INT, practice_name STRING,
@@ -160,3 +161,13 @@ def test_sketched_counts_ignore_repetition_and_order(spark):
 
     assert once[-3:] == twice[-3:] == (1, 0, pytest.approx(100_000, rel=0.03))
     assert twice.row_count == 200_000
+
+
+def test_outliers_are_counted_under_each_list_size_and_under_both(spark):
+    rates = [(90.0, 90.0), (90.0, 1.0), (1.0, 90.0), (1.0, 90.0), *[(1.0, 1.0)] * 30]
+    rows = [("diabetes", str(n), n, 3, *pair) for n, pair in enumerate(rates)]
+    keys = "drug_category STRING, practice_code STRING, imd19 INT, imd_quintile INT"
+    paired = frame(spark, f"{keys}, estimated DOUBLE, registered DOUBLE", rows)
+    compared = list_size_sensitivity(paired)
+    counts = compared.select("outliers_estimated", "outliers_registered", "outliers_both")
+    assert_rows(counts, [(2, 3, 1)])
