@@ -3,12 +3,12 @@
 1. Documents with the same shingle set are one *set*, so copies cost nothing further.
 2. One shuffle inverts the sets. Lists of a single set are dropped, and identical lists, such as
    those of the shingles of one shared passage, become one list with a weight.
-3. A partner has to be on one of a set's shortest lists. Most sets have too many shingles of their
-   own for any partner and stop here; the rest are grouped with the members of those lists.
-4. Groups are cut into tiles of bounded size. In each, DivideSkip finds every query's partners.
-   Tiles return link counts and a spanning forest, never the pairs.
+3. Most sets have too many shingles of their own for any partner and stop here. Those left that
+   differ only in shingles of their own, like pages of one template, become one *signature*.
+4. A partner has to be on one of a signature's shortest lists. Among the members of those,
+   :mod:`rxgradient.llm.overlap_search` finds the partners with DivideSkip.
 
-Shingles, sets and lists are identified by 64-bit hashes. Nothing else is approximate.
+Shingles, sets, lists and signatures are identified by 64-bit hashes. Nothing else is approximate.
 """
 
 from collections.abc import Iterator, Sequence
@@ -21,12 +21,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxgradient.functions.sql import named
-from rxgradient.llm import postings
+from rxgradient.llm import overlap_search, postings
 from rxgradient.llm.arrays import HashSet, bounds_of, changes, lists, mix, ranges, sums
-from rxgradient.llm.divide_skip import InvertedIndex
 from rxgradient.llm.frames import annotate, restore, set_aside, sieve, text_slices
+from rxgradient.llm.overlap_search import Tiling
 from rxgradient.llm.words import LOWER_CASE, Words, window_hashes
-from rxgradient.operators.components import component_roots
 from rxgradient.operators.joins import attach
 from rxgradient.runtime import materialize_table
 
@@ -36,10 +35,6 @@ MIN_PERCENT = 75
 # A shingle of about this many documents is hot: its list is spread over all tasks.
 HOT_LIST = 16_384
 
-# A tile has about this many queries at most, and this many list entries on either side.
-TILE_QUERIES = 256
-TILE_ENTRIES = 1_000_000
-
 # Hot shingles are those seen this often in a sample; at most so many of them are broadcast.
 # Which shingles count as hot changes where postings travel, and never the result.
 _HOT_SIGHTINGS = 16
@@ -50,9 +45,9 @@ def jaccard_classes(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
     min_percent: int = MIN_PERCENT,
+    count_links: bool = True,
     hot_list: int = HOT_LIST,
-    tile_queries: int = TILE_QUERIES,
-    tile_entries: int = TILE_ENTRIES,
+    tiling: Tiling = Tiling(),
 ) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id``, ``n_links`` and ``text_hash`` for every row.
 
@@ -60,7 +55,8 @@ def jaccard_classes(
     distinct runs of ``shingle_words`` words, or all its words as one shingle if there are fewer.
     Two rows link if their intersection is at least ``min_percent`` of their union. ``n_links``
     counts a row's partners, copies included, and ``component_id`` is the lowest ``doc_id`` that
-    links lead to. The other arguments shape the work and do not change the result.
+    links lead to. Without ``count_links`` there is no ``n_links``, and large groups of near copies
+    take far less work. The last two arguments shape the work and do not change the result.
 
     A null, empty or blank text has an empty set and links with nothing. Repeated rows are copies
     of each other. Rows link by their texts alone, also if their ids are null or the same; a
@@ -82,21 +78,22 @@ def jaccard_classes(
         .agg(*named(size="max(size)", copies="count(*)", first_id="min(doc_id)"))
     )
     entries = _inverted_lists(texts, rows, sets, shingle_words)
-    signatures = materialize_table(_signatures(entries, sets, min_percent))
-    tiles = _tiles(signatures, tile_queries, tile_entries).groupBy("home", "tile_row", "tile_column")
-
-    def search(tile: pa.Table) -> pa.Table:
-        return _search_tile(tile, min_percent)
-
-    found = tiles.applyInArrow(search, "set_id BIGINT, tree BIGINT, links BIGINT")
-    classes = _classes(materialize_table(found), sets)
-    return attach(rows, classes, ["set_id"]).selectExpr(
+    signed = materialize_table(_signed_sets(entries, sets, min_percent))
+    common = ("size", "entries", "sought", "offered", "home", "alike")
+    signatures = materialize_table(
+        signed.groupBy("signature").agg(
+            *named(copies="sum(copies)", **{name: f"any_value({name})" for name in common})
+        )
+    )
+    found = overlap_search.find_links(signatures, min_percent, count_links, tiling)
+    classes = attach(rows, _classes(found, signatures, signed, sets), ["set_id"]).selectExpr(
         "doc_id",
         "size AS n_shingles",
         "IF(links IS NULL, doc_id, component_id) AS component_id",
         "coalesce(links, 0L) AS n_links",
         "text_hash",
     )
+    return classes if count_links else classes.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
@@ -105,7 +102,7 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     Rows with the same id and text stay once. Different texts that share the lowest id all stay.
     Only rows that may have to go are shuffled.
     """
-    verdicts = jaccard_classes(docs, **options).groupBy("doc_id", "text_hash")
+    verdicts = jaccard_classes(docs, count_links=False, **options).groupBy("doc_id", "text_hash")
     affected = materialize_table(
         verdicts.agg(*named(stays="bool_or(doc_id <=> component_id)", repeats="count(*)"))
         .where("NOT stays OR repeats > 1")
@@ -191,13 +188,14 @@ def _inverted_lists(texts: DataFrame, rows: DataFrame, sets: DataFrame, width: i
     return entries.groupBy("set_id", "tier", "list_id").agg(*named(weight="int(count(*))"))
 
 
-def _signatures(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _signed_sets(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """One row for each set that shares enough shingles to have a partner, with all its lists.
 
     With lists in one global order, shortest first, the first that two partners have in common is
     followed by their whole overlap. So it is among the ``sought`` lists of the larger set and the
     ``offered`` lists of the smaller. ``home`` is one of a set's longest sought lists, chosen so
-    that similar sets tend to agree on it and can share one copy of their candidates.
+    that similar sets tend to agree on it and can share one copy of their candidates. ``alike``
+    tells whether two sets with this ``signature`` link to each other.
     """
     longest_first = Window.partitionBy("set_id").orderBy(F.desc("tier"), F.desc("list_id"))
     onward = F.sum("weight").over(longest_first.rowsBetween(Window.unboundedPreceding, 0))
@@ -209,92 +207,36 @@ def _signatures(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         .groupBy("set_id", "size", "copies")
         .agg(
             *named(
-                entries="collect_list(struct(list_id, weight))",
+                entries="sort_array(collect_list(struct(list_id, weight)))",
                 sought=f"collect_list(list_id) FILTER (WHERE {sought})",
                 offered=f"collect_list(list_id) FILTER (WHERE {offered})",
                 home=f"min_by(list_id, struct(-tier, list_id)) FILTER (WHERE {sought})",
             )
         )
         .where("home IS NOT NULL")
+        .select("*", *named(signature="xxhash64(size, entries)", alike="size(offered) > 0"))
     )
 
 
-def _tiles(signatures: DataFrame, tile_queries: int, tile_entries: int) -> DataFrame:
-    """The queries of each home and their candidates, cut into a grid if there are many."""
-    sought = signatures.select("home", F.explode("sought").alias("list_id")).distinct()
-    offers = signatures.selectExpr("set_id", "size(entries) AS load", "explode(offered) AS list_id")
-    candidates = attach(offers, sought, ["list_id"], "inner")
-    members = materialize_table(
-        candidates.selectExpr("home", "set_id", "load", "false AS asks")
-        .union(signatures.selectExpr("home", "set_id", "size(entries)", "true"))
-        .distinct()
-    )
-    grids = (
-        members.groupBy("home")
-        .agg(
-            *named(
-                height=f"greatest(ceil(count_if(asks) / {tile_queries}),"
-                f" ceil(sum(IF(asks, load, 0)) / {tile_entries}))",
-                width=f"ceil(sum(IF(asks, 0, load)) / {tile_entries})",
-                several="min(set_id) < max(set_id)",
-            )
-        )
-        .where("several AND width > 0")
-    )
-    details = signatures.select("set_id", "size", "copies", "entries")
-    placed = attach(attach(members, grids, ["home"], "inner"), details, ["set_id"], "inner")
-    return placed.selectExpr("*", "explode(sequence(0, IF(asks, width, height) - 1)) AS n").select(
-        "home",
-        "asks",
-        *details.columns,
-        *named(
-            tile_row="IF(asks, pmod(set_id, height), n)",
-            tile_column="IF(asks, n, pmod(set_id, width))",
-        ),
-    )
-
-
-def _search_tile(tile: pa.Table, percent: int) -> pa.Table:
-    """Link each query to the smaller candidates that it overlaps enough.
-
-    For every linked set, return its number of linked documents and a set of its spanning tree.
-    """
-    tile = tile.sort_by([("size", "ascending"), ("set_id", "ascending"), ("asks", "descending")])
-    set_ids, sizes, copies, asks = (tile[n].to_numpy() for n in ("set_id", "size", "copies", "asks"))
-    entries = tile["entries"].combine_chunks()
-    loads = entries.value_lengths().to_numpy()
-    list_ids, weights = (field.to_numpy() for field in entries.flatten().flatten())
-    numbers = np.unique(list_ids, return_inverse=True)[1]
-    member, bounds = np.repeat(np.arange(len(tile)), loads), bounds_of(loads)
-    index = InvertedIndex(numbers[~asks[member]], member[~asks[member]], len(tile))
-
-    links = np.zeros(len(tile), np.int64)
-    tree = np.maximum.accumulate(np.arange(len(tile)) * changes(set_ids))
-    for query in np.flatnonzero(asks).tolist():
-        needed = -(-percent * int(sizes[query]) // 100)
-        own, among = slice(*bounds[query : query + 2]), range(sizes.searchsorted(needed), query)
-        found, overlap = index.divide_skip(numbers[own], weights[own], needed, among)
-        partners = found[100 * overlap >= percent * (sizes[query] + sizes[found] - overlap)]
-        links[query] += copies[partners].sum()
-        links[partners] += copies[query]
-        joined = np.zeros(len(tile), bool)
-        joined[tree[partners]] = True
-        tree[joined[tree]] = tree[query]
-    linked = links > 0
-    return pa.table({"set_id": set_ids[linked], "tree": set_ids[tree][linked], "links": links[linked]})
-
-
-def _classes(found: DataFrame, sets: DataFrame) -> DataFrame:
+def _classes(
+    found: DataFrame, signatures: DataFrame, signed: DataFrame, sets: DataFrame
+) -> DataFrame:
     """``set_id``, ``component_id`` and ``links`` for the sets that have a copy or a partner."""
-    roots = component_roots(found, "set_id", "tree").withColumnRenamed("node", "set_id")
-    partners = found.groupBy("set_id").agg(*named(partners="sum(links)"))
+    partners = found.groupBy("signature").agg(*named(partners="sum(links)"))
+    outcomes = (
+        signatures.selectExpr("signature", "IF(alike, copies, 0) AS among_own")
+        .join(partners, "signature", "left")
+        .join(overlap_search.roots(found), "signature", "left")
+        .where("among_own > 0 OR partners > 0")
+    )
+    per_set = attach(signed.select("set_id", "signature"), outcomes, ["signature"], "inner")
     linked = materialize_table(
-        sets.join(partners, "set_id", "left")
-        .join(roots, "set_id", "left")
-        .select(
+        sets.join(per_set, "set_id", "left")
+        .selectExpr(
             "set_id",
             "first_id",
-            *named(root="coalesce(root, set_id)", links="copies - 1 + coalesce(partners, 0)"),
+            "coalesce(root, signature, set_id) AS root",
+            "greatest(copies, among_own) - 1 + coalesce(partners, 0) AS links",
         )
         .where("links > 0")
     )

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from rxgradient.llm.divide_skip import InvertedIndex, merge_skip
 from rxgradient.llm.jaccard import drop_near_duplicates, jaccard_classes
+from rxgradient.llm.overlap_search import Tiling
 from tests.llm import corpus
 from tests.support import tuples
 
@@ -64,7 +65,7 @@ def test_t_occurrence_search_matches_counting(lists, needed):
 
 @pytest.mark.parametrize(
     ("width", "percent", "shape"),
-    [(5, 75, {}), (5, 75, {"hot_list": 16, "tile_queries": 7, "tile_entries": 400}), (2, 50, {})],
+    [(5, 75, {"hot_list": 16, "tiling": Tiling(7, 400)}), (2, 50, {})],
 )
 def test_classes_and_links_match_brute_force(spark, width, percent, shape):
     long = corpus.prose(99, 40_000)
@@ -73,6 +74,26 @@ def test_classes_and_links_match_brute_force(spark, width, percent, shape):
     assert tuples(classes.drop("text_hash")) == brute_force(texts, width, percent)
 
 
+def test_skipping_connected_pairs_changes_no_component(spark):
+    texts = drifting_copies(0)
+    docs = corpus.documents(spark, texts)
+    classes = jaccard_classes(docs, count_links=False, tiling=Tiling(7, 400)).drop("text_hash")
+    assert tuples(classes) == [row[:3] for row in brute_force(texts, 5, 75)]
+
+
+def test_pages_of_one_template_link_directly_through_another_page_or_not_at_all(spark):
+    templates = [corpus.prose(n, 104) for n in range(3)]
+    texts = [
+        f"{template} {corpus.prose(100 * own + n, own)}"
+        for template, own in zip(templates, (10, 25, 26))
+        for n in (1, 2, 3, 3)
+    ]
+    texts.append(templates[1])
+    classes = tuples(jaccard_classes(corpus.documents(spark, texts)).drop("text_hash"))
+    assert classes == brute_force(texts, 5, 75)
+    assert [row[2] for row in classes] == [0, 0, 0, 0, 4, 4, 4, 4, 8, 9, 10, 10, 4]
+
+
 def test_the_threshold_itself_links(spark):
     texts = ["a b c d e f g", "a b c d e f g h", "i j k l m n", "i j k l m n o"]
     classes = jaccard_classes(corpus.documents(spark, texts)).drop("text_hash")
