@@ -32,9 +32,9 @@ HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
 GOOD_SCORE = 0.3
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table of the corpus with all the columns that it has."""
-    return spark.read.parquet(find_input(spark, data_dir, name))
+    return spark.read.parquet(find_input(spark, folder, name))
 
 
 def word_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
