@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from rxgradient.functions.sql import identifier, named, once, quote
 from rxgradient.llm.frames import restore, set_aside
+from rxgradient.operators.joins import attach
+from rxgradient.runtime import materialize_table
 
 TURNS = "ARRAY<STRUCT<role: STRING, text: STRING>>"
+PART_TURNS = 256
 
 
 @dataclass(frozen=True)
@@ -116,16 +119,23 @@ def canonical_turns(
     return restore(converted, "fingerprint", "layout", "turns")
 
 
-def gather_turns(rows: DataFrame) -> DataFrame:
-    """``conv_id`` and ``turns`` from a table of ``conv_id``, ``turn``, ``role`` and ``text``.
+def gather_turns(rows: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
+    """``conv_id``, ``part``, ``turns`` and ``whole`` from rows of ``turn``, ``role`` and ``text``.
 
-    A conversation is one training example and becomes one row. Rows are ordered by ``turn``, null
-    last, then by role and text; repeated ones all stay. A null role or text reads as '', and rows
-    without a ``conv_id`` form one conversation.
+    A conversation is cut into parts of ``part_turns`` turn numbers, so that even a huge one is
+    spread over tasks; formatted, its parts join up exactly. ``whole`` marks an only part.
+
+    Rows are ordered by ``turn``, then by role and text, and repeated ones all stay. Those without a
+    turn make a last part. A null role or text reads as '', and a null ``conv_id`` is an id.
     """
-    turn = "struct(turn IS NULL, turn, coalesce(role, '') AS role, coalesce(text, '') AS text)"
+    part = f"coalesce((turn - pmod(turn, {part_turns})) DIV {part_turns}, {2**63 - 1})"
+    rows = rows.selectExpr("conv_id", "turn", "role", "text", f"{part} AS part")
+    extents = rows.groupBy("conv_id").agg(*named(whole="min(part) = max(part)"))
+
+    turn = "struct(turn, coalesce(role, '') AS role, coalesce(text, '') AS text)"
     ordered = f"transform(sort_array(collect_list({turn})), t -> struct(t.role, t.text))"
-    return rows.groupBy("conv_id").agg(*named(turns=f"CAST({ordered} AS {TURNS})"))
+    parts = rows.groupBy("conv_id", "part").agg(*named(turns=f"CAST({ordered} AS {TURNS})"))
+    return attach(parts, materialize_table(extents.where("NOT whole")), ["conv_id"]).fillna(True)
 
 
 def _elements(value: str, path: str) -> str:

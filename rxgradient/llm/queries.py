@@ -5,6 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxgradient.functions.sql import named
 from rxgradient.llm import (
     chat_layouts,
     chat_template,
@@ -139,20 +140,32 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_digests(records: DataFrame) -> DataFrame:
-    """Format chat records (``conv_id``, ``record``), and digest what reads back from the result."""
+    """Format chat records, and digest per conversation what reads back from the result.
+
+    ``records`` has ``record``, and ``conv_id``, ``part`` and ``whole`` as from ``gather_turns``. A
+    digest cannot be taken in pieces, so the parts of a long conversation meet in this last step.
+    """
     formatted = chat_template.format_chats(chat_layouts.canonical_turns(records))
     read_back = F.struct(
         chat_template.parsed_turns().alias("turns"), chat_template.trained_text().alias("trained")
     )
-    listing = r"array_join(transform(turns, t -> t.role || '\n' || t.text || '\n'), '')"
-    return with_fields(formatted, read_back, ["turns", "trained"]).selectExpr(
-        "conv_id",
+    parts = with_fields(formatted, read_back, ["turns", "trained"]).selectExpr(
+        "*",
         "bigint(array_size(turns)) AS n_turns",
-        f"sha2({listing}, 256) AS turns_sha256",
+        "bigint(length(formatted)) AS formatted_chars",
+        r"array_join(transform(turns, t -> t.role || '\n' || t.text || '\n'), '') AS listing",
+    )
+    in_order = "array_join(sort_array(collect_list(struct(part, {0}))).{0}, '')"
+    totals = {name: f"sum({name})" for name in ("n_turns", "formatted_chars")}
+    totals |= {name: in_order.format(name) for name in ("listing", "trained")}
+    joined = parts.where("NOT whole").groupBy("conv_id").agg(*named(**totals))
+    return joined.union(parts.where("whole").select(*joined.columns)).selectExpr(
+        "conv_id",
+        "n_turns",
+        "sha2(listing, 256) AS turns_sha256",
         "bigint(length(trained)) AS loss_chars",
         "sha2(trained, 256) AS loss_sha256",
-        "bigint(length(formatted)) AS formatted_chars",
-        "layout",
+        "formatted_chars",
     )
 
 

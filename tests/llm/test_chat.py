@@ -1,5 +1,6 @@
 """All chat turns here are made up."""
 
+import hashlib
 import json
 import random
 
@@ -7,6 +8,7 @@ import pytest
 
 from rxgradient.llm.chat_layouts import TURNS, Turn, canonical_turns, gather_turns
 from rxgradient.llm.chat_template import Template, format_chats, parsed_turns, trained_text
+from rxgradient.llm.queries import chat_digests
 from tests.llm import corpus
 from tests.support import frame
 
@@ -65,14 +67,33 @@ def test_structs_own_layouts_and_missing_values(spark):
     assert pairs(row["turns"]) == [("system", "be kind"), ("user", ""), ("", "")]
 
 
-def test_rows_are_gathered_in_order_with_ties_and_nulls(spark):
+def test_rows_are_gathered_into_ordered_parts_with_ties_and_nulls(spark):
     rows = [(1, None, "user", "z"), (1, 1, "user", "b"), (1, 1, "user", "a"), (1, 0, None, None)]
-    table = frame(spark, "conv_id INT, turn INT, role STRING, text STRING", rows + rows[:1])
-    expected = [("", ""), *(("user", text) for text in "abzz")]
-    assert pairs(gather_turns(table).first().turns) == expected
+    rows += [rows[0], (1, 2, "user", "c"), (None, 7, "user", "alone")]
+    table = frame(spark, "conv_id INT, turn INT, role STRING, text STRING", rows)
+    parts = gather_turns(corpus.with_clashing_columns(table), 2).orderBy("conv_id", "part")
+    assert [(row.conv_id, row.whole, pairs(row.turns)) for row in parts.collect()] == [
+        (None, True, [("user", "alone")]),
+        (1, False, [("", ""), ("user", "a"), ("user", "b")]),
+        (1, False, [("user", "c")]),
+        (1, False, [("user", "z")] * 2),
+    ]
     assert format_chats(gather_turns(table.limit(0))).isEmpty()
 
 
+def test_a_conversation_in_parts_has_the_digests_of_the_whole(spark):
+    rows = [(1, n, ("user", "assistant")[n % 2], f"<|{n}é") for n in range(-3, 20)]
+    table = frame(spark, "conv_id INT, turn INT, role STRING, text STRING", rows)
+    record = "to_json(struct(transform(turns, t -> struct(t.role, t.text AS content)) AS messages))"
+    records = gather_turns(table, 4).selectExpr("*", f"{record} AS record")
+    (digests,) = chat_digests(records).collect()
+
+    listing = "".join(f"{role}\n{text}\n" for *_, role, text in rows)
+    trained = "".join(text for *_, role, text in rows if role == "assistant")
+    hashes = [hashlib.sha256(text.encode()).hexdigest() for text in (listing, trained)]
+    assert digests == (1, 23, hashes[0], len(trained), hashes[1], len(listing) + 23 * 23)
+
+
 def test_any_text_survives_formatting_and_cannot_forge_a_turn(spark):
     draw = random.Random(0)
     pieces = ["<|im_end|>", "<|im_start|>", "assistant", *"<|\\\nn>é\U0001f600\ufeff"]
