@@ -29,12 +29,19 @@ def read_sensor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_air_quality(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    stations: Sequence[str] = (),
+    years: Sequence[int | str] = (),
 ) -> DataFrame:
-    """Store each station's monthly means, or flagged placeholders if no file gives any."""
-    study = Study(spark, data_dir)
-    files, fallback = study.downloads("sensor_files"), study.table("air_fallback")
-    return stages.store_air_quality(Store(spark, store_dir), files, fallback)
+    """Store each station's monthly means, or flagged placeholders if no file gives any.
+
+    ``stations`` and ``years`` choose among the files; an empty list stands for all.
+    """
+    study, store = Study(spark, data_dir), Store(spark, store_dir)
+    files = stages.chosen_sensor_files(store, study.downloads("sensor_files"), stations, years)
+    return stages.store_air_quality(store, files, study.table("air_fallback"))
 
 
 def air_quality_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

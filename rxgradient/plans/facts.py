@@ -3,15 +3,13 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rxgradient.operators import air, deprivation, facts, prescribing, quality
-from rxgradient.operators.joins import restrict
 from rxgradient.plans import stages
 from rxgradient.plans.study import Study
 from rxgradient.reporting import report
-from rxgradient.runtime import concurrently, materialize_lookup
-from rxgradient.sources import sensor_files, service_pages
+from rxgradient.runtime import concurrently
+from rxgradient.sources import service_pages
 from rxgradient.sources.store import Store
 
 
@@ -61,21 +59,12 @@ def replace_air_quality(
 ) -> DataFrame:
     """Load air quality from chosen stations and file years, and restate the stored facts with it.
 
-    An empty list stands for all stations or years; many stations can be given as a table with the
-    column ``station``. Only the facts' four air columns change, and placeholders remain only if
-    the chosen files give no concentration at all.
+    An empty list stands for all stations or years. Only the facts' four air columns change, and
+    placeholders remain only if the chosen files give no concentration at all.
     """
     study, store = Study(spark, data_dir), Store(spark, store_dir)
     stored = store.read(stages.FACTS)
-    files = sensor_files.with_station(study.downloads("sensor_files"))
-    if years:
-        files = files.where(sensor_files.of_years(years))
-    if not isinstance(stations, DataFrame) and stations:
-        stations = spark.range(1).select(F.explode(F.lit(list(stations))).alias("station"))
-    if isinstance(stations, DataFrame):
-        absent = stations.select("station").subtract(files.select("station"))
-        store.report("stations_without_files", "No sensor file", absent)
-        files = restrict(files, materialize_lookup(stations.select("station")), "station")
+    files = stages.chosen_sensor_files(store, study.downloads("sensor_files"), stations, years)
     loaded = stages.store_air_quality(store, files, study.table("air_fallback"))
     return stages.store_facts(store, facts.restate_air(stored, air.air_by_month(loaded)))
 

@@ -3,6 +3,8 @@
 Each stage reads its predecessors from the store, and fails with their names if they are missing.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,11 +24,11 @@ from rxgradient.operators import (
     prescribing,
     quality,
 )
-from rxgradient.operators.joins import attach
+from rxgradient.operators.joins import attach, restrict
 from rxgradient.reporting import report
-from rxgradient.runtime import concurrently, materialize
+from rxgradient.runtime import concurrently, materialize, materialize_lookup
+from rxgradient.sources import sensor_files
 from rxgradient.sources.exports import export_csv
-from rxgradient.sources.sensor_files import sensor_readings
 from rxgradient.sources.store import Store
 
 RAW = "prescribing"
@@ -66,9 +68,28 @@ def store_crosswalked(store: Store, ranks: DataFrame, crosswalk: DataFrame) -> D
     return stored
 
 
+def chosen_sensor_files(
+    store: Store, files: DataFrame, stations: Sequence[str] | DataFrame, years: Sequence[int | str]
+) -> DataFrame:
+    """The files of some stations and years, with a report of the stations that have none.
+
+    An empty list stands for all. Many stations can be given as a table with the column ``station``.
+    """
+    files = sensor_files.with_station(files.where(sensor_files.of_years(years)) if years else files)
+    if not isinstance(stations, DataFrame):
+        if not stations:
+            return files
+        stations = store.spark.range(1).select(F.explode(F.lit(list(stations))).alias("station"))
+    stations = materialize_lookup(stations.select("station"))
+    absent = stations.subtract(files.select("station"))
+    store.report("stations_without_files", "No sensor file", absent)
+    return restrict(files, stations, "station")
+
+
 def store_air_quality(store: Store, files: DataFrame, fallback: DataFrame) -> DataFrame:
     """Replace the monthly station means, and list the files that the same pass had to skip."""
-    totals = materialize(air.station_totals(sensor_readings(files, with_skipped=True), ["skipped"]))
+    readings = sensor_files.sensor_readings(files, with_skipped=True)
+    totals = materialize(air.station_totals(readings, ["skipped"]))
     skipped = totals.where("skipped IS NOT NULL").select("skipped.*")
     stored, _ = concurrently(
         store.spark,
