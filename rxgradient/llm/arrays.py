@@ -67,6 +67,14 @@ def cuts(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*firsts.tolist(), len(sizes)]))
 
 
+def concatenated(texts: pa.Array) -> tuple[pa.Buffer, np.ndarray]:
+    """The bytes of all texts or binary values, and the bounds of each in them. Null is empty."""
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
+    return data[int(bounds[0]) : int(bounds[-1])], bounds - bounds[0]
+
+
 def lists(values: pa.Array | np.ndarray, owners: np.ndarray, rows: int) -> pa.Array:
     """One Arrow list per row, from values that are sorted by the row that owns them."""
     bounds = np.searchsorted(owners, np.arange(rows + 1))

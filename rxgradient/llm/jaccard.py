@@ -173,7 +173,9 @@ def _inverted_lists(texts: DataFrame, rows: DataFrame, sets: DataFrame, width: i
     def receive(shingles: np.ndarray, owners: np.ndarray) -> Sequence[np.ndarray]:
         salted, _ = HashSet(hot_shingles.value).matches(shingles)
         hot = np.unique(np.stack((owners[salted], shingles[salted].view(np.int64))), axis=1)
-        members, lengths = postings.shared(np.delete(shingles, salted), np.delete(owners, salted))
+        # Given one and the same owner, hot postings drop out of the ordinary lists.
+        owners[salted] = 0
+        members, lengths = postings.shared(shingles, owners)
         list_ids = sums(mix(members.view(np.uint64)), bounds_of(lengths)).view(np.int64)
         tiers = (np.frexp(lengths)[1] // 2).astype(np.int8)
         return (

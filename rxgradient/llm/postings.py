@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rxgradient.llm.arrays import changes, in_company
+from rxgradient.llm.arrays import changes, concatenated, in_company
 
 # What one task receives and sorts in memory, at 16 bytes each.
 POSTINGS_PER_TASK = 2_000_000
@@ -48,12 +48,10 @@ def regroup(
             yield pa.record_batch([addresses, *packets], ["task", "hashes", "owners"])
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, owners = bytearray(), bytearray()
-        for batch in batches:
-            hashes += b"".join(batch["hashes"].to_numpy(zero_copy_only=False))
-            owners += b"".join(batch["owners"].to_numpy(zero_copy_only=False))
-        if hashes:
-            results = receive(np.frombuffer(hashes, np.uint64), np.frombuffer(owners, np.int64))
+        if arrived := [[_unpacked(column) for column in batch.columns[1:]] for batch in batches]:
+            hashes, owners = (np.concatenate(parts) for parts in zip(*arrived))
+            arrived.clear()
+            results = receive(hashes, owners.view(np.int64))
             yield from pa.table(list(results), schema=schema).to_batches(1 << 16)
 
     packets = rows.mapInArrow(scatter, "task INT, hashes BINARY, owners BINARY")
@@ -75,3 +73,7 @@ def _packets(values: np.ndarray, firsts: np.ndarray) -> pa.Array:
     offsets = (8 * np.append(firsts, len(values))).astype(np.int32)
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
     return pa.Array.from_buffers(pa.binary(), len(firsts), buffers)
+
+
+def _unpacked(packets: pa.Array) -> np.ndarray:
+    return np.frombuffer(concatenated(packets)[0], np.uint64)

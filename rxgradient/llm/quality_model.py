@@ -8,11 +8,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from rxgradient.llm.arrays import bounds_of, changes, in_company, lists, mix, spread
+from rxgradient.llm.arrays import bounds_of, changes, concatenated, in_company, lists, mix, spread
 from rxgradient.llm.attention import AttentionModel
 from rxgradient.llm.frames import annotate
 from rxgradient.llm.training import bounded_sample
-from rxgradient.llm.words import LOWER_CASE, Words, utf8, window_hashes
+from rxgradient.llm.words import LOWER_CASE, Words, window_hashes
 
 PASSAGE_WORDS = 64
 MAX_TRAINING_DOCUMENTS = 10_000
@@ -90,7 +90,7 @@ def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     in_phrase[whole] = _recurs(window_hashes(hashes, 3)[whole], text[passage[whole]])
     repeats = ~changes(hashes, passage), _recurs(hashes, passage), in_phrase
 
-    classes = np.frombuffer(utf8(texts)[0].translate(_CLASS_OF_BYTE), np.uint8)
+    classes = np.frombuffer(concatenated(texts)[0].to_pybytes().translate(_CLASS_OF_BYTE), np.uint8)
     columns = (
         shares(classes, len(_CLASSES) + 1, n_bytes),
         shares(np.minimum(words.ends - words.starts, _WORD_LENGTHS) - 1, _WORD_LENGTHS),

@@ -5,7 +5,7 @@ import re
 import numpy as np
 import pyarrow as pa
 
-from rxgradient.llm.arrays import GOLDEN, bounds_of, mix, spread
+from rxgradient.llm.arrays import GOLDEN, bounds_of, concatenated, mix, spread
 
 _SPACE = ord(" ")
 
@@ -21,14 +21,6 @@ LOWER_CASE = alphabet(rb"[\x20\x09-\x0D]", fold_case=True)
 LETTERS_AND_DIGITS = alphabet(rb"[^0-9A-Za-z\x80-\xFF]", fold_case=True)
 
 
-def utf8(texts: pa.Array) -> tuple[bytes, np.ndarray]:
-    """The bytes of all texts, and the bounds of each text in them. Null is empty."""
-    texts = texts.cast(pa.large_binary()).fill_null(b"")
-    _, offsets, data = texts.buffers()
-    bounds = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
-    return data[int(bounds[0]) : int(bounds[-1])].to_pybytes(), bounds - bounds[0]
-
-
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash for each run of ``width`` consecutive word hashes."""
     count = max(0, len(hashes) - width + 1)
@@ -43,8 +35,8 @@ class Words:
     """Word ``i`` is ``data[starts[i]:ends[i]]``; text ``t`` has words ``bounds[t]:bounds[t+1]``."""
 
     def __init__(self, texts: pa.Array, table: bytes = AS_WRITTEN):
-        raw, self.text_bounds = utf8(texts)
-        self._raw = raw.translate(table)
+        raw, self.text_bounds = concatenated(texts)
+        self._raw = raw.to_pybytes().translate(table)
         self.data = np.frombuffer(self._raw, np.uint8)
 
         inside = np.zeros(len(raw) + 2, bool)
