@@ -102,7 +102,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
     A null or empty text has no spans. Rows are read one by one, repeated or not.
     """
-    return annotate(docs, f"spans {_SPANS}", partial(_find, tagger), slice_bytes=1 << 20)
+    return annotate(docs, f"spans {_SPANS}", partial(_find, tagger), slice_bytes=2 << 20)
 
 
 def redact(found: DataFrame) -> DataFrame:
@@ -135,9 +135,9 @@ def learned_spans(
 ) -> list[list[Span]]:
     """The tagger's spans in each text.
 
-    Overlapping windows are decoded side by side. Wherever one finds something, the scores of all
-    adjoining such windows are stitched together and decoded again as one sequence, so that a span
-    across a border comes out once and whole.
+    Overlapping windows are scored side by side, and most provably decode to ordinary text. The
+    scores of all adjoining other windows are stitched together and decoded as one sequence, so that
+    a span across a border comes out once and whole.
     """
     found: list[list[Span]] = [[] for _ in texts]
     lengths = np.array([len(text) for text in texts])
@@ -153,7 +153,7 @@ def learned_spans(
     flagged, kept_scores = [], []
     for block in np.array_split(np.arange(len(text)), -(-len(text) // _WINDOWS_AT_ONCE)):
         scores = tagger.scores(np.ascontiguousarray(windows[starts[block]].T))
-        tagged = tagger.decode(scores).any(axis=0)
+        tagged = tagger.may_tag(scores)
         flagged.append(block[tagged])
         kept_scores.append(scores[margin : margin + core, :, tagged].transpose(2, 0, 1))
     flagged, scores = np.concatenate(flagged), np.concatenate(kept_scores)

@@ -62,31 +62,49 @@ class Tagger:
         """The emission scores of some windows. ``trace`` receives what the gradient needs."""
         embedding, gate_weights, output = _NETWORK(self.weights)
         (length, windows), width, size = symbols.shape, len(embedding), output.shape[2] - 1
-        # The rows of ``inputs`` are the character, the hidden state and a constant 1.
-        inputs = np.zeros((2, width + size + 1, windows), output.dtype)
-        inputs[:, -1] = 1
-        gates = np.empty((2, 4 * size, windows), output.dtype)
-        enter, keep, reveal, news = np.split(gates, 4, axis=1)
-        logistic, hidden = gates[:, : 3 * size], inputs[:, width:-1]
-        cell, squashed = np.zeros_like(hidden), np.zeros_like(hidden)
+        # The rows of ``inputs`` are the character, the hidden state and a constant 1. Directions
+        # come second in memory, so that each gate is one contiguous block.
+        inputs, gates, cell, squashed = (
+            np.zeros((rows, 2, windows), output.dtype)
+            for rows in (width + size + 1, 4 * size, size, size)
+        )
+        inputs[-1] = 1
+        enter, keep, reveal, news = np.split(gates, 4)
+        logistic, hidden = gates[: 3 * size], inputs[width:-1]
+        stacked = [state.swapaxes(0, 1) for state in (inputs, gates, cell)]
+        embedded = embedding.T.take(symbols, axis=0).mT
         scores = np.zeros((length, output.shape[1], windows), output.dtype)
 
         for step in range(length):
-            embedding.take(symbols[step], axis=1, out=inputs[0, :width], mode="clip")
-            embedding.take(symbols[~step], axis=1, out=inputs[1, :width], mode="clip")
-            np.tanh(np.matmul(gate_weights, inputs, out=gates), out=gates)
+            inputs[:width, 0], inputs[:width, 1] = embedded[step], embedded[~step]
+            np.matmul(gate_weights, stacked[0], out=stacked[1])
+            np.tanh(gates, out=gates)
             logistic *= 0.5
             logistic += 0.5
             if trace is not None:
-                trace.append((inputs.copy(), gates.copy(), cell.copy()))
+                trace.append([state.copy() for state in stacked])
             cell *= keep
             cell += np.multiply(enter, news, out=squashed)
             np.multiply(reveal, np.tanh(cell, out=squashed), out=hidden)
-            forwards, backwards = output @ inputs[:, width:]
+            forwards, backwards = output @ stacked[0][:, width:]
             scores[step] += forwards
             scores[~step] += backwards
         return scores
 
+    def may_tag(self, scores: np.ndarray) -> np.ndarray:
+        """False for the windows that :meth:`decode` is certain to leave as ordinary text.
+
+        There no stretch gains on ordinary text, even with the best tag and transition throughout.
+        """
+        moves = self.weights["transitions"] - self.weights["transitions"][0, 0]
+        onward = moves[1:, 1:].max(initial=0)
+        border = max(moves[0, 1:].max(initial=-np.inf), moves[1:, 0].max(initial=-np.inf))
+        gains = scores[:, 1:].max(axis=1, initial=-np.inf) - scores[:, 0] + onward
+        whole = gains.sum(axis=0)
+        for step in range(1, len(gains)):
+            gains[step] += np.maximum(gains[step - 1], 0)
+        return np.maximum(whole, gains.max(axis=0) + max(border, 2 * border)) > onward
+
     def decode(self, scores: np.ndarray) -> np.ndarray:
         """The best sequence of tags for each window (Viterbi)."""
         transitions, best = self.weights["transitions"], scores.copy()

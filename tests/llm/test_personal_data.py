@@ -66,6 +66,14 @@ def test_decoding_and_gradient_match_enumeration(tiny):
     corpus.assert_gradient(tiny.weights, slopes, loss)
 
 
+def test_no_window_that_decodes_to_a_span_is_passed_over(tiny):
+    scores = np.random.default_rng(2).normal([[2], [0], [0]], 1, (6, 3, 5000))
+    for lean in (0, 1):
+        tiny.weights["transitions"] += lean * np.eye(3)
+        tagged, suspected = tiny.decode(scores).any(axis=0), tiny.may_tag(scores)
+        assert tagged.any() and suspected[tagged].all() and not suspected.all()
+
+
 def test_held_out_spans_are_found_however_the_windows_fall(tagger):
     texts, spans = zip(*badge_texts(200, 1))
     for core in (448, 5):
