@@ -26,10 +26,21 @@ _MEMBER = ["home", "signature", "load", "asks"]
 
 @dataclass(frozen=True)
 class Tiling:
-    """About the most queries in a tile, and the most list entries on either of its sides."""
+    """About the most signatures and list entries on either side of a tile.
 
-    sets: int = 256
+    Small tiles spread a home's work, but every further row or column ships its members once more.
+    So a side is cut finely into up to ``spread`` parts, and beyond that only as the limits demand.
+    """
+
+    sets: int = 2048
     entries: int = 1_000_000
+    spread: int = 16
+
+    def parts(self, side: str) -> str:
+        """An aggregate: into how many parts to cut the members for which ``side`` holds."""
+        tiles = f"count_if({side}) / {self.sets}"
+        by_load = f"sum(IF({side}, load, 0)) / {self.entries}"
+        return f"ceil(greatest({tiles}, {by_load}, least(1, {tiles}) * {self.spread}))"
 
 
 def find_links(signatures: DataFrame, percent: int, count_all: bool, tiling: Tiling) -> DataFrame:
@@ -84,9 +95,8 @@ def _with_grid(members: DataFrame, tiling: Tiling) -> DataFrame:
     """Add the ``height`` and ``width`` of each home's grid, and drop homes without a pair."""
     grids = members.groupBy("home").agg(
         *named(
-            height=f"greatest(ceil(count_if(asks) / {tiling.sets}),"
-            f" ceil(sum(IF(asks, load, 0)) / {tiling.entries}))",
-            width=f"ceil(sum(IF(asks, 0, load)) / {tiling.entries})",
+            height=tiling.parts("asks"),
+            width=tiling.parts("NOT asks"),
             several="min(signature) < max(signature)",
         )
     )
@@ -97,17 +107,21 @@ def _search(members: DataFrame, signatures: DataFrame, percent: int) -> DataFram
     """Send each query along its row of the grid and each candidate down its column."""
     details = signatures.select("signature", "size", "copies", "entries")
     row, column = "IF(asks, pmod(signature, height), n)", "IF(asks, n, pmod(signature, width))"
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tiles = (
         attach(members, details, ["signature"], "inner")
         .selectExpr("*", "explode(sequence(0, IF(asks, width, height) - 1)) AS n")
         .select("home", "asks", *details.columns, *named(tile=f"{row} * width + {column}"))
+        # Dealing a home's tiles out in turn keeps them from meeting in one task, as hashes would.
+        .withColumn("task", F.expr(f"int((pmod(home, {tasks}) + tile) % {tasks})"))
+        .repartitionById(tasks, "task")
     )
 
     def search(tile: pa.Table) -> pa.Table:
         return _search_tile(tile, percent)
 
     columns = "signature BIGINT, tree BIGINT, links BIGINT"
-    return materialize_table(tiles.groupBy("home", "tile").applyInArrow(search, columns))
+    return materialize_table(tiles.groupBy("task", "home", "tile").applyInArrow(search, columns))
 
 
 def _search_tile(tile: pa.Table, percent: int) -> pa.Table:
