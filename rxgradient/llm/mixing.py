@@ -17,10 +17,10 @@ from rxgradient.llm.words import Words
 from rxgradient.operators.joins import attach
 from rxgradient.runtime import materialize_table
 
-# Priorities are rounded to this many levels per doubling, and ranks are counted in as many bands
-# per doubling. So no window spans a source's documents, only its levels or bands, or one band.
+# Priorities are rounded to this many levels per doubling, and ranks are counted in ever finer bands
+# per doubling. So no window spans a source's documents, only its levels, or bands, or one band.
 _LEVELS = 32
-_BANDS = 256
+_BANDS = (1, 128, 128**2)
 
 
 def cycle_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
@@ -147,21 +147,28 @@ def _ranked(rows: DataFrame, seed: int) -> DataFrame:
 
 
 def _cutoffs(ranked: DataFrame) -> DataFrame:
-    """Per source, the lowest rank of the band in which its sample ends, and the last row taken."""
-    rows = ranked.where("inclusion > 0").withColumn("band", F.expr(f"floor(rank * {_BANDS})"))
+    """Per source, the lowest rank of the band in which its sample ends, and the last row taken.
+
+    Each pass adds up the words per band and keeps the band in which the ``room`` runs out.
+    """
     before = "sum(words) OVER (PARTITION BY source ORDER BY {}) - words"
-    last_bands = materialize_table(
-        rows.groupBy("source", "rest", "band")
-        .agg(*named(words="sum(size)"))
-        .withColumn("before", F.expr(before.format("band")))
-        .where("before < rest")
-        .groupBy("source")
-        .agg(*named(band="max(band)", room="min(rest - before)"))
-    )
+    eligible = ranked.where("inclusion > 0")
+    rows = eligible.withColumn("room", F.col("rest"))
+    for per_doubling in _BANDS:
+        band = F.floor(F.col("rank") * per_doubling).alias("band")
+        last_bands = materialize_table(
+            rows.groupBy("source", "room", band)
+            .agg(*named(words="sum(size)"))
+            .withColumn("before", F.expr(before.format("band")))
+            .where("before < room")
+            .groupBy("source")
+            .agg(*named(band="max(band)", room="min(room - before)"))
+        )
+        rows = attach(eligible.select("*", band), last_bands, ["source", "band"], "inner")
+
     taken = f"{before.format('rank, doc_id')} + words / 2 <= room"
     return (
-        attach(rows, last_bands, ["source", "band"], "inner")
-        .groupBy("source", "room", "rank", "doc_id")
+        rows.groupBy("source", "room", "rank", "doc_id")
         .agg(*named(words="sum(size)"))
         .withColumn("taken", F.expr(taken))
         .groupBy("source")
