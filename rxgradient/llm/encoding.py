@@ -1,28 +1,38 @@
 """Turning texts into token ids with a tokenizer of the ``tokenizers`` library."""
 
-from dataclasses import dataclass
-from itertools import batched, chain, pairwise
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from rxgradient.llm.arrays import bounds_of
+from rxgradient.llm.arrays import bounds_of, concatenated
+from rxgradient.llm.words import Words
 
 # The most words whose ids a Python worker remembers, and the longest word worth remembering.
 _REMEMBERED_WORDS = 690_000
 _REMEMBERED_BYTES = 64
 
-_PROBE = " It's  two\twords,\n\n12 of them . \u0301é "
+# A word of Latin letters, perhaps with a full stop or comma. Nothing else is ever respelled.
+_PLAIN_WORD = "^[A-Za-zß-öø-ÿ]+[.,]?$"
+
+_PROBE = " It's  Two\twords,\n\n12 of THEM. Déjà, . \u0301é "
+
+# Ids end to end, and the bounds of each text in them.
+Encoded = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer file on the submitting machine, and the id that ends a document.
 
-    ``by_word`` says that the tokenizer drops white space and never looks across it. Each different
-    word is then encoded only once, which gives the same ids several times as fast.
+    ``by_word`` says that the tokenizer is of the usual uncased kind: it drops white space, ignores
+    case, and splits a full stop or comma off a word. Each different word is then encoded only once,
+    which gives the same ids several times as fast.
     """
 
     path: str
@@ -33,11 +43,9 @@ class Vocabulary:
         """The file's content, once it has passed a spot check of ``by_word``."""
         definition = Path(self.path).read_text(encoding="utf-8")
         if self.by_word:
-            tokenizer = _load(definition)
-            whole = tokenizer.encode(_PROBE, add_special_tokens=False)
-            parts = tokenizer.encode(_PROBE.split(), is_pretokenized=True, add_special_tokens=False)
-            if whole.ids != parts.ids:
-                raise ValueError(f"{self.path} encodes white space, so it cannot go word by word.")
+            encoders = (Encoder(v, definition, {}) for v in (self, replace(self, by_word=False)))
+            if not np.array_equal(*(e.encode(pa.array([_PROBE]))[0] for e in encoders)):
+                raise ValueError(f"{self.path} keeps white space or case, so it cannot go by word.")
         return definition
 
 
@@ -48,35 +56,35 @@ class Encoder:
         self._tokenizer, self._known, self._by_word = _load(definition), known, vocabulary.by_word
         highest = max(vocabulary.end_id, *self._tokenizer.get_vocab().values())
         self.dtype = np.dtype("<u2" if highest < 1 << 16 else "<u4")
-        self._end = np.array([vocabulary.end_id], self.dtype).tobytes()
+        self._end_id = vocabulary.end_id
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of one text after another, each with the end id, and how many each has."""
-        packed = self._word_by_word(texts) if self._by_word else self._whole(texts)
-        sizes = np.array([len(ids) for ids in packed]) // self.dtype.itemsize + 1
-        return np.frombuffer(self._end.join([*packed, b""]), self.dtype), sizes
+        ids, bounds = self._word_by_word(texts) if self._by_word else self._whole(texts)
+        return np.insert(ids, bounds[1:], self._end_id), np.diff(bounds) + 1
 
-    def _whole(self, texts: pa.Array) -> list[bytes]:
+    def _whole(self, texts: pa.Array) -> Encoded:
         encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-        return [np.array(encoding.ids, self.dtype).tobytes() for encoding in encodings]
-
-    def _word_by_word(self, texts: pa.Array) -> list[bytes]:
-        known = self._known
-        split = [text.split() for text in texts.cast(pa.large_binary()).to_pylist()]
-        fresh = set(chain.from_iterable(split)).difference(known)
-        for words in batched(fresh, 256):
-            known.update(zip(words, self._encode_words(words)))
-        packed = [b"".join(map(known.__getitem__, words)) for words in split]
-
-        for word in fresh:
-            if len(word) > _REMEMBERED_BYTES:
-                del known[word]
-        # Common words are met early, so the newest are the ones to forget.
-        while len(known) > _REMEMBERED_WORDS:
-            known.popitem()
-        return packed
-
-    def _encode_words(self, words: tuple[bytes, ...]) -> list[bytes]:
+        ids = [np.array(encoding.ids, self.dtype) for encoding in encodings]
+        return np.concatenate(ids), bounds_of([len(own) for own in ids])
+
+    def _word_by_word(self, texts: pa.Array) -> Encoded:
+        return _per_word(texts, lambda words: _per_word(_respelled(words), self._recalled))
+
+    def _recalled(self, words: pa.Array) -> Encoded:
+        known, distinct = self._known, words.to_numpy(zero_copy_only=False)
+        packed = list(map(known.get, distinct))
+        for places in batched([at for at, ids in enumerate(packed) if ids is None], 256):
+            fresh = distinct[list(places)]
+            for at, word, ids in zip(places, fresh, self._encode_words(fresh)):
+                packed[at] = ids
+                # Common words are met early, so a full memory already holds the ones that matter.
+                if len(known) < _REMEMBERED_WORDS and len(word) <= _REMEMBERED_BYTES:
+                    known[word] = ids
+        ids, bounds = concatenated(pa.array(packed, pa.large_binary()))
+        return np.frombuffer(ids, self.dtype), bounds // self.dtype.itemsize
+
+    def _encode_words(self, words: np.ndarray) -> list[bytes]:
         encoding = self._tokenizer.encode(
             [word.decode(errors="replace") for word in words],
             is_pretokenized=True,
@@ -87,6 +95,22 @@ class Encoder:
         return [ids[a:b] for a, b in pairwise(bounds_of(sizes * self.dtype.itemsize).tolist())]
 
 
+def _per_word(texts: pa.Array, encode: Callable[[pa.Array], Encoded]) -> Encoded:
+    """Encode texts by calling ``encode`` on their different words."""
+    words = Words(texts)
+    coded = words.spellings().dictionary_encode()
+    ids, bounds = encode(coded.dictionary)
+    in_order = pa.LargeListArray.from_arrays(bounds, ids).take(coded.indices)
+    return in_order.values.to_numpy(), in_order.offsets.to_numpy()[words.bounds]
+
+
+def _respelled(words: pa.Array) -> pa.Array:
+    """Plain words in lower case and apart from their punctuation, so that fewer are different."""
+    words = words.view(pa.large_string())
+    parted = pc.replace_substring(pc.replace_substring(pc.ascii_lower(words), ".", " ."), ",", " ,")
+    return pc.if_else(pc.match_substring_regex(words, _PLAIN_WORD), parted, words)
+
+
 def _load(definition: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()

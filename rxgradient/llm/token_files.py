@@ -70,7 +70,7 @@ def write_token_files(
     shared = spark.sparkContext.broadcast((vocabulary.definition(), {}))
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (batch[rows] for batch in batches for rows in text_slices(batch["text"]))
+        parts = (batch[rows] for batch in batches for rows in text_slices(batch["text"], 2 << 20))
         first = next(parts, None)
         if first is None:
             return

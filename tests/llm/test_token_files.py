@@ -1,4 +1,5 @@
 import os
+import random
 import zlib
 
 import numpy as np
@@ -75,7 +76,18 @@ def test_empty_table(spark, tmp_path):
     assert read_token_files(spark, str(tmp_path)).isEmpty()
 
 
-def test_forgetting_words_changes_no_ids(monkeypatch):
+def test_going_word_by_word_changes_no_id_of_any_text():
+    draw, vocabulary = random.Random(0), word_vocabulary()
+    pieces = [*"aJ.,'s1 \n\vßÿ÷ÉΣ\u030c\u00a0\x00", "The", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    texts = ["".join(draw.choices(pieces, k=draw.randrange(9))) for _ in range(20_000)]
+    encoder = Encoder(vocabulary, vocabulary.definition(), {})
+    for batch in (texts, [""], ["\u00a0"]):
+        ids, sizes = encoder.encode(pa.array(batch))
+        found = [own.tolist() for own in np.split(ids, np.cumsum(sizes)[:-1])]
+        assert found == expected_ids(vocabulary, batch)
+
+
+def test_a_full_word_memory_changes_no_ids(monkeypatch):
     monkeypatch.setattr(encoding, "_REMEMBERED_WORDS", 5)
     vocabulary, known = word_vocabulary(), {}
     encoder = Encoder(vocabulary, vocabulary.definition(), known)
