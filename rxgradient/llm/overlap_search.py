@@ -46,18 +46,18 @@ class Tiling:
 def find_links(signatures: DataFrame, percent: int, count_all: bool, tiling: Tiling) -> DataFrame:
     """Per tile and linked ``signature``: a signature of its ``tree``, and its ``links`` there.
 
-    Counting all links among g similar sets takes g * g / 2 comparisons. Without ``count_all``, the
-    first column of each grid is searched first, which usually connects most of such a group. The
-    other columns then skip the pairs inside that component, so components are still exact.
+    Counting all links among g similar sets takes g * g / 2 comparisons. Without ``count_all``, a
+    few of each home's candidates are searched first, which usually connects most of such a group.
+    The search of the others skips only the pairs inside that component, so components stay exact.
     """
     members = _with_grid(_members(signatures), tiling)
     if count_all:
         return _search(members, signatures, percent)
 
-    column = "pmod(signature, width)"
-    first = members.where(f"asks OR {column} = 0").withColumn("width", F.lit(1))
+    turn = "pmod(signature, greatest(width, stride))"
+    first = members.where(f"asks OR {turn} = 0").withColumn("width", F.lit(1))
     found = _search(first, signatures, percent)
-    waiting = materialize_table(members.where(f"width > 1 AND (asks OR {column} > 0)"))
+    waiting = materialize_table(members.where(f"width * stride > 1 AND (asks OR {turn} > 0)"))
     if waiting.isEmpty():
         return found
     unsettled = _with_grid(_unconnected(waiting.select(*_MEMBER), found), tiling)
@@ -92,11 +92,15 @@ def _unconnected(members: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def _with_grid(members: DataFrame, tiling: Tiling) -> DataFrame:
-    """Add the ``height`` and ``width`` of each home's grid, and drop homes without a pair."""
+    """Add the ``height`` and ``width`` of each home's grid, and drop homes without a pair.
+
+    One candidate in ``stride`` would fill one side of a finely cut tile.
+    """
     grids = members.groupBy("home").agg(
         *named(
             height=tiling.parts("asks"),
             width=tiling.parts("NOT asks"),
+            stride=f"ceil(count_if(NOT asks) / {tiling.sets} * {tiling.spread})",
             several="min(signature) < max(signature)",
         )
     )
