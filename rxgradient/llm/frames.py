@@ -1,5 +1,7 @@
 """Adding results to documents without disturbing, or needlessly moving, their other columns."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -53,6 +55,7 @@ def annotate(
             results = measure(*(array[rows] for array in arrays))
             typed = [pa.array(values).cast(field.type) for values, field in zip(results, layout)]
             parts.append(pa.StructArray.from_arrays(typed, fields=layout))
+        _release_memory()
         return pa.chunked_array(parts, pa.struct(layout)).combine_chunks()
 
     return with_fields(docs, measured(F.col("text").cast("string"), *inputs), fields.names)
@@ -90,3 +93,10 @@ def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     marked = rows.withColumn("slot", slot).join(F.broadcast(bitmap), "slot", "left")
     suspect = F.coalesce(F.col("bits").bitwiseAND(bit) != 0, F.lit(False))
     return marked.withColumn("suspect", suspect).drop("slot", "bits")
+
+
+def _release_memory() -> None:
+    """Hand freed memory back; a reused worker would otherwise hold the peak of all its tasks."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
