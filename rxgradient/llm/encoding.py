@@ -1,6 +1,6 @@
 """Turning texts into token ids with a tokenizer of the ``tokenizers`` library."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from itertools import batched, pairwise
 from pathlib import Path
@@ -16,6 +16,7 @@ from rxgradient.llm.words import Words
 # The most words whose ids a Python worker remembers, and the longest word worth remembering.
 _REMEMBERED_WORDS = 690_000
 _REMEMBERED_BYTES = 64
+_KNOWN = pa.schema({"word": pa.large_binary(), "ids": pa.large_binary()})
 
 # A word of Latin letters, perhaps with a full stop or comma. Nothing else is ever respelled.
 _PLAIN_WORD = "^[A-Za-zß-öø-ÿ]+[.,]?$"
@@ -43,16 +44,16 @@ class Vocabulary:
         """The file's content, once it has passed a spot check of ``by_word``."""
         definition = Path(self.path).read_text(encoding="utf-8")
         if self.by_word:
-            encoders = (Encoder(v, definition, {}) for v in (self, replace(self, by_word=False)))
+            encoders = (Encoder(v, definition, []) for v in (self, replace(self, by_word=False)))
             if not np.array_equal(*(e.encode(pa.array([_PROBE]))[0] for e in encoders)):
                 raise ValueError(f"{self.path} keeps white space or case, so it cannot go by word.")
         return definition
 
 
 class Encoder:
-    """Encodes batches of texts in a task. ``known`` maps words to their packed ids."""
+    """Encodes batches of texts in a task, adding new words and their packed ids to ``known``."""
 
-    def __init__(self, vocabulary: Vocabulary, definition: str, known: dict[bytes, bytes]):
+    def __init__(self, vocabulary: Vocabulary, definition: str, known: list[pa.RecordBatch]):
         self._tokenizer, self._known, self._by_word = _load(definition), known, vocabulary.by_word
         highest = max(vocabulary.end_id, *self._tokenizer.get_vocab().values())
         self.dtype = np.dtype("<u2" if highest < 1 << 16 else "<u4")
@@ -72,19 +73,25 @@ class Encoder:
         return _per_word(texts, lambda words: _per_word(_respelled(words), self._recalled))
 
     def _recalled(self, words: pa.Array) -> Encoded:
-        known, distinct = self._known, words.to_numpy(zero_copy_only=False)
-        packed = list(map(known.get, distinct))
-        for places in batched([at for at, ids in enumerate(packed) if ids is None], 256):
-            fresh = distinct[list(places)]
-            for at, word, ids in zip(places, fresh, self._encode_words(fresh)):
-                packed[at] = ids
-                # Common words are met early, so a full memory already holds the ones that matter.
-                if len(known) < _REMEMBERED_WORDS and len(word) <= _REMEMBERED_BYTES:
-                    known[word] = ids
-        ids, bounds = concatenated(pa.array(packed, pa.large_binary()))
+        """The ids of different ``words``, of which only the unknown ones reach the tokenizer."""
+        known = pa.Table.from_batches(self._known, _KNOWN)
+        places = pc.index_in(known["word"], value_set=words)
+        found = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(words)), found)
+        fresh = words.take(missing)
+        runs = map(self._encode_words, batched(fresh.to_pylist(), 256))
+        fresh_ids = pa.array([ids for run in runs for ids in run], pa.large_binary())
+
+        # Common words are met early, so a full memory already holds the ones that matter.
+        if len(fresh) and (room := _REMEMBERED_WORDS - len(known)) > 0:
+            short = pc.less_equal(pc.binary_length(fresh), _REMEMBERED_BYTES)
+            self._known.append(pa.record_batch([fresh, fresh_ids], _KNOWN).filter(short)[:room])
+
+        packed = pa.concat_arrays([*known["ids"].filter(places.is_valid()).chunks, fresh_ids])
+        ids, bounds = concatenated(packed.take(np.argsort(np.append(found, missing))))
         return np.frombuffer(ids, self.dtype), bounds // self.dtype.itemsize
 
-    def _encode_words(self, words: np.ndarray) -> list[bytes]:
+    def _encode_words(self, words: Sequence[bytes]) -> list[bytes]:
         encoding = self._tokenizer.encode(
             [word.decode(errors="replace") for word in words],
             is_pretokenized=True,

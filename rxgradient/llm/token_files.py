@@ -67,7 +67,7 @@ def write_token_files(
     shards = max(math.ceil(size / shard_text_bytes), spark.sparkContext.defaultParallelism)
     order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
     # Each Python worker keeps its copy of a broadcast, so the words it has met outlast a task.
-    shared = spark.sparkContext.broadcast((vocabulary.definition(), {}))
+    shared = spark.sparkContext.broadcast((vocabulary.definition(), []))
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch[rows] for batch in batches for rows in text_slices(batch["text"], 2 << 20))

@@ -80,7 +80,7 @@ def test_going_word_by_word_changes_no_id_of_any_text():
     draw, vocabulary = random.Random(0), word_vocabulary()
     pieces = [*"aJ.,'s1 \n\vßÿ÷ÉΣ\u030c\u00a0\x00", "The", "<|endoftext|>", "<|ENDOFTEXT|>"]
     texts = ["".join(draw.choices(pieces, k=draw.randrange(9))) for _ in range(20_000)]
-    encoder = Encoder(vocabulary, vocabulary.definition(), {})
+    encoder = Encoder(vocabulary, vocabulary.definition(), [])
     for batch in (texts, [""], ["\u00a0"]):
         ids, sizes = encoder.encode(pa.array(batch))
         found = [own.tolist() for own in np.split(ids, np.cumsum(sizes)[:-1])]
@@ -89,10 +89,11 @@ def test_going_word_by_word_changes_no_id_of_any_text():
 
 def test_a_full_word_memory_changes_no_ids(monkeypatch):
     monkeypatch.setattr(encoding, "_REMEMBERED_WORDS", 5)
-    vocabulary, known = word_vocabulary(), {}
+    vocabulary, known = word_vocabulary(), []
     encoder = Encoder(vocabulary, vocabulary.definition(), known)
     for text, ids in zip(TEXTS[-10:], expected_ids(vocabulary, TEXTS[-10:])):
-        assert encoder.encode(pa.array([text]))[0].tolist() == ids and len(known) == 5
+        assert encoder.encode(pa.array([text]))[0].tolist() == ids
+        assert sum(map(len, known)) == 5
 
 
 def test_a_tokenizer_that_encodes_spaces_cannot_go_word_by_word():
