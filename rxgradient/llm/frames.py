@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -17,12 +17,25 @@ from rxgradient.llm.arrays import cuts
 # Tasks work through this much text at a time, which bounds their memory and suits the CPU cache.
 SLICE_BYTES = 1 << 18
 
+# What crosses into Python at a time. The JVM and the worker each hold several copies off the heap.
+BATCH_BYTES = 4_000_000
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # A sieve has at most this many rows of 64 bits each, whatever it is made from.
 _SIEVE_ROWS = 1 << 21
 
 _ASIDE = "aside:"
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches to :data:`BATCH_BYTES`, unless it has a limit of its own.
+
+    Spark's default suits short rows, and lets a batch of documents grow to tens of megabytes.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole texts of about ``limit`` bytes."""
     return cuts(pc.binary_length(texts).fill_null(0).to_numpy() + 16, limit)
@@ -45,6 +58,7 @@ def annotate(
 
     Only the text and ``inputs`` cross into Python, and nothing is shuffled.
     """
+    bound_batches(docs.sparkSession)
     fields = StructType.fromDDL(columns)
     layout = list(to_arrow_type(fields))
 

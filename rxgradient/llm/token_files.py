@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from rxgradient.llm.arrays import bounds_of, cuts
 from rxgradient.llm.encoding import Encoder, Vocabulary
-from rxgradient.llm.frames import text_slices
+from rxgradient.llm.frames import bound_batches, text_slices
 from rxgradient.sources.filesystem import FileSystem
 
 SEQUENCE_LENGTH = 2048
@@ -62,6 +62,7 @@ def write_token_files(
     if files.exists(f"{folder}/manifest"):
         raise FileExistsError(f"{folder} already holds token files.")
 
+    bound_batches(spark)
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text")
     size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     shards = max(math.ceil(size / shard_text_bytes), spark.sparkContext.defaultParallelism)
@@ -70,7 +71,7 @@ def write_token_files(
     shared = spark.sparkContext.broadcast((vocabulary.definition(), []))
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (batch[rows] for batch in batches for rows in text_slices(batch["text"], 2 << 20))
+        parts = (batch[rows] for batch in batches for rows in text_slices(batch["text"], 4 << 20))
         first = next(parts, None)
         if first is None:
             return
