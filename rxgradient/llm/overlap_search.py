@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from rxgradient.functions.sql import named
 from rxgradient.llm.arrays import bounds_of, changes
+from rxgradient.llm.contraction import hash_roots
 from rxgradient.llm.divide_skip import InvertedIndex
-from rxgradient.operators.components import component_roots
 from rxgradient.operators.joins import attach
 from rxgradient.runtime import materialize_table
 
@@ -66,7 +66,7 @@ def find_links(signatures: DataFrame, percent: int, count_all: bool, tiling: Til
 
 def roots(found: DataFrame) -> DataFrame:
     """``signature`` and ``root`` for those that are not the lowest of their component."""
-    return component_roots(found, "signature", "tree").withColumnRenamed("node", "signature")
+    return hash_roots(found, "signature", "tree").withColumnRenamed("node", "signature")
 
 
 def _members(signatures: DataFrame) -> DataFrame:
@@ -85,10 +85,11 @@ def _unconnected(members: DataFrame, found: DataFrame) -> DataFrame:
     rooted = rooted.withColumn("root", F.coalesce("root", "signature"))
     sizes = rooted.groupBy("home", "root").count()
     largest = sizes.groupBy("home").agg(*named(largest="max(struct(count, root)).root"))
-    marked = attach(rooted, largest, ["home"])
-    outsiders_ask = marked.where("NOT (asks AND root = largest)")
-    insiders_ask = marked.where("asks = (root = largest)").withColumn("home", F.xxhash64("home"))
-    return materialize_table(outsiders_ask.union(insiders_ask).select(*_MEMBER))
+    outsiders_ask = "IF(asks AND root = largest, NULL, home)"
+    insiders_ask = "IF(asks = (root = largest), xxhash64(home), NULL)"
+    homes = F.expr(f"explode(array_compact(array({outsiders_ask}, {insiders_ask})))")
+    split = attach(rooted, largest, ["home"]).withColumn("home", homes)
+    return materialize_table(split.select(*_MEMBER))
 
 
 def _with_grid(members: DataFrame, tiling: Tiling) -> DataFrame:
