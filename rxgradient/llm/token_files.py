@@ -67,7 +67,7 @@ def write_token_files(
     size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     shards = max(math.ceil(size / shard_text_bytes), spark.sparkContext.defaultParallelism)
     order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
-    # Each Python worker keeps its copy of a broadcast, so the words it has met outlast a task.
+    # Each Python worker keeps its copy of a broadcast, so its encoder outlasts a task.
     shared = spark.sparkContext.broadcast((vocabulary.definition(), []))
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,7 +75,10 @@ def write_token_files(
         first = next(parts, None)
         if first is None:
             return
-        encoder, shard = Encoder(vocabulary, *shared.value), TaskContext.get().partitionId()
+        definition, encoders = shared.value
+        if not encoders:
+            encoders.append(Encoder(vocabulary, definition, []))
+        encoder, shard = encoders[0], TaskContext.get().partitionId()
         name = f"shard-{shard:06d}-{uuid.uuid4().hex}"
         encoded = ((run["doc_id"], *encoder.encode(run["text"])) for run in chain([first], parts))
         shape = batch_sequences, sequence_length
