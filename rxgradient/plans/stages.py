@@ -26,7 +26,7 @@ from rxgradient.operators import (
 )
 from rxgradient.operators.joins import attach, restrict
 from rxgradient.reporting import report
-from rxgradient.runtime import concurrently, materialize, materialize_lookup
+from rxgradient.runtime import concurrently, materialize, materialize_lookup, small_scans
 from rxgradient.sources import sensor_files
 from rxgradient.sources.exports import export_csv
 from rxgradient.sources.store import Store
@@ -110,8 +110,10 @@ def monthly_totals(rows: DataFrame) -> DataFrame:
     """The checkpointed monthly totals of prescribing ``rows``.
 
     They also hold each practice's items and greatest postcode, so the facts need no second scan.
+    A task sorts the rows that it totals, so more rows get more tasks rather than larger ones.
     """
-    return materialize(prescribing.monthly_prescribing(rows))
+    with small_scans(rows.sparkSession):
+        return materialize(prescribing.monthly_prescribing(rows))
 
 
 def store_facts(store: Store, rows: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rxgradient import schemas
+from rxgradient.runtime import ROW_GROUP_BYTES, unsorted_writes
 from rxgradient.sources.store import Store, empty_table
 
 COMPLETE_MARKER = "_LANDED"
@@ -50,7 +51,7 @@ class MonthlyTable:
     def write(self, rows: DataFrame) -> list[str]:
         """Replace the months that occur in ``rows``, leave the others alone, and name the former.
 
-        Rows are written where they are, without a shuffle, so a large month needs no large task.
+        Rows are written as they come, with no shuffle or sort, so a task never holds its input.
         """
         leftovers = {
             month: self._files.children(folder)
@@ -58,7 +59,8 @@ class MonthlyTable:
             if not self._is_complete(folder)
         }
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.key).parquet(self.path)
+        with unsorted_writes(rows.sparkSession):
+            writer.option("parquet.block.size", ROW_GROUP_BYTES).partitionBy(self.key).parquet(self.path)
 
         written = []
         for month, folder in self._folders().items():
