@@ -1,6 +1,7 @@
 """The streaming jobs. Each takes a stream and a store, and can be run once or left running."""
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from rxgradient.functions.sql import named
 from rxgradient.operators import air, prescribing
 from rxgradient.operators.facts import with_practice
 from rxgradient.operators.prescribing import MONTHLY_KEY, MONTHLY_SUMS
-from rxgradient.runtime import materialize
+from rxgradient.runtime import materialize, unsorted_writes
 from rxgradient.sources.prescribing_files import regional_rows
 from rxgradient.sources.sensor_files import sensor_readings
 from rxgradient.sources.store import Store, empty_table
@@ -46,10 +47,12 @@ class StreamJob:
 
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
+    backlog_settings: Callable[[], AbstractContextManager[None]] = nullcontext
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the stored table."""
-        self.writer.trigger(availableNow=True).start().awaitTermination()
+        with self.backlog_settings():
+            self.writer.trigger(availableNow=True).start().awaitTermination()
         return self.read()
 
     def watch(self, interval: str = "1 minute") -> StreamingQuery:
@@ -71,7 +74,8 @@ def land_prescribing(
         landed = store.spark.read.schema(rows.schema).parquet(store.path(name))
         return landed.fillna({"month_key": ""})
 
-    return StreamJob(writer.option("path", store.path(name)), read)
+    to_store = writer.option("path", store.path(name))
+    return StreamJob(to_store, read, lambda: unsorted_writes(rows.sparkSession))
 
 
 def monthly_prescribing(rows: DataFrame, store: Store) -> StreamJob:

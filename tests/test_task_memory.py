@@ -4,13 +4,15 @@ import re
 from collections.abc import Callable
 
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from rxgradient import schemas
-from rxgradient.plans import runs, stages
+from rxgradient.plans import landing, runs, stages
 from rxgradient.runtime import OPEN_FILES_PER_TASK, unsorted_writes
 from rxgradient.sources.landing import MonthlyTable
 from rxgradient.sources.store import Store
-from tests.support import assert_rows, executed_plans, frame
+from rxgradient.streaming import catch_up
+from tests.support import assert_rows, day, executed_plans, frame, write_inputs
 from tests.worked import write_worked_inputs
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
@@ -29,6 +31,33 @@ def test_a_refresh_lands_months_without_sorting_them(spark, store, tmp_path):
     assert sorts == [[], []]
 
 
+def test_interleaved_months_are_landed_without_a_sort_to_spill(spark, store, tmp_path):
+    loaded = [{"resource_name": f"m-{n % 3}", "items": n} for n in range(9)]
+    inputs = write_inputs(tmp_path / "inputs", prescribing=loaded)
+
+    def land():
+        return landing.land_monthly_partitions(spark, inputs, store.root)
+
+    assert sorts_in_month_writes(spark, land) == [[]]
+    stored = MonthlyTable(store).read().select("month_key", "items")
+    assert_rows(stored, [(f"m_{n % 3}", n) for n in range(9)])
+
+
+def test_a_streamed_backlog_is_landed_with_a_file_per_month(spark, store, tmp_path, monkeypatch):
+    files = [(n, f"m{n}", day(1), b"ICB_CODE,ITEMS\nQNC,%d" % n) for n in (1, 2)]
+    inputs = write_inputs(tmp_path / "inputs", prescribing_files=files)
+    limits, wait = [], StreamingQuery.awaitTermination
+
+    def noting_wait(query: StreamingQuery) -> None:
+        wait(query)
+        limits.append(spark.conf.get(OPEN_FILES))
+
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", noting_wait)
+    landed = catch_up.stream_land_prescribing(spark, inputs, store.root)
+    assert limits == [str(OPEN_FILES_PER_TASK)]
+    assert_rows(landed.select("month_key", "items"), [("m1", 1), ("m2", 2)])
+
+
 def test_one_large_stored_file_is_totalled_by_several_tasks(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.minPartitionNum", 1)
