@@ -43,6 +43,20 @@ def test_interleaved_months_are_landed_without_a_sort_to_spill(spark, store, tmp
     assert_rows(stored, [(f"m_{n % 3}", n) for n in range(9)])
 
 
+def test_stored_and_reissued_months_are_written_without_a_sort(spark, store, tmp_path):
+    loaded = [{"resource_name": name, "items": 1} for name in ("old", "quiet", "old", "quiet")]
+    files = [(1, "old", day(1), b"ITEMS\n5"), (2, "new", day(1), b"ITEMS\n7")]
+    inputs = write_inputs(tmp_path / "inputs", prescribing=loaded, prescribing_files=files)
+
+    def merge():
+        return landing.replace_reissued_months(spark, inputs, store.root)
+
+    assert sorts_in_month_writes(spark, merge) == [[], []]
+    stored = MonthlyTable(store, "national_months", key="resource_name").read()
+    expected = [("old", 5), ("new", 7), ("quiet", 1), ("quiet", 1)]
+    assert_rows(stored.select("resource_name", "items"), expected)
+
+
 def test_a_streamed_backlog_is_landed_with_a_file_per_month(spark, store, tmp_path, monkeypatch):
     files = [(n, f"m{n}", day(1), b"ICB_CODE,ITEMS\nQNC,%d" % n) for n in (1, 2)]
     inputs = write_inputs(tmp_path / "inputs", prescribing_files=files)
