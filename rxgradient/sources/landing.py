@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rxgradient import schemas
-from rxgradient.runtime import ROW_GROUP_BYTES, unsorted_writes
+from rxgradient.runtime import ROW_GROUP_BYTES, bounded_writes
 from rxgradient.sources.store import Store, empty_table
 
 COMPLETE_MARKER = "_LANDED"
@@ -51,7 +51,8 @@ class MonthlyTable:
     def write(self, rows: DataFrame) -> list[str]:
         """Replace the months that occur in ``rows``, leave the others alone, and name the former.
 
-        Rows are written as they come, with no shuffle or sort, so a task never holds its input.
+        Rows are written as they come, with no shuffle. A task sorts only if it meets more months
+        than it may keep open, and then no more than its own small split of the scan.
         """
         leftovers = {
             month: self._files.children(folder)
@@ -59,7 +60,7 @@ class MonthlyTable:
             if not self._is_complete(folder)
         }
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        with unsorted_writes(rows.sparkSession):
+        with bounded_writes(rows.sparkSession):
             writer.option("parquet.block.size", ROW_GROUP_BYTES).partitionBy(self.key).parquet(self.path)
 
         written = []

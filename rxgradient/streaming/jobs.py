@@ -13,7 +13,7 @@ from rxgradient.functions.sql import named
 from rxgradient.operators import air, prescribing
 from rxgradient.operators.facts import with_practice
 from rxgradient.operators.prescribing import MONTHLY_KEY, MONTHLY_SUMS
-from rxgradient.runtime import materialize, unsorted_writes
+from rxgradient.runtime import bounded_writes, materialize
 from rxgradient.sources.prescribing_files import regional_rows
 from rxgradient.sources.sensor_files import sensor_readings
 from rxgradient.sources.store import Store, empty_table
@@ -75,7 +75,7 @@ def land_prescribing(
         return landed.fillna({"month_key": ""})
 
     to_store = writer.option("path", store.path(name))
-    return StreamJob(to_store, read, lambda: unsorted_writes(rows.sparkSession))
+    return StreamJob(to_store, read, lambda: bounded_writes(rows.sparkSession))
 
 
 def monthly_prescribing(rows: DataFrame, store: Store) -> StreamJob:

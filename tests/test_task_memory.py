@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rxgradient import schemas
 from rxgradient.plans import landing, runs, stages
-from rxgradient.runtime import OPEN_FILES_PER_TASK, unsorted_writes
+from rxgradient.runtime import OPEN_FILES_PER_TASK, ROW_GROUP_BYTES, unsorted_writes
 from rxgradient.sources.landing import MonthlyTable
 from rxgradient.sources.store import Store
 from rxgradient.streaming import catch_up
@@ -16,6 +16,7 @@ from tests.support import assert_rows, day, executed_plans, frame, write_inputs
 from tests.worked import write_worked_inputs
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 
 
 def sorts_in_month_writes(spark, action: Callable[[], object]) -> list[list[str]]:
@@ -93,6 +94,47 @@ def test_a_task_with_more_months_than_open_files_writes_them_all(spark, store):
     assert_rows(table.read(), rows)
 
 
+def test_no_task_sorts_a_whole_history_of_interleaved_months(spark, store, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+    months, each = OPEN_FILES_PER_TASK + 6, 5000
+    blank = frame(session, "prescribing", [{"items": 1}])
+    rows = session.range(months * each, numPartitions=1).crossJoin(blank.hint("broadcast"))
+    history = rows.selectExpr(
+        "* EXCEPT (resource_name, address_1)",
+        f"concat('m', id % {months}) AS resource_name",
+        "sha2(string(id), 512) AS address_1",
+    )
+    loaded = Store(session, str(tmp_path / "loaded"))
+    loaded.replace("prescribing", history)
+    inputs = write_inputs(tmp_path / "inputs", prescribing_files=[(1, "m0", day(1), b"ITEMS\n5")])
+
+    merged = landing.replace_reissued_months(session, f"{loaded.root},{inputs}", store.root)
+    kept = [(f"m{n}", "kept", each, each, each, None) for n in range(1, months)]
+    assert_rows(merged, [("m0", "replaced", each, 1, 5, None), *kept])
+
+    stored = MonthlyTable(store, "national_months", key="resource_name").read()
+    tasks = stored.selectExpr("regexp_extract(input_file_name(), '/part-([0-9]+)') AS task")
+    shares = [count for _, count in tasks.groupBy("task").count().collect()]
+    assert max(shares) < months * each / 2
+
+
+def test_a_streamed_backlog_is_landed_in_small_splits(spark, store, tmp_path, monkeypatch):
+    session = spark.newSession()
+    files = [(1, "m1", day(1), b"ICB_CODE,ITEMS\nQNC,1")]
+    inputs = write_inputs(tmp_path / "inputs", prescribing_files=files)
+    sizes, wait = [], StreamingQuery.awaitTermination
+
+    def noting_wait(query: StreamingQuery) -> None:
+        wait(query)
+        sizes.append(session.conf.get(SPLIT_BYTES, None))
+
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", noting_wait)
+    catch_up.stream_land_prescribing(session, inputs, store.root)
+    assert sizes == [str(ROW_GROUP_BYTES)]
+    assert session.conf.get(SPLIT_BYTES, None) is None
+
+
 def test_overlapping_writes_leave_the_session_as_it_was(spark):
     first, second = unsorted_writes(spark), unsorted_writes(spark)
     first.__enter__()
